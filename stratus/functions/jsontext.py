@@ -25,13 +25,22 @@ def utf8_text(binary: Column) -> Column:
     return F.try_validate_utf8(binary.cast("string"))
 
 
-def parse_strict(text: Column) -> Column:
-    """The JSON value of ``text`` as a VARIANT; NULL unless the whole text is one strict JSON value."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+def parse_wrapped(text: Column) -> Column:
+    """``[text]`` parsed as strict JSON: a one-element array when ``text`` is one JSON value."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+
+
+def unwrap(wrapped: Column) -> Column:
+    """The value inside a ``parse_wrapped`` result; NULL when the text held no value or more than one."""
     single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
     return F.when(wrapped.isNotNull() & single, F.variant_get(wrapped, "$[0]", "variant"))
 
 
+def parse_strict(text: Column) -> Column:
+    """The JSON value of ``text`` as a VARIANT; NULL unless the whole text is one strict JSON value."""
+    return unwrap(parse_wrapped(text))
+
+
 def computed_once(expr: Column) -> Column:
     """``expr``, evaluated once per row where it is defined rather than copied into later filters.
 

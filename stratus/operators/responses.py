@@ -39,9 +39,11 @@ def _optional(k: Column, test) -> Column:
 
 def parse_bodies(responses: DataFrame) -> DataFrame:
     """Adds the parsed body and the type names of the parts a reading is built from."""
-    v = J.computed_once(J.parse_strict(F.col("body")))
+    wrapped = J.computed_once(J.parse_wrapped(F.col("body")))
     return (
-        responses.withColumn("_v", v)
+        responses.withColumn("_wrapped", wrapped)
+        .withColumn("_v", J.unwrap(F.col("_wrapped")))
+        .drop("_wrapped")
         .withColumn("_is_object", J.is_object_text(F.col("body"), F.col("_v")))
         .withColumn("_k_main", J.kind(F.col("_v"), "$.main"))
         .withColumn("_k_weather", J.kind(F.col("_v"), "$.weather"))

@@ -40,7 +40,11 @@ def read_csv(
     spark: SparkSession, folder: str, schema: T.StructType, timestamp_format: str = TABLE_TIMESTAMP_FORMAT
 ) -> DataFrame:
     """Reads an export back with its schema."""
-    options = dict(_COMMON, emptyValue="", multiLine="true", timestampFormat=timestamp_format, mode="FAILFAST")
+    # An unquoted empty field is NULL and a quoted one ("") the empty string. The parser compares
+    # every value with nullValue, so reading uses one that never occurs (NUL) to keep "" apart.
+    options = dict(
+        _COMMON, nullValue="\u0000", emptyValue="", multiLine="true", timestampFormat=timestamp_format, mode="FAILFAST"
+    )
     return spark.read.schema(schema).options(**options).csv(folder)
 
 

@@ -1,38 +1,59 @@
 """Global ranking without funnelling every row through one task.
 
 ``rank() OVER (ORDER BY x DESC)`` with no ``PARTITION BY`` makes Spark move the whole input into
-a single partition. Here the input is range-partitioned on the ranking key instead. Range
-partitioning sends equal keys to the same partition and orders partitions by key, so a row's
-global rank is the number of rows in earlier partitions plus its rank inside its own partition.
-The per-partition row counts are one row per partition; only that tiny table is broadcast.
+a single partition. Here rows are put into buckets of consecutive key ranges instead, cut at
+approximate quantiles of the key, so buckets are of similar size. Equal keys always share a
+bucket, so a row's global rank is the number of rows in buckets of greater keys plus its rank
+inside its own bucket. The bucket of a row is a fixed function of its key, so every
+recomputation (after a lost executor, say) puts rows in the same buckets and the per-bucket
+counts always match. The counts are one row per bucket; only that tiny table is broadcast.
+
+The input (typically one row per group of an aggregate) is persisted, so the quantile pass
+and the ranking pass share one computation of it.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PART = "_rank_part"
+_BUCKET = "_rank_bucket"
 _LOCAL = "_rank_local"
 _OFFSET = "_rank_offset"
 
+# Relative rank error of the cut points; it only affects how even the buckets are.
+_QUANTILE_ERROR = 0.01
+
+
+def _bucket_of(key: Column, key_type, cuts: list) -> Column:
+    """0 for the greatest keys, rising as keys fall; NULL keys after every other bucket."""
+    bucket = F.lit(0)
+    for cut in cuts:
+        bucket = bucket + F.when(key < F.lit(cut).cast(key_type), F.lit(1)).otherwise(F.lit(0))
+    return F.when(key.isNull(), F.lit(len(cuts) + 1)).otherwise(bucket)
+
 
 def rank_descending(df: DataFrame, key: str, rank_col: str, num_partitions: int | None = None) -> DataFrame:
     """Adds ``rank_col``: 1 + the number of rows with a strictly greater ``key``; NULL keys rank last, tied.
 
     Ties share a rank and leave a gap, as SQL ``rank()`` does.
     """
+    buckets = num_partitions or df.sparkSession.sparkContext.defaultParallelism
+    base = df.persist(StorageLevel.MEMORY_AND_DISK)
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = []
+    if probs:
+        keys = base.select(F.col(key).cast("double").alias("_k"))
+        cuts = sorted(set(keys.approxQuantile("_k", probs, _QUANTILE_ERROR)))
+    key_type = df.schema[key].dataType
     order: Column = F.col(key).desc_nulls_last()
-    if num_partitions is None:
-        ranged = df.repartitionByRange(order)
-    else:
-        ranged = df.repartitionByRange(num_partitions, order)
-    ranged = ranged.withColumn(_PART, F.spark_partition_id())
-    local = ranged.withColumn(_LOCAL, F.rank().over(Window.partitionBy(_PART).orderBy(order)))
-    sizes = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(_PART, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias(_OFFSET))
-    ranked = local.join(F.broadcast(offsets), _PART, "inner")
+    bucketed = base.withColumn(_BUCKET, _bucket_of(F.col(key), key_type, cuts))
+    local = bucketed.withColumn(_LOCAL, F.rank().over(Window.partitionBy(_BUCKET).orderBy(order)))
+    sizes = bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(_BUCKET, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias(_OFFSET))
+    ranked = local.join(F.broadcast(offsets), _BUCKET, "inner")
     return ranked.withColumn(rank_col, (F.col(_OFFSET) + F.col(_LOCAL)).cast("long")).drop(
-        _PART, _LOCAL, _OFFSET
+        _BUCKET, _LOCAL, _OFFSET
     )

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from stratus.operators import messages as M
 from stratus.operators import responses as R
 from stratus.operators import views as V
+from stratus.operators.partitioning import spread_small_input
 from stratus.schemas import (
     AUDIT_COLUMNS,
     FAILURE_COLUMNS,
@@ -86,7 +87,7 @@ def load_messages(messages: DataFrame, outputs: LoaderOutputs, load_id: str) ->
     processing time is one instant per write of accepted rows. The warehouse load is written
     last, so a failure part way leaves no warehouse rows for this load.
     """
-    classified = M.classify_messages(messages)
+    classified = M.classify_messages(spread_small_input(messages))
     kept = classified.select(
         "partition",
         "offset",
@@ -124,7 +125,7 @@ def publish_readings(responses: DataFrame, topic: Topic, failures: StoredTable,
     The responses are parsed once and the result persisted while both writes run. Readings
     without a temperature are published too; the loader sets them aside.
     """
-    classified = R.classify_responses(responses)
+    classified = R.classify_responses(spread_small_input(responses))
     kept = classified.select(
         F.col("_reason").alias("reason"),
         F.col("fetch_id"),

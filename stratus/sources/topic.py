@@ -61,11 +61,14 @@ def subscribe_messages(
     max_offsets_per_trigger: int | None = None,
     min_offsets_per_trigger: int | None = None,
     max_trigger_delay: str | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Every record of the topic from the earliest offset, bytes untouched.
 
     As a stream with a checkpoint, a later start continues after the last processed record;
     the per-trigger bounds cap (or, on Kafka, group) how many records one micro-batch takes.
+    A topic has few partitions; on Kafka ``min_partitions`` (default: the cluster's parallelism)
+    splits each batch's offset ranges so that every core parses records.
     """
     if topic.is_kafka:
         reader = spark.readStream if streaming else spark.read
@@ -81,6 +84,8 @@ def subscribe_messages(
             reader = reader.option("minOffsetsPerTrigger", str(min_offsets_per_trigger))
         if streaming and max_trigger_delay:
             reader = reader.option("maxTriggerDelay", max_trigger_delay)
+        parallelism = min_partitions or spark.sparkContext.defaultParallelism
+        reader = reader.option("minPartitions", str(parallelism))
         for key, value in topic.options.items():
             reader = reader.option(key, value)
         return _kafka_columns(reader.load())

@@ -32,9 +32,12 @@ def test_rank_matches_definition(spark, parts):
 
 
 def test_rank_plan_has_no_single_partition_window(spark):
-    df = spark.range(100).withColumn("v", (F.col("id") % 7).cast("double"))
-    plan = rank_descending(df, "v", "rank")._jdf.queryExecution().executedPlan().toString()
-    assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
+    df = spark.range(1000).withColumn("v", (F.col("id") % 97).cast("double"))
+    ranked = rank_descending(df, "v", "rank", num_partitions=4)
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    ranking_side = plan.split("BroadcastExchange")[0]
+    assert "SinglePartition" not in ranking_side
+    assert "hashpartitioning(_rank_bucket" in ranking_side
 
 
 @pytest.mark.parametrize("cap", [0, 1, 37, 1000, 5000])

@@ -12,6 +12,7 @@ ISO_TIMESTAMP_PATTERN = (
 _OFFSET_PATTERN = "(Z|[+-][0-9]{2}:[0-9]{2})$"
 
 _MICROS_PER_HOUR = 3_600_000_000
+_MICROS_PER_DAY = 86_400_000_000
 
 # Epoch seconds of 0001-01-01 and 9999-12-31T23:59:59, the range a Spark timestamp holds.
 _MIN_EPOCH_SECONDS = -62135596800
@@ -43,6 +44,12 @@ def hour_bucket(ts: Column) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(_MICROS_PER_HOUR)))
 
 
+def day_bucket(ts: Column) -> Column:
+    """The UTC calendar day of an instant, as a date; NULL stays NULL."""
+    days = F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int")
+    return F.date_from_unix_date(days)
+
+
 def epoch_seconds_to_timestamp(seconds: Column) -> Column:
     """Epoch seconds to an instant; NULL when absent, 0, or outside the timestamp range."""
     in_range = (seconds != 0) & seconds.between(_MIN_EPOCH_SECONDS, _MAX_EPOCH_SECONDS)

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.functions.timestamps import hour_bucket, seconds_between
+from stratus.functions import stats as S
+from stratus.functions.timestamps import day_bucket, hour_bucket, seconds_between
 from stratus.schemas import RAW_COLUMNS
 
 # Documented humidity range in percent, inclusive; the loader does not enforce it.
@@ -138,3 +139,37 @@ def late_rows_by_hour(raw: DataFrame, grace_seconds: int = 3600) -> DataFrame:
         F.max(seconds_between(F.col("ingestion_timestamp"), F.col("api_timestamp"))).alias("max_delay_s"),
     )
 
+
+
+def city_name_variants(raw: DataFrame) -> DataFrame:
+    """Spellings of one city that differ only by letter case or surrounding spaces.
+
+    One row per folded name (trimmed, lower case) with more than one exact spelling: the
+    spellings in sorted order, and how many rows use any of them. Every other report compares
+    city names exactly, so these spellings split one city's figures.
+    """
+    per_spelling = (
+        raw.filter(F.col("city").isNotNull())
+        .groupBy("city")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("folded_city", F.lower(F.trim(F.col("city"))))
+    )
+    grouped = per_spelling.groupBy("folded_city").agg(
+        F.array_sort(F.collect_list("city")).alias("spellings"),
+        F.sum("_n").alias("rows"),
+    )
+    return grouped.filter(F.size("spellings") > 1).select("folded_city", "spellings", "rows")
+
+
+def daily_city_summary(raw: DataFrame) -> DataFrame:
+    """Per city and UTC day of the event time: readings, exact mean, minimum and maximum temperature."""
+    t = F.col("temperature")
+    daily = raw.withColumn("day", day_bucket(F.col("api_timestamp"))).groupBy("city", "day").agg(
+        F.count(F.lit(1)).alias("readings"),
+        S.exact_mean(t).alias("_mean"),
+        F.min(t).alias("min_temp"),
+        F.max(t).alias("max_temp"),
+    )
+    return daily.select(
+        "city", "day", "readings", S.round2(F.col("_mean")).alias("avg_temp"), "min_temp", "max_temp"
+    )

@@ -185,3 +185,25 @@ FROM raw_weather
 WHERE api_timestamp IS NOT NULL AND ingestion_timestamp IS NOT NULL
 GROUP BY city
 """
+
+CITY_NAME_VARIANTS_SQL = """
+WITH s AS (
+  SELECT city, count(*) AS n FROM raw_weather WHERE city IS NOT NULL GROUP BY city
+)
+SELECT lower(trim(city)) AS folded_city, list_sort(list(city)) AS spellings, sum(n) AS rows
+FROM s
+GROUP BY lower(trim(city))
+HAVING count(*) > 1
+"""
+
+DAILY_CITY_SUMMARY_SQL = f"""
+WITH g AS (
+  SELECT city, CAST(api_timestamp AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS readings,
+         sum({_micro('temperature')}) AS s, count(temperature) AS n,
+         min(temperature) AS min_temp, max(temperature) AS max_temp
+  FROM raw_weather
+  GROUP BY ALL
+)
+SELECT city, day, readings, {_round2(_half_away('s', 'n'))} AS avg_temp, min_temp, max_temp
+FROM g
+"""

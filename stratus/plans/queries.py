@@ -269,6 +269,14 @@ def late_rows_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return Q.late_rows_by_hour(_raw(spark, root), LATE_GRACE_SECONDS)
 
 
+def city_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    return Q.city_name_variants(_raw(spark, root))
+
+
+def daily_city_summary(spark: SparkSession, root: str) -> DataFrame:
+    return Q.daily_city_summary(_raw(spark, root))
+
+
 # ------------------------------------------------------------------ CSV exports
 
 

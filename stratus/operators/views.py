@@ -99,6 +99,54 @@ def aggregate_view(view: str, raw: DataFrame) -> DataFrame:
     raise ValueError(f"unknown view {view!r}")
 
 
+# Finest grain that every view can be regrouped from: its state sums, counts and extremes merge.
+FINE_KEYS = ["city", "hour", "weather_main", "weather_description"]
+
+
+def aggregate_fine(raw: DataFrame) -> DataFrame:
+    """Mergeable state per city, hour and condition pair, from which all five views regroup."""
+    t, h, w = F.col("temperature"), F.col("humidity"), F.col("wind_speed")
+    return with_hour(raw).groupBy(*FINE_KEYS).agg(
+        F.count(F.lit(1)).alias("n"),
+        S.decimal_sum(t).alias("t_sum"),
+        S.decimal_count(t).alias("t_n"),
+        F.min(t).alias("t_min"),
+        F.max(t).alias("t_max"),
+        S.decimal_sum(h).alias("h_sum"),
+        S.decimal_count(h).alias("h_n"),
+        S.decimal_sum(w).alias("w_sum"),
+        S.decimal_count(w).alias("w_n"),
+        F.max(w).alias("w_max"),
+    )
+
+
+def regroup(view: str, fine: DataFrame) -> DataFrame:
+    """``view``'s state from the fine-grained state (the same values ``aggregate_view`` gives)."""
+    keys = VIEW_KEYS[view]
+    temperature = [
+        F.sum("t_sum").alias("t_sum"),
+        F.sum("t_n").alias("t_n"),
+        F.min("t_min").alias("t_min"),
+        F.max("t_max").alias("t_max"),
+    ]
+    if view in ("hourly_temp_trend", "city_temperature_ranking"):
+        return fine.groupBy(*keys).agg(*temperature)
+    if view == "weather_condition_summary":
+        return fine.groupBy(*keys).agg(F.sum("n").alias("n"))
+    if view == "wind_analysis":
+        return fine.groupBy(*keys).agg(
+            F.sum("w_sum").alias("w_sum"), F.sum("w_n").alias("w_n"), F.max("w_max").alias("w_max")
+        )
+    if view == "humidity_temp_correlation":
+        return fine.groupBy(*keys).agg(
+            F.sum("t_sum").alias("t_sum"),
+            F.sum("t_n").alias("t_n"),
+            F.sum("h_sum").alias("h_sum"),
+            F.sum("h_n").alias("h_n"),
+        )
+    raise ValueError(f"unknown view {view!r}")
+
+
 # ---------------------------------------------------------------- finishing
 
 

@@ -1,12 +1,13 @@
 """Analytics views kept current as readings land.
 
-Each view's mergeable state (sums, counts, extremes per group) is a streaming aggregation with
-Spark's checkpointed state store. In update mode every micro-batch emits the groups it
-changed, with their full current state; these are written as one load of a keyed store under
-the batch id, and a reader takes the newest row per group and applies the view's finishing
-step (rounding, categories, shares of a city, the global rank). There is no watermark: a late
-row for an old hour changes that hour's group, as in the batch view, and nothing is dropped
-for lateness. The state grows by one row per new group.
+One streaming aggregation keeps mergeable state (sums, counts, extremes) per city, hour and
+condition pair, in Spark's checkpointed state store; all five views regroup from it. In update
+mode every micro-batch emits the groups it changed, with their full current state; these are
+written as one load of a keyed store under the batch id. A reader takes the newest row per
+group, regroups to the view's keys and applies the view's finishing step (rounding,
+categories, shares of a city, the global rank). There is no watermark: a late row for an old
+hour changes that hour's group, as in the batch view, and nothing is dropped for lateness. The
+state grows by one row per new group.
 
 The ten latest readings are kept the same way: each batch merges its own top ten with the
 previous batch's stored top ten.
@@ -25,23 +26,21 @@ from stratus.sources.keyed_store import KeyedStore
 DRAIN_TRIGGER = {"availableNow": True}
 
 
-def view_store(spark: SparkSession, view: str, location: str) -> KeyedStore:
-    """The keyed store holding ``view``'s state at ``location``."""
-    empty = spark.createDataFrame([], RAW_SCHEMA)
-    schema = V.aggregate_view(view, empty).schema
-    return KeyedStore(location, list(V.VIEW_KEYS[view]), schema)
+def fine_store(spark: SparkSession, location: str) -> KeyedStore:
+    """The keyed store of the fine-grained view state at ``location``."""
+    schema = V.aggregate_fine(spark.createDataFrame([], RAW_SCHEMA)).schema
+    return KeyedStore(location, list(V.FINE_KEYS), schema)
 
 
-def start_live_view(
+def start_live_views(
     spark: SparkSession,
     raw_stream: DataFrame,
-    view: str,
     store: KeyedStore,
     checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Starts the streaming aggregation of ``view`` over a stream of warehouse rows."""
-    state = V.aggregate_view(view, raw_stream)
+    """Starts the one streaming aggregation that keeps all five views current."""
+    state = V.aggregate_fine(raw_stream)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         store.write(batch, batch_id)
@@ -56,8 +55,22 @@ def start_live_view(
 
 
 def read_live_view(spark: SparkSession, view: str, store: KeyedStore) -> DataFrame:
-    """The view as currently stored: newest state per group, finished."""
-    return V.finish_view(view, store.latest(spark))
+    """The view as currently stored: the newest state per group, regrouped and finished."""
+    return V.finish_view(view, V.regroup(view, store.latest(spark)))
+
+
+def live_view_counts(spark: SparkSession, store: KeyedStore) -> DataFrame:
+    """One row per maintained view with the number of rows it currently holds."""
+    parts = [
+        read_live_view(spark, view, store).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(view).alias("view_name"), "rows"
+        )
+        for view in V.VIEW_NAMES
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def latest_store(location: str) -> KeyedStore:
@@ -96,33 +109,3 @@ def read_live_latest(spark: SparkSession, store: KeyedStore, n: int = 10) -> Dat
     if last is None:
         return spark.createDataFrame([], RAW_SCHEMA)
     return V.latest_readings(store.load(spark, last), n)
-
-
-def start_live_views(
-    spark: SparkSession, raw_stream_factory, root: str, trigger: dict | None = None
-) -> dict:
-    """Starts one live aggregation per view, each with its store and checkpoint under ``root``.
-
-    ``raw_stream_factory()`` returns a fresh stream of warehouse rows for each query.
-    Returns ``{view: (query, store)}``.
-    """
-    running = {}
-    for view in V.VIEW_NAMES:
-        store = view_store(spark, view, f"{root}/{view}/store")
-        query = start_live_view(spark, raw_stream_factory(), view, store, f"{root}/{view}/checkpoint", trigger)
-        running[view] = (query, store)
-    return running
-
-
-def live_view_counts(spark: SparkSession, stores: dict) -> DataFrame:
-    """One row per maintained view with the number of rows it currently holds."""
-    parts = [
-        read_live_view(spark, view, store).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(view).alias("view_name"), "rows"
-        )
-        for view, store in stores.items()
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out

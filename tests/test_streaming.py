@@ -125,25 +125,24 @@ def test_live_views_equal_batch_views_and_late_rows_update(spark, scratch):
     first = [_raw_row("A", 1.0, 1, 0), _raw_row("A", 3.0, 2, 0), _raw_row("B", 5.0, 1, 0)]
     late = [_raw_row("A", 11.0, 1, 5), _raw_row(None, 2.0, 3, 5)]
     _raw_rows(spark, first).write.parquet(f"{scratch}/landed/slice=0000")
-    stores = {}
-    for view in V.VIEW_NAMES:
-        stores[view] = live.view_store(spark, view, f"{scratch}/{view}/store")
+    store = live.fine_store(spark, f"{scratch}/store")
 
     def run():
-        for view in V.VIEW_NAMES:
-            stream = read_raw_stream(spark, f"{scratch}/landed", max_files_per_trigger=1)
-            live.start_live_view(spark, stream, view, stores[view], f"{scratch}/{view}/cp").awaitTermination()
+        stream = read_raw_stream(spark, f"{scratch}/landed", max_files_per_trigger=1)
+        live.start_live_views(spark, stream, store, f"{scratch}/cp").awaitTermination()
 
     run()
-    before = {r["hour"].hour: r["avg_temp"] for r in live.read_live_view(spark, "hourly_temp_trend", stores["hourly_temp_trend"]).collect() if r["city"] == "A"}
+    before = {r["hour"].hour: r["avg_temp"] for r in live.read_live_view(spark, "hourly_temp_trend", store).collect() if r["city"] == "A"}
     assert before == {1: 1.0, 2: 3.0}
     _raw_rows(spark, late).write.parquet(f"{scratch}/landed/slice=0001")
     run()
     everything = _raw_rows(spark, first + late)
     for view in V.VIEW_NAMES:
-        got = sorted(map(tuple, live.read_live_view(spark, view, stores[view]).collect()), key=str)
+        got = sorted(map(tuple, live.read_live_view(spark, view, store).collect()), key=str)
         want = sorted(map(tuple, V.view(view, everything).collect()), key=str)
         assert got == want, view
+    counts = {r["view_name"]: r["rows"] for r in live.live_view_counts(spark, store).collect()}
+    assert counts == {view: V.view(view, everything).count() for view in V.VIEW_NAMES}
 
 
 def test_live_latest_readings(spark, scratch):

@@ -173,3 +173,22 @@ def daily_city_summary(raw: DataFrame) -> DataFrame:
     return daily.select(
         "city", "day", "readings", S.round2(F.col("_mean")).alias("avg_temp"), "min_temp", "max_temp"
     )
+
+
+def hourly_coverage_gaps(raw: DataFrame) -> DataFrame:
+    """Per city, every UTC hour between its first and last observed hour that holds no reading.
+
+    The expected hours are generated per city from its first and last hour (one mergeable
+    aggregate), so their number follows the time span, not the row count; an anti-join with
+    the hours present leaves the gaps. Rows without an event time are not observations.
+    """
+    hours = raw.filter(F.col("api_timestamp").isNotNull()).select(
+        "city", hour_bucket(F.col("api_timestamp")).alias("hour")
+    )
+    present = hours.distinct()
+    spans = hours.groupBy("city").agg(F.min("hour").alias("_first"), F.max("hour").alias("_last"))
+    expected = spans.select(
+        "city", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 HOUR"))).alias("hour")
+    )
+    same_key = expected["city"].eqNullSafe(present["city"]) & (expected["hour"] == present["hour"])
+    return expected.join(present, same_key, "left_anti").select("city", "hour")

@@ -207,3 +207,16 @@ WITH g AS (
 SELECT city, day, readings, {_round2(_half_away('s', 'n'))} AS avg_temp, min_temp, max_temp
 FROM g
 """
+
+HOURLY_COVERAGE_GAPS_SQL = f"""
+WITH h AS (
+  SELECT DISTINCT city, {_HOUR} AS hour FROM raw_weather WHERE api_timestamp IS NOT NULL
+), span AS (
+  SELECT city, min(hour) AS first_hour, max(hour) AS last_hour FROM h GROUP BY city
+), expected AS (
+  SELECT city, unnest(range(first_hour, last_hour + INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS hour FROM span
+)
+SELECT e.city, e.hour
+FROM expected e
+WHERE NOT EXISTS (SELECT 1 FROM h WHERE h.city IS NOT DISTINCT FROM e.city AND h.hour = e.hour)
+"""

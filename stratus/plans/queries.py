@@ -277,6 +277,10 @@ def daily_city_summary(spark: SparkSession, root: str) -> DataFrame:
     return Q.daily_city_summary(_raw(spark, root))
 
 
+def hourly_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return Q.hourly_coverage_gaps(_raw(spark, root))
+
+
 # ------------------------------------------------------------------ CSV exports
 
 

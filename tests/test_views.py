@@ -140,6 +140,7 @@ CHECKED = {
     "late_rows_by_hour": SQL.LATE_ROWS_BY_HOUR_SQL,
     "city_name_variants": SQL.CITY_NAME_VARIANTS_SQL,
     "daily_city_summary": SQL.DAILY_CITY_SUMMARY_SQL,
+    "hourly_coverage_gaps": SQL.HOURLY_COVERAGE_GAPS_SQL,
     "ingest_latency_by_city": SQL.INGEST_LATENCY_BY_CITY_SQL,
     "humidity_temp_pearson_by_city": SQL.HUMIDITY_TEMP_PEARSON_BY_CITY_SQL,
     "read_landed_responses": SQL.READ_LANDED_RESPONSES_SQL,

@@ -83,15 +83,16 @@ class LoaderOutputs:
 def load_messages(messages: DataFrame, outputs: LoaderOutputs, load_id: str) -> None:
     """Validates topic records and writes accepted rows, rejects and audit rows as load ``load_id``.
 
-    The records are classified once and persisted while the three outputs are written; the
-    processing time is one instant per write of accepted rows. The warehouse load is written
+    The records are classified once and persisted while the three outputs are written (the raw
+    bytes are kept for rejected records only); the processing time is one instant per write of
+    accepted rows. The warehouse load is written
     last, so a failure part way leaves no warehouse rows for this load.
     """
     classified = M.classify_messages(spread_small_input(messages))
     kept = classified.select(
         "partition",
         "offset",
-        "value",
+        F.when(F.col("_outcome") != M.ACCEPTED, F.col("value")).alias("value"),
         "_outcome",
         "_missing_fields",
         *[M.typed_field(f).alias(f) for f in READING_FIELDS],

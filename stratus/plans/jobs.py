@@ -210,17 +210,15 @@ def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list):
 def refresh_hourly(spark: SparkSession, store: KeyedStore, new_rows: DataFrame, seq: int) -> None:
     """Merges newly processed rows into the stored hourly state, touching only their groups.
 
-    The new rows are aggregated to per-group state; the stored state of just those groups is
-    merged with it (sums and counts add, extremes combine), and the result is written as the
-    next sequence. Groups the new rows do not reach are neither read nor rewritten.
+    The new rows are aggregated to per-group state; a left join from those groups picks up their
+    stored state, the two are merged (sums and counts add, extremes combine), and the result is
+    written as the next sequence. Groups the new rows do not reach are not rewritten.
     """
     delta = V.aggregate_view("hourly_temp_trend", new_rows).alias("d")
     if store.last_seq(spark) is None:
         store.write(delta, seq)
         return
-    stored = store.latest(spark)
-    touched_keys = delta.select("city", "hour")
-    prior = stored.join(touched_keys, _null_safe_keys(stored, touched_keys, ["city", "hour"]), "left_semi").alias("p")
+    prior = store.latest(spark).alias("p")
     joined = delta.join(prior, _null_safe_keys(delta, prior, ["city", "hour"]), "left")
     d_sum, p_sum = F.col("d.t_sum"), F.col("p.t_sum")
     total = F.when(d_sum.isNotNull() | p_sum.isNotNull(), F.coalesce(d_sum, F.lit(0)) + F.coalesce(p_sum, F.lit(0)))

@@ -192,3 +192,25 @@ def hourly_coverage_gaps(raw: DataFrame) -> DataFrame:
     )
     same_key = expected["city"].eqNullSafe(present["city"]) & (expected["hour"] == present["hour"])
     return expected.join(present, same_key, "left_anti").select("city", "hour")
+
+
+def stale_station_report(raw: DataFrame, stale_after_seconds: int = 3600) -> DataFrame:
+    """Per city: readings whose observation was older than ``stale_after_seconds`` when ingested.
+
+    Only rows with both times count. ``stale_share`` is the stale fraction of those rows, and
+    ``max_lag_s`` the worst event-to-ingestion lag among them.
+    """
+    lag = seconds_between(F.col("ingestion_timestamp"), F.col("api_timestamp"))
+    timed = raw.filter(F.col("api_timestamp").isNotNull() & F.col("ingestion_timestamp").isNotNull())
+    agg = timed.groupBy("city").agg(
+        F.count(F.lit(1)).alias("timed_readings"),
+        F.count(F.when(lag > F.lit(float(stale_after_seconds)), F.lit(1))).alias("stale_readings"),
+        F.max(lag).alias("max_lag_s"),
+    )
+    return agg.select(
+        "city",
+        "timed_readings",
+        "stale_readings",
+        (F.col("stale_readings") / F.col("timed_readings")).alias("stale_share"),
+        "max_lag_s",
+    )

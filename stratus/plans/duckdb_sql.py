@@ -220,3 +220,15 @@ SELECT e.city, e.hour
 FROM expected e
 WHERE NOT EXISTS (SELECT 1 FROM h WHERE h.city IS NOT DISTINCT FROM e.city AND h.hour = e.hour)
 """
+
+STALE_STATION_REPORT_SQL = """
+WITH t AS (
+  SELECT city, (epoch_us(ingestion_timestamp) - epoch_us(api_timestamp)) / 1000000.0 AS lag
+  FROM raw_weather
+  WHERE api_timestamp IS NOT NULL AND ingestion_timestamp IS NOT NULL
+)
+SELECT city, count(*) AS timed_readings, count(*) FILTER (WHERE lag > 3600) AS stale_readings,
+       count(*) FILTER (WHERE lag > 3600) / count(*) AS stale_share, max(lag) AS max_lag_s
+FROM t
+GROUP BY city
+"""

@@ -34,6 +34,9 @@ REFRESH_CUT = dt.datetime(2026, 10, 15, tzinfo=dt.timezone.utc)
 # Late-row grace period after an hour closes.
 LATE_GRACE_SECONDS = 3600
 
+# Event-to-ingestion lag beyond which a reading counts as coming from a stale station.
+STALE_AFTER_SECONDS = 3600
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -281,6 +284,10 @@ def hourly_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
     return Q.hourly_coverage_gaps(_raw(spark, root))
 
 
+def stale_station_report(spark: SparkSession, root: str) -> DataFrame:
+    return Q.stale_station_report(_raw(spark, root), STALE_AFTER_SECONDS)
+
+
 # ------------------------------------------------------------------ CSV exports
 
 

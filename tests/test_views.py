@@ -141,6 +141,7 @@ CHECKED = {
     "city_name_variants": SQL.CITY_NAME_VARIANTS_SQL,
     "daily_city_summary": SQL.DAILY_CITY_SUMMARY_SQL,
     "hourly_coverage_gaps": SQL.HOURLY_COVERAGE_GAPS_SQL,
+    "stale_station_report": SQL.STALE_STATION_REPORT_SQL,
     "ingest_latency_by_city": SQL.INGEST_LATENCY_BY_CITY_SQL,
     "humidity_temp_pearson_by_city": SQL.HUMIDITY_TEMP_PEARSON_BY_CITY_SQL,
     "read_landed_responses": SQL.READ_LANDED_RESPONSES_SQL,

@@ -85,8 +85,8 @@ def load_messages(messages: DataFrame, outputs: LoaderOutputs, load_id: str) ->
 
     The records are classified once and persisted while the three outputs are written (the raw
     bytes are kept for rejected records only); the processing time is one instant per write of
-    accepted rows. The warehouse load is written
-    last, so a failure part way leaves no warehouse rows for this load.
+    accepted rows. The warehouse load is written last, so a failure part way leaves no warehouse
+    rows for this load.
     """
     classified = M.classify_messages(spread_small_input(messages))
     kept = classified.select(
@@ -212,13 +212,14 @@ def refresh_hourly(spark: SparkSession, store: KeyedStore, new_rows: DataFrame,
 
     The new rows are aggregated to per-group state; a left join from those groups picks up their
     stored state, the two are merged (sums and counts add, extremes combine), and the result is
-    written as the next sequence. Groups the new rows do not reach are not rewritten.
+    written as sequence ``seq``. Groups the new rows do not reach are not rewritten. Only
+    sequences below ``seq`` are read, so running the same refresh again replaces its own output.
     """
     delta = V.aggregate_view("hourly_temp_trend", new_rows).alias("d")
-    if store.last_seq(spark) is None:
+    if store.last_seq(spark, before=seq) is None:
         store.write(delta, seq)
         return
-    prior = store.latest(spark).alias("p")
+    prior = store.latest(spark, before=seq).alias("p")
     joined = delta.join(prior, _null_safe_keys(delta, prior, ["city", "hour"]), "left")
     d_sum, p_sum = F.col("d.t_sum"), F.col("p.t_sum")
     total = F.when(d_sum.isNotNull() | p_sum.isNotNull(), F.coalesce(d_sum, F.lit(0)) + F.coalesce(p_sum, F.lit(0)))

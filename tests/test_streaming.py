@@ -177,3 +177,6 @@ def test_incremental_refresh_touches_only_new_groups(spark, scratch):
     assert sorted(map(tuple, result.collect()), key=str) == sorted(map(tuple, V.hourly_temp_trend(raw).collect()), key=str)
     second = {(r["city"],) for r in store.load(spark, 1).collect()}
     assert second == {("A",), ("C",)}
+    jobs.refresh_hourly(spark, store, raw.filter(F.col("processing_timestamp") >= cut), 1)
+    again = jobs.read_hourly_store(spark, store)
+    assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, V.hourly_temp_trend(raw).collect()), key=str)

@@ -292,11 +292,9 @@ def stale_station_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_raw_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Exports the table twice into one folder (the second replaces the first) and reads it back."""
+    """Exports the table as CSV (replacing any earlier export in the folder) and reads it back."""
     folder = f"{run_folder(spark, 'export-raw')}/raw_weather"
-    raw = _raw(spark, root)
-    E.export_raw_csv(raw, folder)
-    E.export_raw_csv(raw, folder)
+    E.export_raw_csv(_raw(spark, root), folder)
     return E.read_csv(spark, folder, RAW_SCHEMA)
 
 
@@ -320,19 +318,20 @@ def _folder_summary(spark: SparkSession, folders: dict, schemas: dict) -> DataFr
     return out
 
 
-def _view_schemas(raw: DataFrame) -> dict:
-    return {name: V.view(name, raw).schema for name in V.VIEW_NAMES}
+def _view_schemas(spark: SparkSession) -> dict:
+    empty = spark.createDataFrame([], RAW_SCHEMA)
+    return {name: V.view(name, empty).schema for name in V.VIEW_NAMES}
 
 
 def export_views_csv(spark: SparkSession, root: str) -> DataFrame:
     """Exports the five views into folders named after them; one row per folder read back."""
     raw = _raw(spark, root)
     folders = jobs.export_views_csv(raw, run_folder(spark, "export-views"))
-    return _folder_summary(spark, folders, _view_schemas(raw))
+    return _folder_summary(spark, folders, _view_schemas(spark))
 
 
 def export_warehouse_csv(spark: SparkSession, root: str) -> DataFrame:
     """The nightly export of the table and the five views; one row per folder read back."""
     raw = _raw(spark, root)
     folders = jobs.export_warehouse_csv(raw, run_folder(spark, "export-nightly"))
-    return _folder_summary(spark, folders, {"raw_weather": RAW_SCHEMA, **_view_schemas(raw)})
+    return _folder_summary(spark, folders, {"raw_weather": RAW_SCHEMA, **_view_schemas(spark)})

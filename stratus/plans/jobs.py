@@ -33,7 +33,7 @@ from stratus.schemas import (
 from stratus.sources.export import VIEW_TIMESTAMP_FORMAT, export_raw_csv, write_csv
 from stratus.sources.keyed_store import KeyedStore
 from stratus.sources.topic import Topic, publish_messages, subscribe_messages
-from stratus.sources.warehouse import StoredTable, new_load_id
+from stratus.sources.warehouse import ROWS_PER_FILE, StoredTable, new_load_id
 
 
 def failure_table(location: str) -> StoredTable:
@@ -84,8 +84,9 @@ def load_messages(messages: DataFrame, outputs: LoaderOutputs, load_id: str) ->
     """Validates topic records and writes accepted rows, rejects and audit rows as load ``load_id``.
 
     The records are classified once and persisted while the three outputs are written (the raw
-    bytes are kept for rejected records only); the processing time is one instant per write of
-    accepted rows. The warehouse load is written last, so a failure part way leaves no warehouse
+    bytes are kept for rejected records only); one pass over the persisted rows counts each
+    output, so every write is sized to whole files. The processing time is one instant per write
+    of accepted rows. The warehouse load is written last, so a failure part way leaves no warehouse
     rows for this load.
     """
     classified = M.classify_messages(spread_small_input(messages))
@@ -99,16 +100,23 @@ def load_messages(messages: DataFrame, outputs: LoaderOutputs, load_id: str) ->
         M.reject_city().alias("_reject_city"),
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rejects = kept.filter(F.col("_outcome") != M.ACCEPTED).select(
+        is_accepted = F.col("_outcome") == M.ACCEPTED
+        is_audited = is_accepted & (F.size("_missing_fields") > 0)
+        sizes = kept.agg(
+            F.count(F.when(is_accepted, F.lit(1))).alias("accepted"),
+            F.count(F.when(~is_accepted, F.lit(1))).alias("rejected"),
+            F.count(F.when(is_audited, F.lit(1))).alias("audited"),
+        ).first()
+        rejects = kept.filter(~is_accepted).select(
             "partition", "offset", "value", F.col("_reject_city").alias("city"), F.col("_outcome").alias("reason")
         )
-        outputs.quarantine.write_load(rejects.select(*REJECT_COLUMNS), load_id)
-        audit = kept.filter((F.col("_outcome") == M.ACCEPTED) & (F.size("_missing_fields") > 0)).select(
+        outputs.quarantine.write_load(rejects.select(*REJECT_COLUMNS), load_id, sizes["rejected"])
+        audit = kept.filter(is_audited).select(
             "partition", "offset", "city", F.col("_missing_fields").alias("missing_fields")
         )
-        outputs.audit.write_load(audit.select(*AUDIT_COLUMNS), load_id)
-        accepted = M.stamp_processing(kept.filter(F.col("_outcome") == M.ACCEPTED).select(*READING_FIELDS))
-        outputs.warehouse.write_load(accepted.select(*RAW_COLUMNS), load_id)
+        outputs.audit.write_load(audit.select(*AUDIT_COLUMNS), load_id, sizes["audited"])
+        accepted = M.stamp_processing(kept.filter(is_accepted).select(*READING_FIELDS))
+        outputs.warehouse.write_load(accepted.select(*RAW_COLUMNS), load_id, sizes["accepted"])
     finally:
         kept.unpersist()
 
@@ -136,10 +144,15 @@ def publish_readings(responses: DataFrame, topic: Topic, failures: StoredTable,
         *R.reading_columns(F.col("_v")),
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        sizes = kept.agg(
+            F.count(F.when(F.col("reason").isNull(), F.lit(1))).alias("readings"),
+            F.count(F.when(F.col("reason").isNotNull(), F.lit(1))).alias("failures"),
+        ).first()
         good = kept.filter(F.col("reason").isNull()).select(*READING_FIELDS)
-        publish_messages(M.encode_messages(good), topic, load_id)
+        files = max(1, -(-sizes["readings"] // ROWS_PER_FILE))
+        publish_messages(M.encode_messages(good).coalesce(files), topic, load_id)
         failed = kept.filter(F.col("reason").isNotNull())
-        failures.write_load(failed.select(*FAILURE_COLUMNS), load_id)
+        failures.write_load(failed.select(*FAILURE_COLUMNS), load_id, sizes["failures"])
     finally:
         kept.unpersist()
 

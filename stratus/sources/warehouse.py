@@ -27,6 +27,10 @@ from stratus.schemas import (
 )
 
 
+# Target size of a stored file, in rows.
+ROWS_PER_FILE = 500_000
+
+
 def new_load_id(prefix: str = "load") -> str:
     """A unique name for one batch write."""
     return f"{prefix}-{uuid.uuid4().hex[:16]}"
@@ -40,9 +44,15 @@ class StoredTable:
     schema: T.StructType
     base_paths: tuple = field(default_factory=tuple)
 
-    def write_load(self, rows: DataFrame, load_id: str) -> None:
-        """Writes ``rows`` as the load ``load_id``, replacing an earlier write of the same load."""
+    def write_load(self, rows: DataFrame, load_id: str, row_count: int | None = None) -> None:
+        """Writes ``rows`` as the load ``load_id``, replacing an earlier write of the same load.
+
+        When the number of rows is known, the write is narrowed (without a shuffle) to about
+        ``ROWS_PER_FILE`` rows per file, so small loads do not scatter into many tiny files.
+        """
         out = rows.select(*self.schema.fieldNames())
+        if row_count is not None:
+            out = out.coalesce(max(1, -(-row_count // ROWS_PER_FILE)))
         out.write.mode("overwrite").parquet(f"{self.location}/{LOAD_COLUMN}={load_id}")
 
     def append(self, rows: DataFrame, prefix: str = "load") -> str:

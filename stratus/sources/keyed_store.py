@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stratus.sources.warehouse import ROWS_PER_FILE
+
 SEQ_COLUMN = "seq"
 
 
@@ -24,11 +26,16 @@ class KeyedStore:
     keys: list
     schema: T.StructType
 
-    def write(self, rows: DataFrame, seq: int) -> None:
-        """Stores ``rows`` (new values of the groups they cover) as sequence ``seq``."""
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
-            f"{self.location}/{SEQ_COLUMN}={int(seq)}"
-        )
+    def write(self, rows: DataFrame, seq: int, row_count: int | None = None) -> None:
+        """Stores ``rows`` (new values of the groups they cover) as sequence ``seq``.
+
+        With a known ``row_count`` the write is narrowed to whole files of about
+        ``ROWS_PER_FILE`` rows, so frequent small updates do not leave many tiny files.
+        """
+        out = rows.select(*self.schema.fieldNames())
+        if row_count is not None:
+            out = out.coalesce(max(1, -(-row_count // ROWS_PER_FILE)))
+        out.write.mode("overwrite").parquet(f"{self.location}/{SEQ_COLUMN}={int(seq)}")
 
     def _loads(self, spark: SparkSession) -> DataFrame:
         schema = T.StructType(list(self.schema.fields) + [T.StructField(SEQ_COLUMN, T.LongType())])

@@ -15,6 +15,7 @@ previous batch's stored top ten.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,7 +44,11 @@ def start_live_views(
     state = V.aggregate_fine(raw_stream)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.write(batch, batch_id)
+        changed = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            store.write(changed, batch_id, changed.count())
+        finally:
+            changed.unpersist()
 
     return (
         state.writeStream.outputMode("update")
@@ -92,7 +97,7 @@ def start_live_latest(
         previous = store.last_seq(spark, before=batch_id)
         if previous is not None:
             rows = rows.unionByName(store.load(spark, previous))
-        store.write(V.latest_readings(rows, n), batch_id)
+        store.write(V.latest_readings(rows, n), batch_id, n)
 
     return (
         raw_stream.select(*RAW_COLUMNS)

@@ -1,10 +1,14 @@
 """A stored view kept current by writing only the groups that changed.
 
-Each write is one load holding the new rows of the groups it touches, tagged with a rising
-sequence number (a streaming batch id, or a refresh generation). Reading takes, per key, the
-row of the highest sequence: a mergeable ``max`` over a struct led by the sequence, so no key's
-history is ever gathered in one task. Keys compare NULL-safe: a NULL city or hour is a key of
-its own. Loads are replaced whole on rewrite, so replaying a sequence number is harmless.
+Each write is one delta load holding the new rows of the groups it touches, tagged with a
+rising sequence number (a streaming batch id, or a refresh generation). Reading takes, per key,
+the row of the highest sequence: a mergeable ``max`` over a struct led by the sequence, so no
+key's history is ever gathered in one task. Keys compare NULL-safe: a NULL city or hour is a
+key of its own. Loads are replaced whole on rewrite, so replaying a sequence number is harmless.
+
+So that readers do not scan every delta ever written, ``compact`` stores the full current state
+as a snapshot at a sequence number; a reader starts from the newest snapshot below its bound
+and merges only the deltas after it.
 """
 
 from __future__ import annotations
@@ -26,42 +30,81 @@ class KeyedStore:
     keys: list
     schema: T.StructType
 
+    @property
+    def _deltas(self) -> str:
+        return f"{self.location}/deltas"
+
+    @property
+    def _snapshots(self) -> str:
+        return f"{self.location}/snapshots"
+
+    def _with_seq(self) -> T.StructType:
+        return T.StructType(list(self.schema.fields) + [T.StructField(SEQ_COLUMN, T.LongType())])
+
+    def _write(self, rows: DataFrame, folder: str, seq: int, row_count: int | None) -> None:
+        out = rows.select(*self.schema.fieldNames())
+        if row_count is not None:
+            out = out.coalesce(max(1, -(-row_count // ROWS_PER_FILE)))
+        out.write.mode("overwrite").parquet(f"{folder}/{SEQ_COLUMN}={int(seq)}")
+
     def write(self, rows: DataFrame, seq: int, row_count: int | None = None) -> None:
         """Stores ``rows`` (new values of the groups they cover) as sequence ``seq``.
 
         With a known ``row_count`` the write is narrowed to whole files of about
         ``ROWS_PER_FILE`` rows, so frequent small updates do not leave many tiny files.
         """
-        out = rows.select(*self.schema.fieldNames())
-        if row_count is not None:
-            out = out.coalesce(max(1, -(-row_count // ROWS_PER_FILE)))
-        out.write.mode("overwrite").parquet(f"{self.location}/{SEQ_COLUMN}={int(seq)}")
+        self._write(rows, self._deltas, seq, row_count)
 
-    def _loads(self, spark: SparkSession) -> DataFrame:
-        schema = T.StructType(list(self.schema.fields) + [T.StructField(SEQ_COLUMN, T.LongType())])
-        return spark.read.schema(schema).option("basePath", self.location).parquet(self.location)
+    def _read(self, spark: SparkSession, folder: str) -> DataFrame | None:
+        try:
+            return spark.read.schema(self._with_seq()).option("basePath", folder).parquet(folder)
+        except Exception:
+            return None
 
-    def latest(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """The current row of every key (only sequences below ``before``, when given)."""
-        loads = self._loads(spark)
+    @staticmethod
+    def _max_seq(loads: DataFrame | None, before: int | None) -> int | None:
+        if loads is None:
+            return None
         if before is not None:
             loads = loads.filter(F.col(SEQ_COLUMN) < before)
+        row = loads.agg(F.max(SEQ_COLUMN)).first()
+        return None if row is None or row[0] is None else int(row[0])
+
+    def _current(self, spark: SparkSession, before: int | None) -> DataFrame:
+        """Rows of the newest snapshot below ``before`` and of the deltas after it, with ``seq``."""
+        snapshots = self._read(spark, self._snapshots)
+        base = self._max_seq(snapshots, before)
+        deltas = self._read(spark, self._deltas)
+        if deltas is None:
+            deltas = spark.createDataFrame([], self._with_seq())
+        if before is not None:
+            deltas = deltas.filter(F.col(SEQ_COLUMN) < before)
+        if base is None:
+            return deltas
+        recent = deltas.filter(F.col(SEQ_COLUMN) > base)
+        return snapshots.filter(F.col(SEQ_COLUMN) == base).unionByName(recent)
+
+    def latest(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The current row of every key (only sequences below ``before``, when given)."""
+        loads = self._current(spark, before)
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
         newest = F.max(F.struct(F.col(SEQ_COLUMN), *[F.col(c) for c in values])).alias("_row")
         picked = loads.groupBy(*self.keys).agg(newest)
         return picked.select(*self.keys, *[F.col("_row." + c).alias(c) for c in values])
 
-    def last_seq(self, spark: SparkSession, before: int | None = None) -> int | None:
-        """The highest stored sequence number (below ``before``), or None when nothing is stored."""
+    def compact(self, spark: SparkSession, seq: int) -> None:
+        """Stores the state as of sequence ``seq`` (inclusive) as a snapshot at ``seq``."""
+        state = self.latest(spark, before=seq + 1).cache()
         try:
-            loads = self._loads(spark)
-        except Exception:
-            return None
-        if before is not None:
-            loads = loads.filter(F.col(SEQ_COLUMN) < before)
-        row = loads.agg(F.max(SEQ_COLUMN)).first()
-        return None if row is None or row[0] is None else int(row[0])
+            self._write(state, self._snapshots, seq, state.count())
+        finally:
+            state.unpersist()
+
+    def last_seq(self, spark: SparkSession, before: int | None = None) -> int | None:
+        """The highest stored delta sequence number (below ``before``), or None when nothing is stored."""
+        return self._max_seq(self._read(spark, self._deltas), before)
 
     def load(self, spark: SparkSession, seq: int) -> DataFrame:
-        """The rows of one stored sequence."""
-        return self._loads(spark).filter(F.col(SEQ_COLUMN) == seq).select(*self.schema.fieldNames())
+        """The rows of one stored delta."""
+        deltas = self._read(spark, self._deltas)
+        return deltas.filter(F.col(SEQ_COLUMN) == seq).select(*self.schema.fieldNames())

@@ -26,6 +26,9 @@ from stratus.sources.keyed_store import KeyedStore
 
 DRAIN_TRIGGER = {"availableNow": True}
 
+# Batches between snapshots of the live view store.
+COMPACT_EVERY = 100
+
 
 def fine_store(spark: SparkSession, location: str) -> KeyedStore:
     """The keyed store of the fine-grained view state at ``location``."""
@@ -39,8 +42,13 @@ def start_live_views(
     store: KeyedStore,
     checkpoint: str,
     trigger: dict | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Starts the one streaming aggregation that keeps all five views current."""
+    """Starts the one streaming aggregation that keeps all five views current.
+
+    Every ``compact_every`` batches the store also writes a snapshot, so readers merge at most
+    that many deltas.
+    """
     state = V.aggregate_fine(raw_stream)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -49,6 +57,8 @@ def start_live_views(
             store.write(changed, batch_id, changed.count())
         finally:
             changed.unpersist()
+        if batch_id > 0 and batch_id % compact_every == 0:
+            store.compact(spark, batch_id)
 
     return (
         state.writeStream.outputMode("update")

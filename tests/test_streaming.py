@@ -180,3 +180,39 @@ def test_incremental_refresh_touches_only_new_groups(spark, scratch):
     jobs.refresh_hourly(spark, store, raw.filter(F.col("processing_timestamp") >= cut), 1)
     again = jobs.read_hourly_store(spark, store)
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, V.hourly_temp_trend(raw).collect()), key=str)
+
+
+def test_store_snapshots_keep_the_newest_rows(spark, scratch):
+    from stratus.sources.keyed_store import KeyedStore
+
+    schema = "k string, v bigint"
+    store = KeyedStore(f"{scratch}/store", ["k"], spark.createDataFrame([], schema).schema)
+    history = [[("a", 1), (None, 1)], [("b", 2)], [("a", 3)], [("c", 4), (None, 4)], [("b", 5)]]
+    for seq, rows in enumerate(history):
+        store.write(spark.createDataFrame(rows, schema), seq)
+        if seq == 2:
+            store.compact(spark, seq)
+    assert sorted(map(tuple, store.latest(spark).collect()), key=str) == sorted(
+        [("a", 3), ("b", 5), ("c", 4), (None, 4)], key=str
+    )
+    assert sorted(map(tuple, store.latest(spark, before=2).collect()), key=str) == sorted(
+        [("a", 1), ("b", 2), (None, 1)], key=str
+    )
+    assert sorted(map(tuple, store.latest(spark, before=4).collect()), key=str) == sorted(
+        [("a", 3), ("b", 2), ("c", 4), (None, 4)], key=str
+    )
+    store.compact(spark, 2)
+    assert store.latest(spark).count() == 4
+
+
+def test_live_views_with_snapshots_equal_batch_views(spark, scratch):
+    rows = [_raw_row("A", float(i), i % 5, 0) for i in range(9)] + [_raw_row(None, 1.0, 1, 0)]
+    for k in range(5):
+        _raw_rows(spark, rows[2 * k:2 * k + 2]).write.parquet(f"{scratch}/landed/slice={k:04d}")
+    store = live.fine_store(spark, f"{scratch}/store")
+    stream = read_raw_stream(spark, f"{scratch}/landed", max_files_per_trigger=1)
+    live.start_live_views(spark, stream, store, f"{scratch}/cp", compact_every=2).awaitTermination()
+    everything = _raw_rows(spark, rows)
+    for view in V.VIEW_NAMES:
+        got = sorted(map(tuple, live.read_live_view(spark, view, store).collect()), key=str)
+        assert got == sorted(map(tuple, V.view(view, everything).collect()), key=str), view

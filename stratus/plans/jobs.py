@@ -178,12 +178,20 @@ def responses_to_raw_weather(
 
 
 def export_views_csv(raw: DataFrame, root: str) -> dict:
-    """Each of the five views as headed CSV files in ``root/<view name>``; returns the folders."""
+    """Each of the five views as headed CSV files in ``root/<view name>``; returns the folders.
+
+    The table is scanned and aggregated once, to state per city, hour and condition pair (far
+    fewer rows than the table), which is persisted while the five views are regrouped from it.
+    """
+    fine = V.aggregate_fine(raw).persist(StorageLevel.MEMORY_AND_DISK)
     folders = {}
-    for name in V.VIEW_NAMES:
-        folder = f"{root}/{name}"
-        write_csv(V.view(name, raw), folder, VIEW_TIMESTAMP_FORMAT)
-        folders[name] = folder
+    try:
+        for name in V.VIEW_NAMES:
+            folder = f"{root}/{name}"
+            write_csv(V.finish_view(name, V.regroup(name, fine)), folder, VIEW_TIMESTAMP_FORMAT)
+            folders[name] = folder
+    finally:
+        fine.unpersist()
     return folders
 
 

@@ -1,15 +1,16 @@
 """The five analytics views over the warehouse table, plus the latest-rows looks.
 
 Each view is split into an aggregation and a finishing step. The aggregation keeps only
-mergeable state (exact decimal sums, counts, minimum and maximum) and is what both the batch
-query and the streaming job maintain; the finishing step turns that state into the published
-columns (means, rounding, categories, shares and ranks). Every row counts, repeated polls and
-exact duplicates included, and NULL keys form groups of their own.
+mergeable state (exact decimal sums, counts, minimum and maximum); the finishing step turns
+that state into the published columns (means, rounding, categories, shares and ranks). A batch
+view aggregates the table directly to its keys; the streaming job and the nightly export keep
+one finer state (per city, hour and condition pair) and regroup every view from it. Every row
+counts, repeated polls and exact duplicates included, and NULL keys form groups of their own.
 
 Shuffles: each aggregation is one hash shuffle on its keys after a map-side partial
 aggregate, which also absorbs a city that holds a large share of the rows. The share of a
-city's rows needs a second, small shuffle of the aggregated rows, and the ranking is range
-partitioned (see ``ranking``).
+city's rows needs a second, small shuffle of the aggregated rows, and the ranking buckets
+cities by quantiles of their mean (see ``ranking``).
 """
 
 from __future__ import annotations
@@ -213,7 +214,7 @@ def view(view_name: str, raw: DataFrame) -> DataFrame:
 
 
 def sort_city_hour(df: DataFrame) -> DataFrame:
-    """Ascending by city, then hour, NULL first (a range-partitioned global sort)."""
+    """Ascending by city, then hour, NULL first (a global sort over range partitions)."""
     return df.orderBy(F.col("city").asc_nulls_first(), F.col("hour").asc_nulls_first())
 
 

@@ -39,6 +39,7 @@ STALE_AFTER_SECONDS = 3600
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of the Parquet table ``name`` in the data folder ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -58,38 +59,47 @@ def _raw(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_landed_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Landed responses exactly as stored, read with the declared schema."""
     return read_responses(spark, table_path(root, "api_responses"))
 
 
 def ok_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Responses with HTTP status 200."""
     return R.ok_responses(read_responses(spark, table_path(root, "api_responses")))
 
 
 def flatten_responses(spark: SparkSession, root: str) -> DataFrame:
+    """One flat reading per good status-200 response, keyed by fetch id."""
     return R.flatten_responses(_responses(spark, root))
 
 
 def stamp_ingestion(spark: SparkSession, root: str) -> DataFrame:
+    """Ingestion time of each reading: when its response was received."""
     return R.stamp_ingestion(_responses(spark, root))
 
 
 def fetch_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Every poll that gave no reading, with reason and API message."""
     return R.fetch_failures(_responses(spark, root))
 
 
 def response_first_condition(spark: SparkSession, root: str) -> DataFrame:
+    """First weather condition of each good response."""
     return R.response_first_condition(_responses(spark, root))
 
 
 def epoch_to_event_time(spark: SparkSession, root: str) -> DataFrame:
+    """Observation time of each good response, from epoch seconds."""
     return R.epoch_to_event_time(_responses(spark, root))
 
 
 def require_temperature(spark: SparkSession, root: str) -> DataFrame:
+    """Flattened readings that carry a temperature."""
     return R.require_temperature(R.flatten_responses(_responses(spark, root)))
 
 
 def fetch_failure_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Failed polls per city and reason, with first and last time."""
     return R.fetch_failure_summary(R.fetch_failures(_responses(spark, root)))
 
 
@@ -97,47 +107,58 @@ def fetch_failure_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encode_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Warehouse readings encoded as JSON message values."""
     return M.encode_messages(_raw(spark, root).select(*READING_FIELDS))
 
 
 def decode_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Every topic record decoded to typed reading fields, nothing dropped."""
     return M.decode_messages(_topic(spark, root))
 
 
 def parse_iso_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    """The two time fields of each accepted record as instants."""
     return M.parse_iso_timestamps(M.classify_messages(_topic(spark, root)))
 
 
 def reject_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Topic records that cannot be loaded, with one reason each."""
     return M.reject_messages(M.classify_messages(_topic(spark, root)))
 
 
 def check_row_types(spark: SparkSession, root: str) -> DataFrame:
+    """Object records with fields of the wrong type, naming the fields."""
     return M.check_row_types(_topic(spark, root))
 
 
 def audit_missing_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted records lacking expected keys, listing them in order."""
     return M.audit_missing_fields(M.classify_messages(_topic(spark, root)))
 
 
 def fill_missing_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted records completed to the full reading shape."""
     return M.accepted_readings(M.classify_messages(_topic(spark, root)))
 
 
 def stamp_processing(spark: SparkSession, root: str) -> DataFrame:
+    """Processing time of each accepted record: one instant per write."""
     accepted = M.accepted_readings(M.classify_messages(_topic(spark, root)))
     return M.stamp_processing(accepted).select("partition", "offset", "processing_timestamp")
 
 
 def reject_summary_by_reason(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected records per city and reason, with first and last broker time."""
     return M.reject_summary_by_reason(M.reject_messages_with_time(M.classify_messages(_topic(spark, root))))
 
 
 def missing_field_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted records lacking each key, per city."""
     return M.missing_field_summary(M.audit_missing_fields(M.classify_messages(_topic(spark, root))))
 
 
 def ingest_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Topic records per outcome: accepted or each reject reason."""
     return M.ingest_reconciliation(M.classify_messages(_topic(spark, root)))
 
 
@@ -195,34 +216,42 @@ def append_raw_readings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_raw_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Every warehouse row with its nine columns."""
     return _raw(spark, root)
 
 
 def hourly_temp_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Mean, minimum and maximum temperature per city and UTC hour."""
     return V.hourly_temp_trend(_raw(spark, root))
 
 
 def weather_condition_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Readings per city and condition pair, with the share of the city."""
     return V.weather_condition_summary(_raw(spark, root))
 
 
 def city_temperature_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Rounded temperature statistics per city, ranked hottest first."""
     return V.city_temperature_ranking(_raw(spark, root))
 
 
 def wind_analysis(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and peak wind per city with a wind category."""
     return V.wind_analysis(_raw(spark, root))
 
 
 def humidity_temp_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Mean temperature and humidity per city and hour, with a category."""
     return V.humidity_temp_correlation(_raw(spark, root))
 
 
 def latest_readings(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most recently ingested rows, newest first."""
     return V.latest_readings(_raw(spark, root), 10)
 
 
 def latest_reading_per_city(spark: SparkSession, root: str) -> DataFrame:
+    """The most recently ingested row of each city."""
     return V.latest_reading_per_city(_raw(spark, root))
 
 
@@ -241,50 +270,62 @@ def incremental_hourly_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def documented_range_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose humidity lies outside 0 to 100 percent."""
     return Q.documented_range_violations(_raw(spark, root))
 
 
 def approx_distinct_observations_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and estimated distinct observation times per city."""
     return Q.approx_distinct_observations_by_city(_raw(spark, root))
 
 
 def humidity_temp_pearson_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlation of temperature and humidity per city."""
     return Q.humidity_temp_pearson_by_city(_raw(spark, root))
 
 
 def ingest_latency_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and worst fetch and load lag per city, in seconds."""
     return Q.ingest_latency_by_city(_raw(spark, root))
 
 
 def latency_quantiles_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 95th percentile of fetch lag per city."""
     return Q.latency_quantiles_by_city(_raw(spark, root))
 
 
 def repeated_poll_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Polls per observation (city and event time), with first and last ingestion."""
     return Q.repeated_poll_counts(_raw(spark, root))
 
 
 def distinct_observations(spark: SparkSession, root: str) -> DataFrame:
+    """One row per distinct observation, with how many polls carried it."""
     return Q.distinct_observations(_raw(spark, root))
 
 
 def late_rows_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Per city and hour, rows ingested after the hour closed plus a grace period."""
     return Q.late_rows_by_hour(_raw(spark, root), LATE_GRACE_SECONDS)
 
 
 def city_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Spellings of one city that differ only by case or surrounding spaces."""
     return Q.city_name_variants(_raw(spark, root))
 
 
 def daily_city_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per city and UTC day, readings and temperature mean, minimum and maximum."""
     return Q.daily_city_summary(_raw(spark, root))
 
 
 def hourly_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per city, hours without readings between its first and last observed hour."""
     return Q.hourly_coverage_gaps(_raw(spark, root))
 
 
 def stale_station_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per city, readings more than an hour old when ingested, and the worst lag."""
     return Q.stale_station_report(_raw(spark, root), STALE_AFTER_SECONDS)
 
 

@@ -231,28 +231,35 @@ def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list):
 def refresh_hourly(spark: SparkSession, store: KeyedStore, new_rows: DataFrame, seq: int) -> None:
     """Merges newly processed rows into the stored hourly state, touching only their groups.
 
-    The new rows are aggregated to per-group state; a left join from those groups picks up their
-    stored state, the two are merged (sums and counts add, extremes combine), and the result is
-    written as sequence ``seq``. Groups the new rows do not reach are not rewritten. Only
+    The new rows are aggregated to per-group state (persisted: it is used twice); the stored
+    rows are narrowed to those groups before the newest row per group is taken, a left join
+    picks that state up, the two are merged (sums and counts add, extremes combine), and the
+    result is written as sequence ``seq``. Groups the new rows do not reach are not rewritten. Only
     sequences below ``seq`` are read, so running the same refresh again replaces its own output.
     """
-    delta = V.aggregate_view("hourly_temp_trend", new_rows).alias("d")
-    if store.last_seq(spark, before=seq) is None:
-        store.write(delta, seq)
-        return
-    prior = store.latest(spark, before=seq).alias("p")
-    joined = delta.join(prior, _null_safe_keys(delta, prior, ["city", "hour"]), "left")
-    d_sum, p_sum = F.col("d.t_sum"), F.col("p.t_sum")
-    total = F.when(d_sum.isNotNull() | p_sum.isNotNull(), F.coalesce(d_sum, F.lit(0)) + F.coalesce(p_sum, F.lit(0)))
-    merged = joined.select(
-        F.col("d.city").alias("city"),
-        F.col("d.hour").alias("hour"),
-        total.cast("decimal(34,6)").alias("t_sum"),
-        (F.col("d.t_n") + F.coalesce(F.col("p.t_n"), F.lit(0))).alias("t_n"),
-        F.least(F.col("d.t_min"), F.col("p.t_min")).alias("t_min"),
-        F.greatest(F.col("d.t_max"), F.col("p.t_max")).alias("t_max"),
-    )
-    store.write(merged, seq)
+    delta = V.aggregate_view("hourly_temp_trend", new_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if store.last_seq(spark, before=seq) is None:
+            store.write(delta, seq)
+            return
+        d = delta.alias("d")
+        prior = store.latest(spark, before=seq, only=delta.select("city", "hour")).alias("p")
+        joined = d.join(prior, _null_safe_keys(d, prior, ["city", "hour"]), "left")
+        d_sum, p_sum = F.col("d.t_sum"), F.col("p.t_sum")
+        total = F.when(
+            d_sum.isNotNull() | p_sum.isNotNull(), F.coalesce(d_sum, F.lit(0)) + F.coalesce(p_sum, F.lit(0))
+        )
+        merged = joined.select(
+            F.col("d.city").alias("city"),
+            F.col("d.hour").alias("hour"),
+            total.cast("decimal(34,6)").alias("t_sum"),
+            (F.col("d.t_n") + F.coalesce(F.col("p.t_n"), F.lit(0))).alias("t_n"),
+            F.least(F.col("d.t_min"), F.col("p.t_min")).alias("t_min"),
+            F.greatest(F.col("d.t_max"), F.col("p.t_max")).alias("t_max"),
+        )
+        store.write(merged, seq)
+    finally:
+        delta.unpersist()
 
 
 def read_hourly_store(spark: SparkSession, store: KeyedStore) -> DataFrame:

@@ -84,9 +84,19 @@ class KeyedStore:
         recent = deltas.filter(F.col(SEQ_COLUMN) > base)
         return snapshots.filter(F.col(SEQ_COLUMN) == base).unionByName(recent)
 
-    def latest(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """The current row of every key (only sequences below ``before``, when given)."""
+    def latest(self, spark: SparkSession, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The current row of every key (only sequences below ``before``, when given).
+
+        With ``only`` (a DataFrame of key columns), stored rows are first narrowed to those keys,
+        so the shuffle that picks the newest row carries only the keys asked for.
+        """
         loads = self._current(spark, before)
+        if only is not None:
+            cond = None
+            for k in self.keys:
+                c = loads[k].eqNullSafe(only[k])
+                cond = c if cond is None else cond & c
+            loads = loads.join(only, cond, "left_semi")
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
         newest = F.max(F.struct(F.col(SEQ_COLUMN), *[F.col(c) for c in values])).alias("_row")
         picked = loads.groupBy(*self.keys).agg(newest)

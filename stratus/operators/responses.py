@@ -173,8 +173,12 @@ def fetch_failures(responses: DataFrame) -> DataFrame:
 
 
 def failure_message() -> Column:
-    """The API's top-level message for an HTTP error (else a default), the client error otherwise."""
-    api_message = J.get_typed(F.col("_v"), "$.message", "string")
+    """The API's top-level message for an HTTP error (else a default), the client error otherwise.
+
+    The message is read as JSON text from the body, which the strict parse has already
+    validated: a string as it is, any other value as its JSON text.
+    """
+    api_message = F.get_json_object(F.col("body"), "$.message")
     return F.when(
         F.col("_reason") == HTTP_ERROR, F.coalesce(api_message, F.lit(DEFAULT_HTTP_MESSAGE))
     ).when(F.col("_reason").isin(TIMEOUT, REQUEST_ERROR), F.col("error"))

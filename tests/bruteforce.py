@@ -177,7 +177,7 @@ def response_message(reason, obj, error):
     if reason == "http_error":
         if isinstance(obj, dict) and obj.get("message") is not None:
             m = obj["message"]
-            return m if isinstance(m, str) else json.dumps(m)
+            return m if isinstance(m, str) else json.dumps(m, separators=(",", ":"))
         return "Unknown error"
     if reason in ("timeout", "request_error"):
         return error

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
 import bruteforce as B
@@ -91,3 +91,56 @@ def test_views_do_not_depend_on_partitioning_or_order(spark, rows, parts):
         a = sorted(map(tuple, V.view(name, one).collect()), key=str)
         b = sorted(map(tuple, V.view(name, many).collect()), key=str)
         assert a == b, name
+
+
+_leaf = st.one_of(
+    st.none(),
+    st.booleans(),
+    st.integers(min_value=-(2**66), max_value=2**66),
+    st.floats(allow_nan=False, allow_infinity=False, width=32),
+    st.text(max_size=6),
+)
+_condition = st.dictionaries(st.sampled_from(["main", "description"]), st.one_of(st.none(), st.text(max_size=6)), max_size=2)
+_body = st.fixed_dictionaries(
+    {},
+    optional={
+        "main": st.one_of(_leaf, st.dictionaries(st.sampled_from(["temp", "humidity", "pressure"]), _leaf, max_size=3)),
+        "weather": st.one_of(_leaf, st.lists(st.one_of(st.none(), _condition), max_size=2)),
+        "wind": st.one_of(_leaf, st.dictionaries(st.sampled_from(["speed", "deg"]), _leaf, max_size=2)),
+        "dt": st.one_of(st.none(), st.booleans(), st.text(max_size=4), st.floats(width=32, allow_nan=False, allow_infinity=False),
+                        st.integers(min_value=-(2**34), max_value=2**34)),
+        "message": _leaf,
+        "name": st.text(max_size=6),
+    },
+)
+
+
+@settings(max_examples=12, deadline=None, phases=[Phase.explicit, Phase.reuse, Phase.generate],
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(bodies=st.lists(st.tuples(st.sampled_from([200, 200, 200, 404, 500, None]), _body), min_size=1, max_size=30))
+def test_random_responses_follow_the_rules(spark, bodies):
+    from stratus.operators import responses as R
+    from stratus.schemas import RESPONSE_SCHEMA
+
+    at = dt.datetime(2026, 9, 1, tzinfo=UTC)
+    rows = [(i, "C", status, json.dumps(body), None if status else "timeout", at) for i, (status, body) in enumerate(bodies)]
+    df = spark.createDataFrame(rows, RESPONSE_SCHEMA)
+    failures = {r["fetch_id"]: (r["reason"], r["message"]) for r in R.fetch_failures(df).collect()}
+    readings = {r["fetch_id"]: r.asDict() for r in R.flatten_responses(df).collect()}
+    for i, (status, body) in enumerate(bodies):
+        reason, obj = B.classify_response(status, json.dumps(body), None if status else "timeout")
+        if reason is None:
+            assert i in readings and i not in failures, body
+            ref = B.response_reading("C", obj, at)
+            for f in B.FIELDS:
+                got = readings[i][f]
+                got = got.replace(tzinfo=UTC) if isinstance(got, dt.datetime) else got
+                assert got == ref[f], (body, f)
+        else:
+            want = (reason, B.response_message(reason, obj, None if status else "timeout"))
+            got = failures.get(i)
+            if isinstance(obj, dict) and reason == "http_error" and isinstance(obj.get("message"), float):
+                # A numeric message may be spelled differently (1e+16 or 1.0E16): compare its value.
+                assert got[0] == want[0] and float(got[1]) == float(want[1]), body
+            else:
+                assert got == want, body

@@ -24,7 +24,7 @@ MOST_COPIES = 3
 #: Weights of the sources in order of their names, repeating.
 WEIGHTS = (1, 2, 3)
 #: Documents in a block, and open documents that one node of the tree combines.
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 4_000
 
 _SETTLED = "doc_id long, source string, size long, source_size long, target double, block long, copies long, part double"
 

@@ -31,7 +31,7 @@ MAGIC = b"TOKENS01"
 #: A file is closed once it has so many ids.
 FILE_TOKENS = 1 << 26
 #: Words whose ids a worker remembers; beyond that it starts afresh.
-REMEMBERED_WORDS = 1_200_000
+REMEMBERED_WORDS = 1_800_000
 #: Ids read at a time.
 READ_TOKENS = 1 << 22
 
@@ -55,11 +55,30 @@ class Encoder:
         self._words: dict[bytes, bytes] = {}
         one, two, both = self._encode([b"a1.", b"B", b" a1.\n\tB "])
         self._by_words = both == one + two
+        # Many tokenizers pass a word of plain letters to their model as it is, in lower case, and split
+        # a full stop or comma off; such words then skip the general, slower way.
+        trials = (b"plain", b"Letters", b"UPPER", b"ends.", b"Ends,")
+        self._direct = [self._plain(t) for t in trials] == self._encode(list(trials))
 
     def _encode(self, texts: list[bytes]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
         return [np.array(x.ids, self.dtype).tobytes() for x in found]
 
+    def _plain(self, word: bytes) -> bytes | None:
+        """The ids of ASCII letters, with or without a full stop or comma behind; None for other words."""
+        core, stop = (word[:-1], word[-1:]) if word[-1:] in (b".", b",") else (word, b"")
+        if not core.isalpha():
+            return None
+        parts = (core.lower(), stop) if stop else (core.lower(),)
+        tokenize = self._tokenizer.model.tokenize
+        return np.array([t.id for part in parts for t in tokenize(part.decode())], self.dtype).tobytes()
+
+    def _learn(self, words: list[bytes]) -> None:
+        if self._direct:
+            self._words.update((w, ids) for w in words if (ids := self._plain(w)) is not None)
+            words = [w for w in words if w not in self._words]
+        self._words.update(zip(words, self._encode(words)))
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text, with the end id behind them, as bytes of the file's integers."""
         if not self._by_words:
@@ -69,7 +88,7 @@ class Encoder:
         if len(self._words) + len(new) > REMEMBERED_WORDS:
             self._words.clear()
             new = list(set().union(*words))
-        self._words.update(zip(new, self._encode(new)))
+        self._learn(new)
         look = self._words.__getitem__
         return [b"".join(map(look, w)) + self._end for w in words]
 

@@ -13,11 +13,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratus.llm.linear_models import fit_logistic, logistic, sample
+from stratus.llm.linear_models import fit_logistic, logistic, sample_texts
 
 #: Labelled documents used for fitting: half for the dictionaries, half for the calibration.
 LABELLED_ROWS = 6000
@@ -69,12 +70,13 @@ class QualityModel:
         return logistic(x @ self.weights[:-1] + self.weights[-1])
 
 
-def fit_quality(labelled: DataFrame, rows: int = LABELLED_ROWS) -> QualityModel:
-    """Learns from columns doc_id, text and label (1 good, 0 bad), of which at most ``rows`` are read.
+def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> QualityModel:
+    """Learns from at most ``rows`` documents (doc_id, text) with labels (doc_id, label: 1 good, 0 bad).
 
     Each label has half of these rows where there are enough. Both labels are needed.
     """
-    found = [sample(labelled.where(F.col("label") == k), rows // 2).select("text").toPandas()["text"].tolist() for k in (1, 0)]
+    table = sample_texts(docs, labels, [1, 0], rows // 2)
+    found = [table.filter(pc.field("label") == k)["text"].to_pylist() for k in (1, 0)]
     if min(map(len, found)) < 20:
         raise ValueError("at least 20 labelled texts of either kind are needed")
     books = []

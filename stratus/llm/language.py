@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stratus.llm.common import slices, utf8
-from stratus.llm.linear_models import fit_svm, logistic, sample
+from stratus.llm.linear_models import fit_svm, logistic, sample_texts
 
 #: Families of languages by ISO 639-1 code. Any other language is a family of its own.
 FAMILIES = {
@@ -101,13 +101,13 @@ def fit_language(labelled: DataFrame, rows: int = ROWS_PER_LANGUAGE) -> Language
 
     Rows without lang, and texts without a letter, teach nothing.
     """
-    labelled = labelled.where("lang IS NOT NULL").select("doc_id", "text", "lang")
-    languages = sorted(r["lang"] for r in labelled.select("lang").distinct().collect())
+    labels = labelled.where("lang IS NOT NULL").select("doc_id", F.col("lang").alias("label"))
+    languages = sorted(r["label"] for r in labels.select("label").distinct().collect())
     if not languages:
         raise ValueError("there are no texts with a language")
-    features = {}
+    features, table = {}, sample_texts(labelled, labels, languages, rows)
     for language in languages:
-        texts = sample(labelled.where(F.col("lang") == language), rows, longest=50_000).select("text").toArrow()["text"]
+        texts = table.filter(pc.field("label") == language)["text"]
         data, offsets = utf8(pc.utf8_lower(texts))
         found = [np.bincount(trigrams(data[a:b]), minlength=1 << _BITS) for a, b in zip(offsets[:-1], offsets[1:]) if b - a > 2]
         features[language] = np.array([_SCALE * f / f.sum() for f in found], np.float32).reshape(-1, 1 << _BITS)

@@ -2,15 +2,30 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def sample(rows: DataFrame, n: int, key: str = "doc_id", longest: int = 200_000) -> DataFrame:
-    """At most n rows to learn from, the same in every run; texts over ``longest`` characters are left out."""
-    fit = rows.where(F.col("text").isNotNull() & (F.char_length("text") <= longest))
-    return fit.orderBy(F.xxhash64(F.col(key), F.lit(17)), key).limit(n)
+#: Texts over so many characters are not learned from, which bounds what the driver receives.
+LONGEST_TEXT = 50_000
+
+
+def sample_texts(docs: DataFrame, labels: DataFrame, values: list, rows: int) -> pa.Table:
+    """Texts to learn from: at most ``rows`` for each label value, the same in every run.
+
+    docs has doc_id and text, labels doc_id and label. The documents are chosen by their ids alone; only
+    chosen texts move. Returns doc_id, label and text in order of doc_id.
+    """
+    labels = labels.select("doc_id", "label")
+    chosen = [labels.where(F.col("label") == v).orderBy(F.xxhash64("doc_id", F.lit(17)), "doc_id").limit(rows) for v in values]
+    texts = docs.select("doc_id", "text").where(F.col("text").isNotNull() & (F.char_length("text") <= LONGEST_TEXT))
+    # At most rows * len(values) ids, so they fit every executor.
+    found = texts.join(F.broadcast(reduce(DataFrame.union, chosen)), "doc_id")
+    return found.select("doc_id", "label", "text").toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
 
 
 def remainder(column: str, parts: int) -> Column:

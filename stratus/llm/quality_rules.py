@@ -7,12 +7,12 @@ look at the texts. Everything is built from Spark SQL functions.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratus.llm.common import WORD_BREAK
+from stratus.llm.common import WORD_BREAK, let
 
 #: Words in the windows whose repetition is measured.
 WINDOW = 8
@@ -35,11 +35,6 @@ POLICIES: dict[str, Sequence[str]] = {
 }
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """body(value), with value computed once however often body uses it."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a window of WINDOW words that occurs twice or more in the text."""
 

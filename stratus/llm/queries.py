@@ -35,10 +35,8 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def labelled_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """doc_id, text, quality and toxic of the labelled documents."""
-    docs = _table(spark, folder, "documents").select("doc_id", "text")
-    return docs.join(_table(spark, folder, "labels").select("doc_id", "quality", "toxic"), "doc_id")
+def _labels(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return _table(spark, folder, "labels").select("doc_id", F.col(name).alias("label"))
 
 
 def judge_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,14 +62,14 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def grade_toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Expected severity of toxic language in every document."""
-    model = toxicity.fit_toxicity(labelled_documents(spark, folder))
+    model = toxicity.fit_toxicity(_table(spark, folder, "documents"), _labels(spark, folder, "toxic"))
     return toxicity.grade_toxicity(model, _table(spark, folder, "documents"))
 
 
 def quality_model(spark: SparkSession, folder: str) -> compression_quality.QualityModel:
     """Learned from the labelled documents that are not held out."""
-    labelled = labelled_documents(spark, folder).where(remainder("doc_id", 5) != 0)
-    return compression_quality.fit_quality(labelled.withColumnRenamed("quality", "label"))
+    labels = _labels(spark, folder, "quality").where(remainder("doc_id", 5) != 0)
+    return compression_quality.fit_quality(_table(spark, folder, "documents"), labels)
 
 
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm.common import save
+from stratus.llm.common import let, save
 
 #: Given names by gender and script. A name is replaced by another one of its row.
 GIVEN_NAMES = (
@@ -25,6 +25,7 @@ GIVEN_NAMES = (
 _LETTERS = ("abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрстуфхцчшщъыьэюя")
 
 _NAMES = "|".join(" ".join(GIVEN_NAMES).split())
+_INITIALS = "".join(sorted({name[0] for name in _NAMES.split("|")}))
 #: What is searched, by kind, in order of precedence. Every pattern starts with a character that few
 #: other places have, or behind a border, so that a text is searched in one quick pass.
 PATTERNS = {
@@ -34,9 +35,11 @@ PATTERNS = {
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)",
     "phone": r"(?:(?<!\w)\+\d{1,3}[ .-]?)?(?<!\w)\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}\b|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}\b",
     "card": r"(?<![\w.])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}\b",
-    "person": rf"(?<!\p{{L}})(?:{_NAMES})\s\p{{Lu}}\p{{Ll}}++",
+    "person": rf"(?<!\p{{L}})(?=[{_INITIALS}])(?:{_NAMES})\s\p{{Lu}}\p{{Ll}}++",
 }
 ANY = "|".join(PATTERNS.values())
+#: Every entity but a person has one of these characters; most texts have none and need no closer look.
+_SIGNS = "[0-9@=:]"
 #: The beginning of an entity that stays as it is.
 _FIXED = {
     "secret": r"^\w+\s*[=:]\s*[\"']?",
@@ -62,18 +65,19 @@ def _fixed(entity: Column, kind: Column) -> Column:
 
 
 def find_entities(text: Column) -> Column:
-    """All entities of a text in order: an array of (kind, fixed, core), core being what is replaced."""
+    """All entities of a text in order: an array of (kind, fixed, core), core being what is replaced.
+
+    Null where there are none.
+    """
 
     def entity(found: Column) -> Column:
-        kind = _kind(found)
-        fixed = _fixed(found, kind)
-        return F.struct(kind.alias("kind"), fixed.alias("fixed"), F.expr("''").alias("core"), found.alias("found"))
-
-    found = F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), entity)
-    return F.transform(
-        found,
-        lambda e: F.struct(e["kind"].alias("kind"), e["fixed"].alias("fixed"), F.substr(e["found"], F.char_length(e["fixed"]) + 1).alias("core")),
-    )
+        return let(_kind(found), lambda kind: let(_fixed(found, kind), lambda fixed: parted(found, kind, fixed)))
+
+    def parted(found: Column, kind: Column, fixed: Column) -> Column:
+        return F.struct(kind.alias("kind"), fixed.alias("fixed"), F.substr(found, F.char_length(fixed) + 1).alias("core"))
+
+    parts = F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), entity)
+    return F.when(text.rlike(_SIGNS) | text.rlike(PATTERNS["person"]), parts)
 
 
 def surrogate(kind: Column, core: Column, attempt: Column, key: str) -> Column:
@@ -81,34 +85,36 @@ def surrogate(kind: Column, core: Column, attempt: Column, key: str) -> Column:
 
     The draws depend on the key, the kind, the attempt and the core in lower case.
     """
-    seed = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, attempt.cast("string"), F.lower(core)).cast("binary"), 256)
+    latin, cyrillic = _LETTERS
+    digest = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, attempt.cast("string"), F.lower(core)).cast("binary"), 256)
 
-    def draw(i: Column, n: int) -> Column:
-        return F.pmod(F.xxhash64(seed, i), F.lit(n)).cast("int")
+    def pick(letters: str, draw: Column) -> Column:
+        return F.substr(F.lit(letters), F.pmod(draw, F.lit(len(letters))).cast("int") + 1, F.lit(1))
 
-    def pick(letters: str, i: Column, n: int | None = None) -> Column:
-        return F.substr(F.lit(letters), draw(i, n or len(letters)) + 1, F.lit(1))
-
-    def letter(c: Column, i: Column) -> Column:
-        latin, cyrillic = _LETTERS
-        hexadecimal = core.rlike("^[0-9a-f]{16,}$")
+    def letter(c: Column, draw: Column, small: Column) -> Column:
         return (
-            F.when(c.rlike("[0-9]"), draw(i, 10).cast("string"))
-            .when(c.rlike("[a-z]"), F.when(hexadecimal, pick(latin, i, 6)).otherwise(pick(latin, i)))
-            .when(c.rlike("[A-Z]"), F.upper(pick(latin, i)))
-            .when(c.rlike("[а-яё]"), pick(cyrillic, i))
-            .when(c.rlike("[А-ЯЁ]"), F.upper(pick(cyrillic, i)))
-            .when(c.rlike(r"\p{Lu}"), F.upper(pick(latin, i)))
-            .when(c.rlike(r"\p{L}"), pick(latin, i))
+            F.when(c.rlike("[0-9]"), pick("0123456789", draw))
+            .when(c.rlike("[а-яё]"), pick(cyrillic, draw))
+            .when(c.rlike("[А-ЯЁ]"), F.upper(pick(cyrillic, draw)))
+            .when(c.rlike(r"\p{Lu}"), F.upper(pick(latin, draw)))
+            .when(c.rlike(r"\p{L}"), F.when(small, pick(latin[:6], draw)).otherwise(pick(latin, draw)))
             .otherwise(c)
         )
 
-    characters = F.array_join(F.transform(F.split(core, "", -1), letter), "")
-    # The last label of a domain stays; the numbers of an address stay in their range.
-    ending = F.regexp_extract(core, r"\.[A-Za-z]+$", 0)
-    octets = F.array_join(F.transform(F.split(core, r"\."), lambda o, i: (draw(i, 254) + 1).cast("string")), ".")
-    email = F.concat(F.substr(characters, F.lit(1), F.char_length(core) - F.char_length(ending)), ending)
-    return F.when(kind == "ip", octets).when(kind == "email", email).otherwise(characters)
+    def characters(seed: Column) -> Column:
+        # Hexadecimal digits stay such; the last label of a mail address stays as it is.
+        body = F.when(kind == "email", F.regexp_extract(core, r"^(.*)\.[^.]*$", 1)).otherwise(core)
+        drawn = let(
+            core.rlike("^[0-9a-f]{16,}$"),
+            lambda small: F.transform(F.split(body, "", -1), lambda c, i: let(F.xxhash64(seed, i), lambda d: letter(c, d, small))),
+        )
+        return F.concat(F.array_join(drawn, ""), F.when(kind == "email", F.regexp_extract(core, r"\.[^.]*$", 0)).otherwise(""))
+
+    def octets(seed: Column) -> Column:
+        numbers = F.transform(F.split(core, r"\."), lambda o, i: (F.pmod(F.xxhash64(seed, i), F.lit(254)) + 1).cast("string"))
+        return F.array_join(numbers, ".")
+
+    return let(digest, lambda seed: F.when(kind == "ip", octets(seed)).otherwise(characters(seed)))
 
 
 def _given_name(fixed: Column, key: str) -> Column:
@@ -125,7 +131,9 @@ def _given_name(fixed: Column, key: str) -> Column:
 
 def _redrawn(spark: SparkSession, docs: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The entities of every document, and the attempts of those whose first surrogate was not free."""
-    found = docs.select("doc_id", F.explode(find_entities(F.col("text"))).alias("e"))
+    # Behind a generator the entities are a column, which no other expression or filter computes again.
+    found = docs.select("doc_id", F.explode(F.array(find_entities(F.col("text")))).alias("all"))
+    found = found.select("doc_id", F.explode("all").alias("e"))
     mentions = save(spark, found.select("doc_id", "e.kind", F.lower("e.core").alias("core")).distinct(), "entities")
     entities = mentions.select("kind", "core").distinct().withColumn("attempt", F.lit(0))
     moved = None
@@ -166,9 +174,9 @@ def replace_entities(spark: SparkSession, docs: DataFrame, key: str) -> DataFram
     # What lies between the entities, and the entities themselves, in turn.
     between = F.split("text", ANY, -1)
     parts = F.zip_with(between, F.transform("entities", replaced), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
-    found = docs.withColumn("entities", F.when(F.col("text").rlike(ANY), find_entities(F.col("text"))))
+    found = docs.select("*", F.explode(F.array(find_entities(F.col("text")))).alias("entities"))
     return found.select(
         "doc_id",
-        F.when(F.col("entities").isNull(), F.col("text")).otherwise(F.array_join(parts, "")).alias("text"),
-        F.coalesce(F.size("entities"), F.lit(0)).alias("n_entities"),
+        F.when(F.size("entities") > 0, F.array_join(parts, "")).otherwise(F.col("text")).alias("text"),
+        F.greatest(F.coalesce(F.size("entities"), F.lit(0)), F.lit(0)).alias("n_entities"),
     )

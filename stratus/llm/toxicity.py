@@ -12,11 +12,12 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from stratus.llm.common import slices, utf8
 from stratus.llm.hashing import NOT_LETTERS, hash_words
-from stratus.llm.linear_models import logistic, sample
+from stratus.llm.linear_models import logistic, sample_texts
 
 #: Labelled documents that the model learns from: half toxic, half not, where there are enough.
 LABELLED_ROWS = 12_000
@@ -95,14 +96,16 @@ def fit_thresholds(pairs: np.ndarray, grades: np.ndarray, n_features: int, penal
     return values[:n_features], values[n_features] + np.r_[0, np.cumsum(gaps)]
 
 
-def fit_toxicity(labelled: DataFrame, rows: int = LABELLED_ROWS) -> ToxicityModel:
-    """Learns from columns doc_id, text and toxic (0 or 1), or grade (0 to any number) where it exists.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, graded: bool = False, rows: int = LABELLED_ROWS) -> ToxicityModel:
+    """Learns from at most ``rows`` documents (doc_id, text) with labels (doc_id, label).
 
-    With toxic alone, toxic texts are graded by how many marked words they hold: those are words far
-    more frequent in toxic texts, and their terciles are the grades 1 to 3. At most ``rows`` rows are read.
+    With graded, labels are grades from 0 to GRADES. Otherwise they are 0 or 1, and toxic texts are graded
+    by how many marked words they hold: those are words far more frequent in toxic texts, and their
+    terciles are the grades 1 to 3.
     """
-    label = "grade" if "grade" in labelled.columns else "toxic"
-    found = [sample(labelled.where(test), rows // 2).select("text", label).toArrow() for test in (f"{label} > 0", f"{label} = 0")]
+    values = range(GRADES + 1) if graded else (0, 1)
+    table = sample_texts(docs, labels, [*values], rows // len(values))
+    found = [table.filter(test) for test in (pc.field("label") > 0, pc.field("label") == 0)]
     if not min(map(len, found)):
         raise ValueError("texts of both kinds are needed")
     sides = []
@@ -117,8 +120,8 @@ def fit_toxicity(labelled: DataFrame, rows: int = LABELLED_ROWS) -> ToxicityMode
     chosen = features[marked]
     model = ToxicityModel(chosen, np.zeros(len(chosen)), np.zeros(1))
     pairs = [model.found(*utf8(table["text"])) for table in found]
-    if label == "grade":
-        grades = np.concatenate([table[label].to_numpy() for table in found]).astype(int)
+    if graded:
+        grades = np.concatenate([table["label"].to_numpy() for table in found]).astype(int)
     else:
         marks = np.bincount(pairs[0][:, 0], minlength=len(found[0]))
         cuts = np.quantile(marks, np.arange(1, GRADES) / GRADES)

@@ -84,7 +84,6 @@ def page_record(page_id: int | None, url: str | None, payload: bytes, refers_to:
 def _writer(folder: str, date: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, inner = fs.FileSystem.from_uri(folder)
-        system.create_dir(inner)
         name, size, rows = f"pages-{TaskContext.get().partitionId():06d}.warc.gz", 0, 0
         # A repeated task has the same pages and replaces the file; an unfinished one is never read.
         draft = f"{inner}/{name}.{uuid.uuid4().hex}.part"
@@ -123,6 +122,8 @@ def write_warc(spark: SparkSession, pages: DataFrame, folder: str | None = None,
     """
     folder = folder or run_folder(spark, "warc")
     date = date or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    system, inner = fs.FileSystem.from_uri(folder)
+    system.create_dir(inner)
     again = revisits(spark, pages).select(F.col("page_id").alias("id"), F.col("digest").alias("of"), "refers_to")
     rows = pages.select("page_id", "url", "html")
     digest = F.sha1(F.coalesce(F.col("html"), F.lit("")).cast("binary"))
@@ -186,7 +187,7 @@ def records(file: io.BufferedReader, wanted: dict[str, set[str]], payload: bool,
     wanted maps columns that are headers to values. Without payload and http, only headers are read.
     """
     while start := file.peek(2)[:2]:
-        if start in (b"\r\n", b"\n"):
+        if start[:1] in (b"\r", b"\n"):
             file.read(1)
             continue
         source = _Member(file) if start == b"\x1f\x8b" else _Plain(file)

@@ -1,9 +1,9 @@
 """Strict JSON parsing and JSON type tests, as Spark column expressions.
 
 Spark's ``try_parse_json`` rejects single quotes, NaN, Infinity and cut-short text, but it stops
-after the first complete value and ignores whatever follows. Wrapping the text as ``[text]``
-closes that gap: trailing text then breaks the array, and a trailing ``, x`` shows up as a
-second element. The parsed value is a ``VARIANT``; its type names come from
+after the first complete value and ignores whatever follows. Parsing the text as ``[text,mark]``,
+where mark is a hash of the text, closes that gap: unless the whole text is one value, the array
+breaks or its second element is not the mark. The parsed value is a ``VARIANT``; its type names come from
 ``schema_of_variant``, which keeps integer literals (``BIGINT``) apart from decimals such as
 ``55.0`` (``DECIMAL``), as the warehouse's integer columns need.
 """
@@ -26,19 +26,14 @@ def utf8_text(binary: Column) -> Column:
 
 
 def parse_wrapped(text: Column) -> Column:
-    """``[text]`` parsed as strict JSON: a one-element array when ``text`` is one JSON value."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    """``[text,mark]`` parsed as strict JSON, for ``unwrap``."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
 
 
-def unwrap(wrapped: Column) -> Column:
-    """The value inside a ``parse_wrapped`` result; NULL when the text held no value or more than one."""
-    single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    return F.when(wrapped.isNotNull() & single, F.variant_get(wrapped, "$[0]", "variant"))
-
-
-def parse_strict(text: Column) -> Column:
-    """The JSON value of ``text`` as a VARIANT; NULL unless the whole text is one strict JSON value."""
-    return unwrap(parse_wrapped(text))
+def unwrap(wrapped: Column, text: Column) -> Column:
+    """The value inside a ``parse_wrapped`` result; NULL unless the whole text is that one value."""
+    whole = F.try_variant_get(wrapped, "$[1]", "bigint") == F.xxhash64(text)
+    return F.when(whole, F.variant_get(wrapped, "$[0]", "variant"))
 
 
 def computed_once(expr: Column) -> Column:

@@ -1,9 +1,10 @@
 """Exact means, rounding and the category labels of the analytics views.
 
 Means are computed in decimal arithmetic: each value is taken to 6 decimal places, summed
-exactly (independent of row order and partitioning), divided by the count and kept to 6
-places. Rounding to 2 places is half away from zero on that exact value, so results do not
-depend on how a double happens to sit next to a ``.xx5`` boundary.
+exactly (independent of row order and partitioning) and divided by the count. The quotient keeps
+14 places, so that equal means tie and different ones do not. Rounding to 2 places is half away
+from zero on that value, so results do not depend on how a double happens to sit next to a
+``.xx5`` boundary.
 """
 
 from __future__ import annotations
@@ -11,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal type of one input value: 6 places, magnitudes below 10^18.
-VALUE_DECIMAL = "decimal(24,6)"
+# Decimal type of one input value, and of sums: 6 places, magnitudes below 10^32.
+VALUE_DECIMAL = "decimal(38,6)"
+MEAN_DECIMAL = "decimal(38,14)"
 
 # Wind categories by unrounded mean speed in m/s, checked in this order; anything else is the last.
 WIND_CATEGORIES = [(3, "Calm"), (8, "Light Breeze"), (14, "Moderate Wind")]
@@ -39,12 +41,20 @@ def decimal_count(x: Column) -> Column:
 
 
 def mean_of(total: Column, n: Column) -> Column:
-    """Exact mean to 6 places from a decimal sum and a count; NULL when the count is 0."""
-    return F.round(total / F.nullif(n, F.lit(0)), 6)
+    """Mean from a decimal sum and a count, to 14 places; NULL when the count is 0."""
+    n = F.nullif(n, F.lit(0))
+    # Spark keeps more places of a quotient the fewer digits its operands may have.
+    close = total.try_cast("decimal(28,6)") / n.cast("decimal(12,0)")
+    return F.coalesce(close.cast(MEAN_DECIMAL), (total / n).try_cast(MEAN_DECIMAL))
+
+
+def plain_mean(total: Column, n: Column) -> Column:
+    """Mean from a decimal sum and a count as a double, not rounded; NULL when the count is 0."""
+    return total.cast("double") / F.nullif(n, F.lit(0))
 
 
 def exact_mean(x: Column) -> Column:
-    """Aggregate: exact mean of the non-NULL values to 6 places, as a decimal."""
+    """Aggregate: exact mean of the non-NULL values, as a decimal."""
     return mean_of(decimal_sum(x), decimal_count(x))
 
 
@@ -54,12 +64,8 @@ def round2(dec: Column) -> Column:
 
 
 def round2_double(x: Column) -> Column:
-    """A double rounded to 2 places through its 6-place decimal value."""
-    return round2(as_decimal(x))
-
-
-def to_double(dec: Column) -> Column:
-    return dec.cast("double")
+    """A double rounded to 2 places through its 6-place decimal value; one beyond decimals stays as it is."""
+    return F.coalesce(round2(as_decimal(x)), x.cast("double"))
 
 
 def percentage(part: Column, whole: Column) -> Column:

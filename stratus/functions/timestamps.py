@@ -14,9 +14,8 @@ _OFFSET_PATTERN = "(Z|[+-][0-9]{2}:[0-9]{2})$"
 _MICROS_PER_HOUR = 3_600_000_000
 _MICROS_PER_DAY = 86_400_000_000
 
-# Epoch seconds of 0001-01-01 and 9999-12-31T23:59:59, the range a Spark timestamp holds.
-_MIN_EPOCH_SECONDS = -62135596800
-_MAX_EPOCH_SECONDS = 253402300799
+# A Spark timestamp counts microseconds in 64 bits, so it holds so many seconds either way.
+_MAX_EPOCH_SECONDS = (2**63 - 1) // 1_000_000
 
 
 def is_iso_timestamp_text(text: Column) -> Column:
@@ -34,8 +33,9 @@ def parse_iso_timestamp(text: Column) -> Column:
 
 def format_iso_utc(ts: Column) -> Column:
     """An instant as ISO-8601 UTC text to the microsecond, e.g. ``2026-09-14T08:05:00.000000Z``."""
-    utc_wall_clock = F.to_utc_timestamp(ts, F.current_timezone())
-    return F.date_format(utc_wall_clock, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    # to_json formats in the zone it is told; shifting the wall clock instead goes wrong at clock changes.
+    options = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
+    return F.get_json_object(F.to_json(F.struct(ts.alias("at")), options), "$.at")
 
 
 def hour_bucket(ts: Column) -> Column:
@@ -52,7 +52,7 @@ def day_bucket(ts: Column) -> Column:
 
 def epoch_seconds_to_timestamp(seconds: Column) -> Column:
     """Epoch seconds to an instant; NULL when absent, 0, or outside the timestamp range."""
-    in_range = (seconds != 0) & seconds.between(_MIN_EPOCH_SECONDS, _MAX_EPOCH_SECONDS)
+    in_range = (seconds != 0) & seconds.between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS)
     return F.when(in_range, F.timestamp_seconds(seconds))
 
 

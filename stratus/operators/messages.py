@@ -94,7 +94,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     """
     out = messages.withColumn("_text", J.utf8_text(F.col("value")))
     out = out.withColumn("_wrapped", J.computed_once(J.parse_wrapped(F.col("_text"))))
-    out = out.withColumn("_v", J.unwrap(F.col("_wrapped"))).drop("_wrapped")
+    out = out.withColumn("_v", J.unwrap(F.col("_wrapped"), F.col("_text"))).drop("_wrapped")
     out = out.withColumn("_is_object", J.is_object_text(F.col("_text"), F.col("_v")))
     kinds = [F.when(F.col("_is_object"), J.kind(F.col("_v"), "$." + f)).alias("_k_" + f) for f in READING_FIELDS]
     out = out.select("*", *kinds)

@@ -8,13 +8,12 @@ inside its own bucket. The bucket of a row is a fixed function of its key, so ev
 recomputation (after a lost executor, say) puts rows in the same buckets and the per-bucket
 counts always match. The counts are one row per bucket; only that tiny table is broadcast.
 
-The input (typically one row per group of an aggregate) is persisted, so the quantile pass
-and the ranking pass share one computation of it.
+The input (typically one row per group of an aggregate) is computed twice, once for the quantiles
+and once for the ranks; nothing is cached or stored, so a ranking registered as a view stays current.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,31 +23,29 @@ _OFFSET = "_rank_offset"
 
 # Relative rank error of the cut points; it only affects how even the buckets are.
 _QUANTILE_ERROR = 0.01
+_BUCKETS = 100
 
 
 def _bucket_of(key: Column, key_type, cuts: list) -> Column:
     """0 for the greatest keys, rising as keys fall; NULL keys after every other bucket."""
-    bucket = F.lit(0)
-    for cut in cuts:
-        bucket = bucket + F.when(key < F.lit(cut).cast(key_type), F.lit(1)).otherwise(F.lit(0))
+    limits = F.array(*(F.lit(cut).cast(key_type) for cut in cuts))
+    bucket = F.size(F.filter(limits, lambda cut: key < cut)) if cuts else F.lit(0)
     return F.when(key.isNull(), F.lit(len(cuts) + 1)).otherwise(bucket)
 
 
-def rank_descending(df: DataFrame, key: str, rank_col: str, num_partitions: int | None = None) -> DataFrame:
+def rank_descending(df: DataFrame, key: str, rank_col: str, num_partitions: int = _BUCKETS) -> DataFrame:
     """Adds ``rank_col``: 1 + the number of rows with a strictly greater ``key``; NULL keys rank last, tied.
 
     Ties share a rank and leave a gap, as SQL ``rank()`` does.
     """
-    buckets = num_partitions or df.sparkSession.sparkContext.defaultParallelism
-    base = df.persist(StorageLevel.MEMORY_AND_DISK)
-    probs = [i / buckets for i in range(1, buckets)]
+    probs = [i / num_partitions for i in range(1, num_partitions)]
     cuts = []
     if probs:
-        keys = base.select(F.col(key).cast("double").alias("_k"))
+        keys = df.select(F.col(key).cast("double").alias("_k"))
         cuts = sorted(set(keys.approxQuantile("_k", probs, _QUANTILE_ERROR)))
     key_type = df.schema[key].dataType
     order: Column = F.col(key).desc_nulls_last()
-    bucketed = base.withColumn(_BUCKET, _bucket_of(F.col(key), key_type, cuts))
+    bucketed = df.withColumn(_BUCKET, _bucket_of(F.col(key), key_type, cuts))
     local = bucketed.withColumn(_LOCAL, F.rank().over(Window.partitionBy(_BUCKET).orderBy(order)))
     sizes = bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)

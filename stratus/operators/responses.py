@@ -42,7 +42,7 @@ def parse_bodies(responses: DataFrame) -> DataFrame:
     wrapped = J.computed_once(J.parse_wrapped(F.col("body")))
     return (
         responses.withColumn("_wrapped", wrapped)
-        .withColumn("_v", J.unwrap(F.col("_wrapped")))
+        .withColumn("_v", J.unwrap(F.col("_wrapped"), F.col("body")))
         .drop("_wrapped")
         .withColumn("_is_object", J.is_object_text(F.col("body"), F.col("_v")))
         .withColumn("_k_main", J.kind(F.col("_v"), "$.main"))
@@ -191,8 +191,3 @@ def fetch_failure_summary(failures: DataFrame) -> DataFrame:
         F.min("fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"),
     )
-
-
-def readings_from_responses(responses: DataFrame) -> DataFrame:
-    """The producer's view: the eight reading fields of every good response, temperature or not."""
-    return flatten_responses(responses, keep_fetch_id=False).select(*READING_FIELDS)

@@ -157,7 +157,7 @@ def finish_view(view: str, state: DataFrame) -> DataFrame:
         out = state.select(
             "city",
             "hour",
-            S.to_double(S.mean_of(F.col("t_sum"), F.col("t_n"))).alias("avg_temp"),
+            S.plain_mean(F.col("t_sum"), F.col("t_n")).alias("avg_temp"),
             F.col("t_min").alias("min_temp"),
             F.col("t_max").alias("max_temp"),
         )
@@ -177,7 +177,9 @@ def finish_view(view: str, state: DataFrame) -> DataFrame:
             S.mean_of(F.col("t_sum"), F.col("t_n")).alias("_mean"),
             S.round2_double(F.col("t_min")).alias("min_temp"),
             S.round2_double(F.col("t_max")).alias("max_temp"),
-            S.round2(S.as_decimal(F.col("t_max")) - S.as_decimal(F.col("t_min"))).alias("temp_range"),
+            F.coalesce(
+                S.round2(S.as_decimal(F.col("t_max")) - S.as_decimal(F.col("t_min"))), F.col("t_max") - F.col("t_min")
+            ).alias("temp_range"),
         )
         ranked = rank_descending(stats, "_mean", "rank_hottest")
         return ranked.select(
@@ -257,11 +259,13 @@ def latest_readings(raw: DataFrame, n: int = 10) -> DataFrame:
 def latest_reading_per_city(raw: DataFrame) -> DataFrame:
     """The most recently ingested row of each city (cities with an ingestion time only).
 
-    ``max`` over a struct led by the ingestion time is a mergeable aggregate, so a city with a
-    large share of rows is reduced map-side; ties on the time are broken by the other columns,
-    which makes the pick deterministic.
+    The newest time of each city comes from a hash aggregate that is reduced map-side. Only the rows
+    of that time, a few per city, are then compared by their other columns, which settles ties.
     """
+    known = raw.filter(F.col("ingestion_timestamp").isNotNull())
+    times = known.groupBy(F.col("city").alias("_city")).agg(F.max("ingestion_timestamp").alias("_time"))
+    match = F.col("city").eqNullSafe(F.col("_city")) & (F.col("ingestion_timestamp") == F.col("_time"))
     rest = [c for c in RAW_COLUMNS if c != "ingestion_timestamp"]
     newest = F.max(F.struct(F.col("ingestion_timestamp"), *[F.col(c) for c in rest])).alias("_row")
-    picked = raw.filter(F.col("ingestion_timestamp").isNotNull()).groupBy("city").agg(newest)
+    picked = known.join(times, match).groupBy("city").agg(newest)
     return picked.select(*[F.col("_row." + c).alias(c) for c in RAW_COLUMNS])

@@ -1,8 +1,8 @@
 """Reference SQL for DuckDB, over views named after the tables, for checking the Spark queries.
 
 Means and rounding are stated exactly: values are summed as integer micro-units (6 decimal
-places), a mean is the micro-unit sum divided by the count rounded half away from zero, and
-2-place rounding is applied to that 6-place mean. Integer arithmetic avoids DuckDB's
+places), and a mean is rounded to 2 places, half away from zero, in one step from sum and count.
+Integer arithmetic avoids DuckDB's
 division of decimals, which yields a double.
 """
 
@@ -24,6 +24,11 @@ def _round2(micros: str) -> str:
     return f"(CAST({_half_away(micros, '10000')} AS DOUBLE) / 100)"
 
 
+def _mean2(total: str, n: str) -> str:
+    """A mean of millionths, rounded to hundredths, as a double."""
+    return f"(CAST({_half_away(total, f'({n} * 10000)')} AS DOUBLE) / 100)"
+
+
 _HOUR = "(date_trunc('hour', api_timestamp AT TIME ZONE 'UTC') AT TIME ZONE 'UTC')"
 
 HOURLY_TEMP_TREND_SQL = f"""
@@ -34,7 +39,7 @@ WITH g AS (
   FROM raw_weather
   GROUP BY ALL
 )
-SELECT city, hour, CAST({_half_away('s', 'n')} AS DOUBLE) / 1000000 AS avg_temp, min_temp, max_temp
+SELECT city, hour, CAST(s AS DOUBLE) / 1000000 / n AS avg_temp, min_temp, max_temp
 FROM g
 ORDER BY city ASC NULLS FIRST, hour ASC NULLS FIRST
 """
@@ -57,13 +62,11 @@ WITH g AS (
          {_micro('min(temperature)')} AS lo, {_micro('max(temperature)')} AS hi
   FROM raw_weather
   GROUP BY city
-), m AS (
-  SELECT *, {_half_away('s', 'n')} AS mean6 FROM g
 )
-SELECT city, {_round2('mean6')} AS avg_temp, {_round2('lo')} AS min_temp, {_round2('hi')} AS max_temp,
+SELECT city, {_mean2('s', 'n')} AS avg_temp, {_round2('lo')} AS min_temp, {_round2('hi')} AS max_temp,
        {_round2('hi - lo')} AS temp_range,
-       rank() OVER (ORDER BY mean6 DESC NULLS LAST) AS rank_hottest
-FROM m
+       rank() OVER (ORDER BY CAST(s AS DOUBLE) / n DESC NULLS LAST) AS rank_hottest
+FROM g
 """
 
 WIND_ANALYSIS_SQL = f"""
@@ -71,15 +74,13 @@ WITH g AS (
   SELECT city, sum({_micro('wind_speed')}) AS s, count(wind_speed) AS n, {_micro('max(wind_speed)')} AS hi
   FROM raw_weather
   GROUP BY city
-), m AS (
-  SELECT *, {_half_away('s', 'n')} AS mean6 FROM g
 )
-SELECT city, {_round2('mean6')} AS avg_wind_speed, {_round2('hi')} AS max_wind_speed,
-       CASE WHEN mean6 < 3000000 THEN 'Calm'
-            WHEN mean6 < 8000000 THEN 'Light Breeze'
-            WHEN mean6 < 14000000 THEN 'Moderate Wind'
+SELECT city, {_mean2('s', 'n')} AS avg_wind_speed, {_round2('hi')} AS max_wind_speed,
+       CASE WHEN s < 3000000 * n THEN 'Calm'
+            WHEN s < 8000000 * n THEN 'Light Breeze'
+            WHEN s < 14000000 * n THEN 'Moderate Wind'
             ELSE 'Strong Wind' END AS wind_category
-FROM m
+FROM g
 """
 
 HUMIDITY_TEMP_CORRELATION_SQL = f"""
@@ -89,14 +90,12 @@ WITH g AS (
          sum({_micro('humidity')}) AS hs, count(humidity) AS hn
   FROM raw_weather
   GROUP BY ALL
-), m AS (
-  SELECT *, {_half_away('ts', 'tn')} AS t6, {_half_away('hs', 'hn')} AS h6 FROM g
 )
-SELECT city, hour, {_round2('t6')} AS avg_temp, {_round2('h6')} AS avg_humidity,
-       CASE WHEN h6 >= 80000000 THEN 'High Humidity'
-            WHEN h6 >= 50000000 THEN 'Moderate Humidity'
+SELECT city, hour, {_mean2('ts', 'tn')} AS avg_temp, {_mean2('hs', 'hn')} AS avg_humidity,
+       CASE WHEN hs >= 80000000 * hn THEN 'High Humidity'
+            WHEN hs >= 50000000 * hn THEN 'Moderate Humidity'
             ELSE 'Low Humidity' END AS humidity_category
-FROM m
+FROM g
 """
 
 SCAN_RAW_WEATHER_SQL = """
@@ -204,7 +203,7 @@ WITH g AS (
   FROM raw_weather
   GROUP BY ALL
 )
-SELECT city, day, readings, {_round2(_half_away('s', 'n'))} AS avg_temp, min_temp, max_temp
+SELECT city, day, readings, {_mean2('s', 'n')} AS avg_temp, min_temp, max_temp
 FROM g
 """
 

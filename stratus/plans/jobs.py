@@ -208,7 +208,7 @@ HOURLY_STATE_SCHEMA = T.StructType(
     [
         T.StructField("city", T.StringType()),
         T.StructField("hour", T.TimestampType()),
-        T.StructField("t_sum", T.DecimalType(34, 6)),
+        T.StructField("t_sum", T.DecimalType(38, 6)),
         T.StructField("t_n", T.LongType()),
         T.StructField("t_min", T.DoubleType()),
         T.StructField("t_max", T.DoubleType()),
@@ -252,7 +252,7 @@ def refresh_hourly(spark: SparkSession, store: KeyedStore, new_rows: DataFrame,
         merged = joined.select(
             F.col("d.city").alias("city"),
             F.col("d.hour").alias("hour"),
-            total.cast("decimal(34,6)").alias("t_sum"),
+            total.cast("decimal(38,6)").alias("t_sum"),
             (F.col("d.t_n") + F.coalesce(F.col("p.t_n"), F.lit(0))).alias("t_n"),
             F.least(F.col("d.t_min"), F.col("p.t_min")).alias("t_min"),
             F.greatest(F.col("d.t_max"), F.col("p.t_max")).alias("t_max"),

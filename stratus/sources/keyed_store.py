@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,7 +59,10 @@ class KeyedStore:
     def _read(self, spark: SparkSession, folder: str) -> DataFrame | None:
         try:
             return spark.read.schema(self._with_seq()).option("basePath", folder).parquet(folder)
-        except Exception:
+        except AnalysisException as e:
+            # Only a store that was never written is empty; any other failure must not hide its rows.
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     @staticmethod

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,7 +105,10 @@ def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
 def _next_offset(spark: SparkSession, topic: Topic, exclude_load: str) -> int:
     try:
         existing = spark.read.schema(with_load_column(TOPIC_SCHEMA)).parquet(topic.path)
-    except Exception:
+    except AnalysisException as e:
+        # Only a topic that was never written starts at 0; after any other failure offsets could repeat.
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return 0
     row = existing.filter(F.col(LOAD_COLUMN) != exclude_load).agg(F.max("offset")).first()
     return 0 if row is None or row[0] is None else int(row[0]) + 1

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duck
 from stratus.operators import views as V
@@ -116,7 +117,7 @@ def test_registered_views_follow_appends(spark, scratch):
         "humidity_temp_correlation": 6,
     }
     comments = {r["col_name"]: r["comment"] for r in spark.sql("DESCRIBE TABLE raw_weather_test").collect()}
-    assert comments["temperature"] == "Air temperature in degrees Celsius"
+    assert comments["temperature"] == "Temperature of the air, °C; never missing"
     spark.sql("DROP TABLE raw_weather_test")
 
 
@@ -156,3 +157,30 @@ CHECKED = {
 def test_matches_reference_sql(spark, data_dir, folder, name):
     root = f"{data_dir}/{folder}"
     assert_same_rows(getattr(Q, name)(spark, root), duck(root, CHECKED[name]), rel=1e-9)
+
+
+def _readings(spark, rows):
+    """Readings with the given city, temperature and wind speed; all else is the same in each."""
+    schema = "city string, temperature double, wind_speed double"
+    base = spark.createDataFrame(rows, schema)
+    at = F.timestamp_seconds(F.lit(1_790_000_000))
+    more = {"humidity": F.lit(50).cast("long"), "weather_main": F.lit("Clear"), "weather_description": F.lit("clear sky")}
+    return base.withColumns(more | {c: at for c in ("api_timestamp", "ingestion_timestamp", "processing_timestamp")})
+
+
+def test_means_are_not_rounded_before_they_are_used(spark):
+    rows = [("third", 0.0, 2.999999), ("third", 0.0, 3.0), ("third", 1.0, 3.0), ("a", 20.0, 3.0), ("b", 20.0, 3.0)]
+    rows += [("b", 20.000001, 3.0), ("b", 20.0, 3.0)]
+    raw = _readings(spark, rows)
+    means = {r["city"]: r["avg_temp"] for r in V.hourly_temp_trend(raw).collect()}
+    assert means["third"] == 1 / 3
+    assert {r["city"]: r["wind_category"] for r in V.wind_analysis(raw).collect()}["third"] == "Calm"
+    ranks = {r["city"]: r["rank_hottest"] for r in V.city_temperature_ranking(raw).collect()}
+    assert ranks == {"b": 1, "a": 2, "third": 3}
+
+
+def test_very_large_values_count(spark):
+    raw = _readings(spark, [("x", 1e19, 1.0), ("x", 1.0, 1e33)])
+    row = V.city_temperature_ranking(raw).first()
+    assert (row["avg_temp"], row["max_temp"]) == (5e18, 1e19)
+    assert V.wind_analysis(raw).first()["max_wind_speed"] == 1e33

@@ -31,6 +31,8 @@ from pyspark.sql.types import StructType
 from stratus.llm.common import save
 from stratus.session import run_folder
 
+#: Compression level of zlib, from 1 (fast) to 9 (small).
+LEVEL = 1
 #: Payloads below this size are always stored, never replaced by a reference.
 REVISIT_BYTES = 1000
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -54,7 +56,7 @@ _HEADERS = {
 
 def _member(record: bytes) -> bytes:
     """A gzip member whose header tells its own length."""
-    packer = zlib.compressobj(6, zlib.DEFLATED, -15)
+    packer = zlib.compressobj(LEVEL, zlib.DEFLATED, -15)
     body = packer.compress(record) + packer.flush()
     head = struct.pack("<4sLBBH2sHLL", b"\x1f\x8b\x08\x04", 0, 0, 255, 12, b"sl", 8, 24 + len(body) + 8, len(record) & 0xFFFFFFFF)
     return head + body + struct.pack("<LL", zlib.crc32(record), len(record) & 0xFFFFFFFF)

@@ -1,12 +1,13 @@
 """Data-quality and latency reports over the warehouse table.
 
-All of them are single grouped aggregates with mergeable (partial) state, so each costs one
-scan and one shuffle of pre-aggregated rows, whatever share of the rows one city holds.
+Most are single grouped aggregates with mergeable (partial) state, so each costs one scan and one
+shuffle of pre-aggregated rows, whatever share of the rows one city holds. Those that compare an
+observation with the next one do so on distinct times only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.functions import stats as S
@@ -23,6 +24,9 @@ APPROX_DISTINCT_RSD = 0.01
 # Accuracy of the quantile sketch: rank error at most 1/10000 of the row count.
 QUANTILE_ACCURACY = 10000
 
+# Hours of a gap without readings that are generated at a time.
+GAP_HOURS = 1000
+
 OBSERVATION_COLUMNS = [
     "city",
     "temperature",
@@ -178,20 +182,51 @@ def daily_city_summary(raw: DataFrame) -> DataFrame:
 def hourly_coverage_gaps(raw: DataFrame) -> DataFrame:
     """Per city, every UTC hour between its first and last observed hour that holds no reading.
 
-    The expected hours are generated per city from its first and last hour (one mergeable
-    aggregate), so their number follows the time span, not the row count; an anti-join with
-    the hours present leaves the gaps. Rows without an event time are not observations.
+    Each observed hour is compared with the city's next one, and the hours between are generated in
+    stretches of GAP_HOURS, so that a far-off event time makes no array of millions of hours. Rows
+    without an event time are not observations.
     """
     hours = raw.filter(F.col("api_timestamp").isNotNull()).select(
         "city", hour_bucket(F.col("api_timestamp")).alias("hour")
     )
-    present = hours.distinct()
-    spans = hours.groupBy("city").agg(F.min("hour").alias("_first"), F.max("hour").alias("_last"))
-    expected = spans.select(
-        "city", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 HOUR"))).alias("hour")
+    following = F.lead("hour").over(Window.partitionBy("city").orderBy("hour"))
+    one, stretch = F.expr("INTERVAL 1 HOUR"), F.expr(f"INTERVAL {GAP_HOURS} HOUR")
+    gaps = hours.distinct().withColumn("_last", following - one).filter(F.col("_last") > F.col("hour"))
+    begins = gaps.select("city", "_last", F.explode(F.sequence(F.col("hour") + one, "_last", stretch)).alias("_begin"))
+    end = F.least(F.col("_begin") + stretch - one, F.col("_last"))
+    return begins.select("city", F.explode(F.sequence("_begin", end, one)).alias("hour"))
+
+
+def condition_duration_by_city(raw: DataFrame) -> DataFrame:
+    """How long each city spent in each weather condition, and its longest single observation of it.
+
+    An observation lasts until the city's next one; the last lasts no time. Its condition is the first
+    in code-point order of those reported for that time, NULL only if none was. ``percentage`` is the
+    share of the city's whole time, NULL if that is zero. Observations are put in order day by day, and
+    only the last one of each day looks for the next day, so a busy city is spread over many tasks.
+    """
+    t = F.col("api_timestamp")
+    seen = raw.filter(t.isNotNull()).groupBy("city", "api_timestamp").agg(F.min("weather_main").alias("weather_main"))
+    day = Window.partitionBy("city", "_day")
+    timed = seen.withColumn("_day", day_bucket(t)).select(
+        "city", "weather_main", "api_timestamp",
+        F.lead(t).over(day.orderBy(t)).alias("_next"),
+        F.min(t).over(day).alias("_first"),
+    )
+    next_day = F.lead("_first").over(Window.partitionBy("city").orderBy(t))
+    ends = timed.filter(F.col("_next").isNull()).withColumn("_next", F.coalesce(next_day, t))
+    lasting = timed.filter(F.col("_next").isNotNull()).unionByName(ends).select(
+        "city", "weather_main", (F.unix_micros("_next") - F.unix_micros(t)).alias("_us")
+    )
+    totals = lasting.groupBy("city", "weather_main").agg(F.sum("_us").alias("_sum"), F.max("_us").alias("_max"))
+    whole = F.sum("_sum").over(Window.partitionBy("city"))
+    return totals.select(
+        "city",
+        "weather_main",
+        (F.col("_sum") / 1e6).alias("duration_s"),
+        (F.col("_max") / 1e6).alias("longest_s"),
+        F.when(whole > 0, 100.0 * F.col("_sum") / whole).alias("percentage"),
     )
-    same_key = expected["city"].eqNullSafe(present["city"]) & (expected["hour"] == present["hour"])
-    return expected.join(present, same_key, "left_anti").select("city", "hour")
 
 
 def stale_station_report(raw: DataFrame, stale_after_seconds: int = 3600) -> DataFrame:

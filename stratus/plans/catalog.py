@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.operators import views as V
-from stratus.schemas import RAW_COLUMNS
+from stratus.schemas import LOAD_COLUMN, RAW_COLUMNS
 
 
 def register_views(spark: SparkSession, raw: DataFrame) -> list:
@@ -31,6 +31,24 @@ def refresh_table(spark: SparkSession, table_name: str) -> None:
     spark.catalog.refreshTable(table_name)
 
 
+def data_dictionary(spark: SparkSession, table_name: str) -> DataFrame:
+    """One row per column of a declared table: its place, type and description, and the rows that fill it."""
+    table = spark.table(table_name)
+    fields = [f for f in table.schema.fields if f.name != LOAD_COLUMN]
+    filled = table.agg(*[F.count(f.name).alias(f.name) for f in fields])
+    entries = [
+        F.struct(
+            F.lit(place).alias("position"),
+            F.lit(f.name).alias("column_name"),
+            F.lit(f.dataType.simpleString()).alias("data_type"),
+            F.lit(f.metadata.get("comment")).alias("description"),
+            F.col(f.name).alias("filled_rows"),
+        )
+        for place, f in enumerate(fields, 1)
+    ]
+    return filled.select(F.inline(F.array(*entries)))
+
+
 def view_row_counts(spark: SparkSession, names: list) -> DataFrame:
     """One row per registered view with the number of rows that querying it by name returns."""
     counts = [

@@ -220,6 +220,21 @@ FROM expected e
 WHERE NOT EXISTS (SELECT 1 FROM h WHERE h.city IS NOT DISTINCT FROM e.city AND h.hour = e.hour)
 """
 
+CONDITION_DURATION_BY_CITY_SQL = """
+WITH seen AS (
+  SELECT city, api_timestamp AS t, min(weather_main) AS weather_main
+  FROM raw_weather WHERE api_timestamp IS NOT NULL GROUP BY ALL
+), lasting AS (
+  SELECT city, weather_main, coalesce(epoch_us(lead(t) OVER (PARTITION BY city ORDER BY t)) - epoch_us(t), 0) AS us
+  FROM seen
+), totals AS (
+  SELECT city, weather_main, sum(us) AS total, max(us) AS longest FROM lasting GROUP BY ALL
+)
+SELECT city, weather_main, total / 1e6 AS duration_s, longest / 1e6 AS longest_s,
+       100.0 * total / nullif(sum(total) OVER (PARTITION BY city), 0) AS percentage
+FROM totals
+"""
+
 STALE_STATION_REPORT_SQL = """
 WITH t AS (
   SELECT city, (epoch_us(ingestion_timestamp) - epoch_us(api_timestamp)) / 1000000.0 AS lag

@@ -149,8 +149,10 @@ def publish_readings(responses: DataFrame, topic: Topic, failures: StoredTable,
             F.count(F.when(F.col("reason").isNotNull(), F.lit(1))).alias("failures"),
         ).first()
         good = kept.filter(F.col("reason").isNull()).select(*READING_FIELDS)
-        files = max(1, -(-sizes["readings"] // ROWS_PER_FILE))
-        publish_messages(M.encode_messages(good).coalesce(files), topic, load_id)
+        messages = M.encode_messages(good)
+        if not topic.is_kafka:  # a broker has no files to keep few, and every task may send to it
+            messages = messages.coalesce(max(1, -(-sizes["readings"] // ROWS_PER_FILE)))
+        publish_messages(messages, topic, load_id)
         failed = kept.filter(F.col("reason").isNotNull())
         failures.write_load(failed.select(*FAILURE_COLUMNS), load_id, sizes["failures"])
     finally:

@@ -19,14 +19,15 @@ from stratus.operators.partitioning import spread_small_input
 from stratus.operators import responses as R
 from stratus.operators import views as V
 from stratus.plans import jobs
-from stratus.plans.catalog import register_views, view_row_counts
+from stratus.plans.catalog import data_dictionary, refresh_table, register_views, view_row_counts
 from stratus.schemas import RAW_SCHEMA, READING_FIELDS
 from stratus.session import run_folder
 from stratus.sources import export as E
 from stratus.sources.responses import read_responses
 from stratus.sources.topic import Topic, read_topic_table, subscribe_messages
 from stratus.sources.topic import publish_messages as publish_to_topic
-from stratus.sources.warehouse import raw_table, read_raw, scan_raw
+from stratus.sources.warehouse import append_raw, raw_table, read_raw, scan_raw
+from stratus.sources.warehouse import create_raw_table as declare_raw_table
 
 # Split point of the incremental hourly refresh: rows processed before it are stored first.
 REFRESH_CUT = dt.datetime(2026, 10, 15, tzinfo=dt.timezone.utc)
@@ -260,6 +261,16 @@ def register_analytics_views(spark: SparkSession, root: str) -> DataFrame:
     return view_row_counts(spark, register_views(spark, _raw(spark, root)))
 
 
+def create_raw_table(spark: SparkSession, root: str) -> DataFrame:
+    """Declares the warehouse table, stores the readings in it and returns its data dictionary."""
+    folder = run_folder(spark, "warehouse")
+    name, table = "raw_weather_" + folder.rsplit("-", 1)[1], raw_table(folder)
+    declare_raw_table(spark, name, table)
+    append_raw(table, _raw(spark, root))
+    refresh_table(spark, name)
+    return data_dictionary(spark, name)
+
+
 def incremental_hourly_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Stores the hourly trend of the rows processed before the cut, then merges in the rest."""
     store = jobs.hourly_store(f"{run_folder(spark, 'hourly-refresh')}/hourly_temp_trend")
@@ -269,6 +280,11 @@ def incremental_hourly_refresh(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ monitoring
 
 
+def condition_duration_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Time each city spent in each weather condition."""
+    return Q.condition_duration_by_city(_raw(spark, root))
+
+
 def documented_range_violations(spark: SparkSession, root: str) -> DataFrame:
     """Rows whose humidity lies outside 0 to 100 percent."""
     return Q.documented_range_violations(_raw(spark, root))

@@ -25,8 +25,13 @@ def stream_tag(checkpoint: str) -> str:
     return "s" + hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:12]
 
 
-def batch_load_id(tag: str, batch_id: int) -> str:
-    return f"{tag}-{int(batch_id):012d}"
+def batch_load_id(tag: str, batch_id: int, query_id: str | None = None) -> str:
+    """The load of one micro-batch.
+
+    The query id is stored in the checkpoint: it outlives restarts, but a new checkpoint in an old place
+    gets a new one, so its first batches do not replace the loads of the earlier stream.
+    """
+    return "-".join([tag, *([query_id[:13]] if query_id else []), f"{int(batch_id):012d}"])
 
 
 class IngestBatchWriter:
@@ -41,7 +46,8 @@ class IngestBatchWriter:
         load_messages(batch, self.outputs, load_id)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        load_id = batch_load_id(self.tag, batch_id)
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        load_id = batch_load_id(self.tag, batch_id, query_id)
         for attempt in range(1, self.attempts + 1):
             try:
                 self.write_outputs(batch, load_id)

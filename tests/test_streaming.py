@@ -111,6 +111,16 @@ def test_failed_write_is_retried_without_loss_or_duplicates(spark, scratch):
     assert scan_raw(outputs2.warehouse, spark).count() == 12
 
 
+def test_new_checkpoint_in_an_old_place_keeps_earlier_loads(spark, scratch):
+    outputs = jobs.LoaderOutputs.under(scratch)
+    for part in ("one", "two"):
+        _land(spark, f"{scratch}/{part}", [[_message(0), _message(1)]])
+        # Both streams claim the same tag, as they would after their checkpoint folder was emptied.
+        writer = ingest.IngestBatchWriter(outputs, "same")
+        _drain(spark, Topic(path=f"{scratch}/{part}"), outputs, f"{scratch}/cp-{part}", writer)
+    assert scan_raw(outputs.warehouse, spark).count() == 4
+
+
 def _raw_rows(spark, rows):
     return spark.createDataFrame(rows, RAW_SCHEMA)
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duck
+from stratus.operators import monitoring
 from stratus.operators import views as V
 from stratus.plans import duckdb_sql as SQL
 from stratus.plans import queries as Q
@@ -142,6 +143,7 @@ CHECKED = {
     "city_name_variants": SQL.CITY_NAME_VARIANTS_SQL,
     "daily_city_summary": SQL.DAILY_CITY_SUMMARY_SQL,
     "hourly_coverage_gaps": SQL.HOURLY_COVERAGE_GAPS_SQL,
+    "condition_duration_by_city": SQL.CONDITION_DURATION_BY_CITY_SQL,
     "stale_station_report": SQL.STALE_STATION_REPORT_SQL,
     "ingest_latency_by_city": SQL.INGEST_LATENCY_BY_CITY_SQL,
     "humidity_temp_pearson_by_city": SQL.HUMIDITY_TEMP_PEARSON_BY_CITY_SQL,
@@ -184,3 +186,41 @@ def test_very_large_values_count(spark):
     row = V.city_temperature_ranking(raw).first()
     assert (row["avg_temp"], row["max_temp"]) == (5e18, 1e19)
     assert V.wind_analysis(raw).first()["max_wind_speed"] == 1e33
+
+
+def _seen(spark, rows):
+    """Readings of one temperature with the given city, event time in seconds and condition."""
+    seen = spark.createDataFrame(rows, "city string, at long, weather_main string")
+    return seen.select("city", "weather_main", F.timestamp_seconds("at").alias("api_timestamp"))
+
+
+def test_condition_durations_worked_out_by_hand(spark):
+    day = 86_400
+    rows = [("A", 0, "Rain"), ("A", 0, "Clear"), ("A", 600, "Rain"), ("A", 600, None), ("A", 3 * day, "Clear")]
+    rows += [("B", 5, None), (None, 10, "Snow"), (None, 10, "Snow"), (None, 40, "Snow"), ("A", None, "Fog")]
+    found = {(r["city"], r["weather_main"]): tuple(r)[2:] for r in monitoring.condition_duration_by_city(_seen(spark, rows)).collect()}
+    rain = 3 * day - 600
+    assert found == {
+        ("A", "Clear"): (600.0, 600.0, pytest.approx(100 * 600 / (3 * day))),
+        ("A", "Rain"): (float(rain), float(rain), pytest.approx(100 * rain / (3 * day))),
+        ("B", None): (0.0, 0.0, None),
+        (None, "Snow"): (30.0, 30.0, 100.0),
+    }
+
+
+def test_long_gaps_are_listed_hour_by_hour(spark):
+    hours = [0, 1, 3, 3 + 2001]
+    gaps = monitoring.hourly_coverage_gaps(_seen(spark, [("A", h * 3600, None) for h in hours] + [("B", 0, None)]))
+    found = sorted(r[0] for r in gaps.select(F.unix_seconds("hour") / 3600).collect())
+    assert found == [2, *range(4, 2004)]
+
+
+def test_declared_table_describes_its_columns(spark, data_dir):
+    root = f"{data_dir}/odd"
+    rows = Q.create_raw_table(spark, root).orderBy("position").collect()
+    raw = spark.read.parquet(f"{root}/raw_weather.parquet")
+    filled = raw.agg(*[F.count(c).alias(c) for c in raw.columns]).first().asDict()
+    assert [(r["position"], r["column_name"], r["data_type"], r["filled_rows"]) for r in rows] == [
+        (k, name, kind, filled[name]) for k, (name, kind) in enumerate(raw.dtypes, 1)
+    ]
+    assert all(r["description"] for r in rows)

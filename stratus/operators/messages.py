@@ -32,6 +32,9 @@ NUMBER_FIELDS = ["temperature", "wind_speed"]
 INTEGER_FIELDS = ["humidity"]
 TIME_FIELDS = ["api_timestamp", "ingestion_timestamp"]
 
+# A JSON number with white space around it.
+_NUMBER_TEXT = r"^\s*-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
+
 
 def _k(field: str) -> Column:
     return F.col("_k_" + field)
@@ -114,7 +117,11 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Adds ``_bad_fields``, ``_missing_fields`` and ``_outcome`` (accepted or the reject reason)."""
-    parsed = parse_messages(messages)
+    return judge_messages(parse_messages(messages))
+
+
+def judge_messages(parsed: DataFrame) -> DataFrame:
+    """The verdict on records that ``parse_messages`` has read."""
     bad = {f: J.is_present(_k(f)) & ~_fits(f) for f in READING_FIELDS}
     missing = {f: _k(f).isNull() for f in READING_FIELDS}
     parsed = parsed.withColumn("_bad_fields", F.when(F.col("_is_object"), _field_list(bad)))
@@ -166,6 +173,48 @@ def reject_messages(classified: DataFrame) -> DataFrame:
     ).select(*REJECT_COLUMNS)
 
 
+def mend_numbers(parsed: DataFrame) -> DataFrame:
+    """Parsed records with clear slips in their numbers put right.
+
+    Text that is a JSON number but for white space around it counts as that number, and a humidity with
+    decimals or an exponent is rounded, halves away from zero, if it fits a bigint.
+    """
+    mended = {}
+    for f in NUMBER_FIELDS + INTEGER_FIELDS:
+        text = field_text(f)
+        is_text = J.is_string_kind(_k(f)) & F.regexp_like(text, F.lit(_NUMBER_TEXT))
+        from_text = F.when(is_text, F.try_parse_json(F.regexp_replace(text, "\\s+", "")))
+        given = F.when(J.is_number_kind(_k(f)), F.variant_get(F.col("_v"), "$." + f, "variant"))
+        mended["_m_" + f] = F.coalesce(from_text, given)
+    out = parsed.withColumns(mended)
+    values = {}
+    for f in NUMBER_FIELDS:
+        values["_val_" + f] = J.get_typed(F.col("_m_" + f), "$", "double")
+    for f in INTEGER_FIELDS:
+        # A cast to a decimal without places rounds in one step, halves away from zero.
+        values["_val_" + f] = J.get_typed(F.col("_m_" + f), "$", "decimal(38,0)").try_cast("bigint")
+    out = out.withColumns(values)
+    return out.withColumns({"_fit_" + f: typed_field(f).isNotNull() for f in NUMBER_FIELDS + INTEGER_FIELDS})
+
+
+def reprocess_rejects(rejects: DataFrame) -> DataFrame:
+    """Judges rejected records again after ``mend_numbers``.
+
+    ``recovered`` tells whether a record is accepted now; it then has its reading, else the ``reason``
+    that holds now.
+    """
+    again = judge_messages(mend_numbers(parse_messages(rejects.select("partition", "offset", "value"))))
+    good = F.col("_outcome") == ACCEPTED
+    return again.select(
+        "partition",
+        "offset",
+        "value",
+        good.alias("recovered"),
+        F.when(~good, F.col("_outcome")).alias("reason"),
+        *[F.when(good, typed_field(f)).alias(f) for f in READING_FIELDS],
+    )
+
+
 def reject_messages_with_time(classified: DataFrame) -> DataFrame:
     """Rejects with the broker's append time, for summaries over time."""
     bad = classified.filter(F.col("_outcome") != ACCEPTED)

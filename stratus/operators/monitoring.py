@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions import stats as S
 from stratus.functions.timestamps import day_bucket, hour_bucket, seconds_between
-from stratus.schemas import RAW_COLUMNS
+from stratus.schemas import RAW_COLUMNS, READING_FIELDS
 
 # Documented humidity range in percent, inclusive; the loader does not enforce it.
 HUMIDITY_MIN = 0
@@ -249,3 +249,23 @@ def stale_station_report(raw: DataFrame, stale_after_seconds: int = 3600) -> Dat
         (F.col("stale_readings") / F.col("timed_readings")).alias("stale_share"),
         "max_lag_s",
     )
+
+
+def delivery_audit(polled: DataFrame, published: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per city and UTC day of ingestion, readings in each of three stages and those lost between them.
+
+    Each stage has the reading columns. Equal readings of a stage count once, and readings without a
+    temperature do not count. All stages are grouped by reading together, which needs no join.
+    """
+    stages = {"polled": polled, "published": published, "stored": stored}
+    every = None
+    for name, rows in stages.items():
+        rows = rows.filter(F.col("temperature").isNotNull())
+        marked = rows.select(*READING_FIELDS, *[F.lit(int(name == s)).alias(s) for s in stages])
+        every = marked if every is None else every.unionByName(marked)
+    readings = every.groupBy(*READING_FIELDS).agg(*[F.max(s).alias(s) for s in stages])
+    lost = {"unpublished": ("polled", "published"), "unstored": ("published", "stored")}
+    return readings.groupBy("city", day_bucket(F.col("ingestion_timestamp")).alias("day")).agg(
+        *[F.sum(s).cast("long").alias(s) for s in stages],
+        *[F.count(F.when((F.col(a) == 1) & (F.col(b) == 0), F.lit(1))).alias(n) for n, (a, b) in lost.items()],
+    )

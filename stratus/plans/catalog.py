@@ -31,6 +31,12 @@ def refresh_table(spark: SparkSession, table_name: str) -> None:
     spark.catalog.refreshTable(table_name)
 
 
+def show_table(spark: SparkSession, name: str, location: str) -> None:
+    """Makes ``name`` stand for the stored readings at ``location``, in one step for all readers."""
+    columns = ", ".join(f"`{c}`" for c in RAW_COLUMNS)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{location}`")
+
+
 def data_dictionary(spark: SparkSession, table_name: str) -> DataFrame:
     """One row per column of a declared table: its place, type and description, and the rows that fill it."""
     table = spark.table(table_name)

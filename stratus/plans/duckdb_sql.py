@@ -246,3 +246,48 @@ SELECT city, count(*) AS timed_readings, count(*) FILTER (WHERE lag > 3600) AS s
 FROM t
 GROUP BY city
 """
+
+REPAIRED_WAREHOUSE_SQL = "SELECT DISTINCT * FROM raw_weather"
+
+TEMPERATURE_OUTLIERS_SQL = """
+WITH q AS (
+  SELECT city AS c, quantile_cont(temperature, 0.25) AS q1, quantile_cont(temperature, 0.75) AS q3
+  FROM raw_weather GROUP BY city
+)
+SELECT city, temperature, q1, q3, api_timestamp, ingestion_timestamp, processing_timestamp
+FROM raw_weather JOIN q ON city IS NOT DISTINCT FROM c
+WHERE round(temperature - (q1 - 3 * (q3 - q1)), 6) < 0 OR round(temperature - (q3 + 3 * (q3 - q1)), 6) > 0
+"""
+
+WIND_EPISODES_SQL = """
+WITH seen AS (
+  SELECT city, api_timestamp AS t, max(wind_speed) AS w FROM raw_weather
+  WHERE api_timestamp IS NOT NULL AND wind_speed IS NOT NULL GROUP BY ALL
+), ordered AS (
+  SELECT *, lead(t) OVER (PARTITION BY city ORDER BY t) AS following,
+         count(*) FILTER (WHERE w < 14) OVER (PARTITION BY city ORDER BY t) AS calm_before
+  FROM seen
+)
+SELECT city, min(t) AS started_at, max(t) AS last_seen_at,
+       CASE WHEN count(following) = count(*) THEN max(following) END AS ended_at,
+       count(*) AS observations, max(w) AS peak_wind
+FROM ordered WHERE w >= 14 GROUP BY city, calm_before
+"""
+LOCAL_HOUR_TEMPERATURE_SQL = """
+WITH bodies AS (
+  SELECT city, fetched_at, fetch_id, CASE WHEN json_valid(body) THEN body END AS body
+  FROM api_responses WHERE status_code = 200
+), usable AS (
+  SELECT city, fetched_at, fetch_id, CAST(body ->> '$.timezone' AS BIGINT) AS shift
+  FROM bodies WHERE json_type(body) = 'OBJECT' AND json_type(body, '$.timezone') IN ('BIGINT', 'UBIGINT')
+), spans AS (
+  SELECT city AS c, shift, lead(fetched_at) OVER w AS until,
+         CASE WHEN row_number() OVER w > 1 THEN fetched_at END AS since
+  FROM usable WINDOW w AS (PARTITION BY city ORDER BY fetched_at, fetch_id)
+)
+SELECT city, CAST(floor(((epoch_us(api_timestamp) // 1000000 + shift) % 86400) / 3600) AS INTEGER) AS local_hour,
+       count(*) AS readings, avg(temperature) AS avg_temp, min(temperature) AS min_temp, max(temperature) AS max_temp
+FROM raw_weather LEFT JOIN spans ON city IS NOT DISTINCT FROM c
+  AND (since IS NULL OR api_timestamp >= since) AND (until IS NULL OR api_timestamp < until)
+WHERE api_timestamp IS NOT NULL GROUP BY ALL
+"""

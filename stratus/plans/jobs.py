@@ -19,6 +19,7 @@ from stratus.operators import messages as M
 from stratus.operators import responses as R
 from stratus.operators import views as V
 from stratus.operators.partitioning import spread_small_input
+from stratus.plans.catalog import show_table
 from stratus.schemas import (
     AUDIT_COLUMNS,
     FAILURE_COLUMNS,
@@ -26,6 +27,7 @@ from stratus.schemas import (
     RAW_COLUMNS,
     RAW_SCHEMA,
     READING_FIELDS,
+    READING_SCHEMA,
     REJECT_COLUMNS,
     RESPONSE_SCHEMA,
     TOPIC_SCHEMA,
@@ -128,6 +130,39 @@ def topic_to_raw_weather(messages: DataFrame, outputs: LoaderOutputs, load_id: s
     return load_id
 
 
+def reprocess_quarantine(spark: SparkSession, outputs: LoaderOutputs, verdicts: StoredTable) -> None:
+    """Recovery job: mends quarantined records, loads those accepted now and notes a verdict for each.
+
+    The quarantine is read whole and never changed, and every run replaces what the last one wrote, so
+    repeating it loads nothing twice. Records that stay in quarantine are the verdicts not ``recovered``.
+    """
+    load_id = "reprocessed"
+    verdicts.write_load(M.reprocess_rejects(outputs.quarantine.scan(spark)), load_id)
+    readings = verdicts.scan(spark).filter("recovered").select(*READING_FIELDS)
+    outputs.warehouse.write_load(M.stamp_processing(readings), load_id)
+
+
+def verdict_table(location: str) -> StoredTable:
+    """Verdicts of the recovery job: the record, whether it was recovered, its reason or its reading."""
+    fields = [T.StructField("recovered", T.BooleanType()), T.StructField("reason", T.StringType())]
+    record = [TOPIC_SCHEMA[c] for c in ("partition", "offset", "value")]
+    return StoredTable(location, T.StructType(record + fields + list(READING_SCHEMA.fields)))
+
+
+def repair_table(spark: SparkSession, name: str, table: StoredTable, location: str) -> int:
+    """Replaces the readings that ``name`` stands for by those of ``table`` without exact copies.
+
+    The repaired table is written whole to the new folder ``location`` before the name moves there, so a
+    failed run leaves the old table in use; its files stay. No load may run meanwhile. Returns how many
+    copies were left out.
+    """
+    repaired = StoredTable(location, RAW_SCHEMA)
+    repaired.write_load(table.scan(spark).distinct(), "repaired")
+    removed = table.scan(spark).count() - repaired.scan(spark).count()
+    show_table(spark, name, location)
+    return removed
+
+
 def publish_readings(responses: DataFrame, topic: Topic, failures: StoredTable, load_id: str) -> None:
     """Producer step: readings of good responses go to the topic, failed polls to ``failures``.
 
@@ -167,10 +202,18 @@ def responses_to_topic(responses: DataFrame, topic: Topic, failures: StoredTable
 
 
 def responses_to_raw_weather(
-    spark: SparkSession, responses: DataFrame, topic: Topic, failures: StoredTable, outputs: LoaderOutputs
+    spark: SparkSession,
+    responses: DataFrame,
+    topic: Topic,
+    failures: StoredTable,
+    outputs: LoaderOutputs,
+    load_id: str | None = None,
 ) -> str:
-    """End-to-end in batch: responses to messages on the topic, then the loader on that load."""
-    load_id = responses_to_topic(responses, topic, failures)
+    """End-to-end in batch: responses to messages on the topic, then the loader on that load.
+
+    To repeat a failed run without doubling its rows, give it the same ``load_id`` again.
+    """
+    load_id = responses_to_topic(responses, topic, failures, load_id)
     if topic.is_kafka:
         messages = subscribe_messages(spark, topic, streaming=False)
     else:

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stratus.operators import climate
 from stratus.operators import messages as M
 from stratus.operators import monitoring as Q
 from stratus.operators.partitioning import spread_small_input
@@ -32,6 +33,10 @@ from stratus.sources.warehouse import create_raw_table as declare_raw_table
 # Split point of the incremental hourly refresh: rows processed before it are stored first.
 REFRESH_CUT = dt.datetime(2026, 10, 15, tzinfo=dt.timezone.utc)
 
+# The week that the temperature forecast covers.
+FORECAST_START = dt.datetime(2026, 10, 25, tzinfo=dt.timezone.utc)
+FORECAST_HOURS = 168
+
 # Late-row grace period after an hour closes.
 LATE_GRACE_SECONDS = 3600
 
@@ -213,6 +218,24 @@ def append_raw_readings(spark: SparkSession, root: str) -> DataFrame:
     return scan_raw(warehouse, spark)
 
 
+def reprocess_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantines the bad topic records, mends what is clear and loads it; returns each record's verdict."""
+    base = run_folder(spark, "reprocess")
+    outputs, verdicts = jobs.LoaderOutputs.under(base), jobs.verdict_table(f"{base}/verdicts")
+    outputs.quarantine.write_load(M.reject_messages(M.classify_messages(_topic(spark, root))), "rejected")
+    jobs.reprocess_quarantine(spark, outputs, verdicts)
+    return verdicts.scan(spark).drop("value")
+
+
+def repair_warehouse_table(spark: SparkSession, root: str) -> DataFrame:
+    """Replaces the warehouse table by one without the exact copies of retried loads, and returns it."""
+    folder = run_folder(spark, "repair")
+    name, table = "repaired_" + folder.rsplit("-", 1)[1], raw_table(f"{folder}/old", (table_path(root, "raw_weather"),))
+    table.ensure(spark)
+    jobs.repair_table(spark, name, table, f"{folder}/new")
+    return spark.table(name)
+
+
 # ------------------------------------------------------------------ warehouse table and views
 
 
@@ -285,6 +308,27 @@ def condition_duration_by_city(spark: SparkSession, root: str) -> DataFrame:
     return Q.condition_duration_by_city(_raw(spark, root))
 
 
+def delivery_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per city and day, readings polled, published and stored, and those lost in between."""
+    published = M.accepted_readings(M.classify_messages(_topic(spark, root)), keys=False)
+    return Q.delivery_audit(R.flatten_responses(_responses(spark, root)), published, _raw(spark, root))
+
+
+def local_hour_temperature_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Temperature by local hour of day per city."""
+    return climate.local_hour_temperature_profile(_raw(spark, root), _responses(spark, root))
+
+
+def temperature_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Readings with a temperature that is implausible for their city."""
+    return climate.temperature_outliers(_raw(spark, root))
+
+
+def temperature_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly temperature of each city for a week, with what was measured in it."""
+    return climate.temperature_forecast(_raw(spark, root), FORECAST_START, FORECAST_HOURS)
+
+
 def documented_range_violations(spark: SparkSession, root: str) -> DataFrame:
     """Rows whose humidity lies outside 0 to 100 percent."""
     return Q.documented_range_violations(_raw(spark, root))

@@ -36,6 +36,16 @@ def fine_store(spark: SparkSession, location: str) -> KeyedStore:
     return KeyedStore(location, list(V.FINE_KEYS), schema)
 
 
+def refuse_foreign_store(spark: SparkSession, store: KeyedStore, batch_id: int) -> None:
+    """Stops a stream with a new checkpoint from writing to a store that another one has filled.
+
+    Its batches count from 0 again, and readers would prefer the old, higher ones. A first batch that is
+    merely repeated finds nothing newer than itself.
+    """
+    if batch_id == 0 and (store.last_seq(spark) or 0) > 0:
+        raise ValueError(f"{store.location} belongs to another checkpoint; a new one needs a new store")
+
+
 def start_live_views(
     spark: SparkSession,
     raw_stream: DataFrame,
@@ -44,14 +54,26 @@ def start_live_views(
     trigger: dict | None = None,
     compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Starts the one streaming aggregation that keeps all five views current.
+    """Starts the one streaming aggregation that keeps all five views current."""
+    return keep_state(spark, V.aggregate_fine(raw_stream), store, checkpoint, trigger, compact_every)
+
+
+def keep_state(
+    spark: SparkSession,
+    state: DataFrame,
+    store: KeyedStore,
+    checkpoint: str,
+    trigger: dict | None = None,
+    compact_every: int = COMPACT_EVERY,
+) -> StreamingQuery:
+    """Keeps a streaming aggregation in ``store``: each batch adds the groups that it changed.
 
     Every ``compact_every`` batches the store also writes a snapshot, so readers merge at most
     that many deltas.
     """
-    state = V.aggregate_fine(raw_stream)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        refuse_foreign_store(spark, store, batch_id)
         changed = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             store.write(changed, batch_id, changed.count())
@@ -103,6 +125,7 @@ def start_live_latest(
     """Keeps the ``n`` most recently ingested rows; a row with an old ingestion time displaces nothing newer."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        refuse_foreign_store(spark, store, batch_id)
         rows = batch.select(*RAW_COLUMNS)
         previous = store.last_seq(spark, before=batch_id)
         if previous is not None:

@@ -2,8 +2,8 @@
 
 Each write is one delta load holding the new rows of the groups it touches, tagged with a
 rising sequence number (a streaming batch id, or a refresh generation). Reading takes, per key,
-the row of the highest sequence: a mergeable ``max`` over a struct led by the sequence, so no
-key's history is ever gathered in one task. Keys compare NULL-safe: a NULL city or hour is a
+the row of the highest sequence, found by a mergeable ``max``, so no key's history is ever gathered
+in one task. Keys compare NULL-safe: a NULL city or hour is a
 key of its own. Loads are replaced whole on rewrite, so replaying a sequence number is harmless.
 
 So that readers do not scan every delta ever written, ``compact`` stores the full current state
@@ -101,10 +101,13 @@ class KeyedStore:
                 c = loads[k].eqNullSafe(only[k])
                 cond = c if cond is None else cond & c
             loads = loads.join(only, cond, "left_semi")
-        values = [c for c in self.schema.fieldNames() if c not in self.keys]
-        newest = F.max(F.struct(F.col(SEQ_COLUMN), *[F.col(c) for c in values])).alias("_row")
-        picked = loads.groupBy(*self.keys).agg(newest)
-        return picked.select(*self.keys, *[F.col("_row." + c).alias(c) for c in values])
+        # A sequence holds a key once. The highest one of each key comes from a hash aggregate, which does
+        # not sort the stored rows as a maximum over whole rows would.
+        newest = loads.groupBy(*[F.col(k).alias(f"_{k}") for k in self.keys]).agg(F.max(SEQ_COLUMN).alias("_seq"))
+        is_newest = F.col(SEQ_COLUMN) == F.col("_seq")
+        for k in self.keys:
+            is_newest &= F.col(k).eqNullSafe(F.col(f"_{k}"))
+        return loads.join(newest, is_newest, "left_semi").select(*self.schema.fieldNames())
 
     def compact(self, spark: SparkSession, seq: int) -> None:
         """Stores the state as of sequence ``seq`` (inclusive) as a snapshot at ``seq``."""

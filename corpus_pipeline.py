@@ -17,6 +17,9 @@ from stratus.llm.decontamination import drop_contaminated
 from stratus.llm.mixing import take_mix
 from stratus.llm.near_duplicates import drop_near_duplicates
 
+#: Texts that share so many percent of their shingles count as copies of each other in training.
+COPY_PERCENT = 80
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that the quality classifier rejects."""
@@ -26,7 +29,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each group of near-duplicates."""
-    return drop_near_duplicates(spark, docs)
+    return drop_near_duplicates(spark, docs, COPY_PERCENT)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

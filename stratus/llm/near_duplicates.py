@@ -2,9 +2,9 @@
 
 1. Every text becomes the set of its distinct word shingles. Texts with equal sets are one from here on.
 2. A set's signature has its smallest and its largest hash under each of PERMUTATIONS permutations, so
-   that one evaluation gives two values. Bands of BAND_VALUES values are bucket keys.
-3. Sets that share buckets, directly or through others, form a cluster. Two sets at the threshold share
-   no bucket with a chance of 1 in 10,000.
+   that one evaluation gives two values. Bands of these values are bucket keys.
+3. Sets that share buckets, directly or through others, form a cluster. Bands are so short that two sets
+   at the threshold share no bucket with a chance of at most MISSED.
 4. Clusters are compared in blocks of bounded size: small clusters many to a block, large ones in pairs of
    blocks. Within a block, shared shingles are counted through an inverted index, and only links that
    connect something new are returned.
@@ -25,25 +25,33 @@ from stratus.llm.components import connected_components
 from stratus.llm.hashing import mix, odd_numbers, shingle_sets
 
 PERMUTATIONS = 120
-BAND_VALUES = 8
-#: Linked sets have 100 * intersection >= PERCENT * union.
+#: The chance that two sets exactly at the threshold are never compared.
+MISSED = 1e-4
+#: Linked sets have 100 * intersection >= PERCENT * union, unless the caller says otherwise.
 PERCENT = 85
 #: Shingles in a block of documents that are compared with each other.
 BLOCK_SHINGLES = 300_000
 
 _FACTORS = odd_numbers(PERMUTATIONS, 23)
-_BANDS = 2 * PERMUTATIONS // BAND_VALUES
 
 
-def band_keys(sets: list[np.ndarray]) -> np.ndarray:
+def band_permutations(percent: int) -> int:
+    """Permutations in a band: as many as keep the chance to miss a pair at the threshold within MISSED."""
+    fits = [n for n in range(1, PERMUTATIONS + 1) if PERMUTATIONS % n == 0 and (1 - (percent / 100) ** (2 * n)) ** (PERMUTATIONS // n) <= MISSED]
+    if not fits:
+        raise ValueError(f"{PERMUTATIONS} permutations are too few for a similarity of {percent} %")
+    return max(fits)
+
+
+def band_keys(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
     """The bucket keys of non-empty shingle sets, a row for each."""
     values = np.concatenate(sets)
     starts = np.cumsum([0, *map(len, sets[:-1])])
-    keys = np.empty((len(sets), _BANDS), np.uint64)
-    half = BAND_VALUES // 2
-    for band in range(_BANDS):
+    width = band_permutations(percent)
+    keys = np.empty((len(sets), PERMUTATIONS // width), np.uint64)
+    for band in range(keys.shape[1]):
         key = np.full(len(sets), band, np.uint64)
-        for factor in _FACTORS[band * half : (band + 1) * half]:
+        for factor in _FACTORS[band * width : (band + 1) * width]:
             shuffled = values * factor
             for extreme in (np.minimum, np.maximum):
                 key = mix(key ^ extreme.reduceat(shuffled, starts))
@@ -51,20 +59,23 @@ def band_keys(sets: list[np.ndarray]) -> np.ndarray:
     return keys
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, data, offsets in slices(batches):
-        sets = shingle_sets(data, offsets)
-        full = [s for s in sets if len(s)]
-        keys = iter(band_keys(full).view(np.int64) if full else ())
-        yield pa.RecordBatch.from_arrays(
-            [
-                rows.column("doc_id"),
-                pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([hashlib.blake2b(s, digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
-                pa.array([next(keys) if len(s) else None for s in sets], pa.list_(pa.int64())),
-            ],
-            ["doc_id", "n_shingles", "set_id", "bands"],
-        )
+def _sketch(percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in slices(batches):
+            sets = shingle_sets(data, offsets)
+            full = [s for s in sets if len(s)]
+            keys = iter(band_keys(full, percent).view(np.int64) if full else ())
+            yield pa.RecordBatch.from_arrays(
+                [
+                    rows.column("doc_id"),
+                    pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array([hashlib.blake2b(s, digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
+                    pa.array([next(keys) if len(s) else None for s in sets], pa.list_(pa.int64())),
+                ],
+                ["doc_id", "n_shingles", "set_id", "bands"],
+            )
+
+    return run
 
 
 def _root(parents: list[int], i: int) -> int:
@@ -100,12 +111,15 @@ def linked(sets: list[np.ndarray], percent: int = PERCENT) -> list[int]:
     return [_root(parents, i) for i in range(len(sets))]
 
 
-def _compare(table: pa.Table) -> pa.Table:
-    table = table.sort_by("doc_id")
-    found = linked(shingle_sets(*utf8(table["text"])))
-    linked_rows = [i for i, first in enumerate(found) if first != i]
-    ids = table["doc_id"]
-    return pa.table({"a": ids.take(pa.array(linked_rows, pa.int64())), "b": ids.take(pa.array([found[i] for i in linked_rows], pa.int64()))})
+def _compare(percent: int):
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("doc_id")
+        found = linked(shingle_sets(*utf8(table["text"])), percent)
+        linked_rows = [i for i, first in enumerate(found) if first != i]
+        ids = table["doc_id"]
+        return pa.table({"a": ids.take(pa.array(linked_rows, pa.int64())), "b": ids.take(pa.array([found[i] for i in linked_rows], pa.int64()))})
+
+    return run
 
 
 def _clusters(spark: SparkSession, sets: DataFrame) -> DataFrame:
@@ -134,16 +148,18 @@ def _blocks(spark: SparkSession, members: DataFrame) -> DataFrame:
     return small.union(large)
 
 
-def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The component of every document under links between near-duplicates.
 
+    Two texts are linked if their shingle sets share at least ``percent`` % of their union.
+
     docs has doc_id (long) and text. Returns doc_id, n_shingles, component_id (the smallest doc_id that
     can be reached, its own included) and kept (whether that is its own). A text with fewer words than a
     shingle has one shingle, its whole word sequence. A text without words, or a null one, is linked
     with nothing, and a row without doc_id is kept as it is.
     """
     docs = docs.select("doc_id", "text")
-    sketches = save(spark, docs.mapInArrow(_sketch, "doc_id long, n_shingles long, set_id binary, bands array<long>"), "sketches")
+    sketches = save(spark, docs.mapInArrow(_sketch(percent), "doc_id long, n_shingles long, set_id binary, bands array<long>"), "sketches")
     known = sketches.where("set_id IS NOT NULL AND doc_id IS NOT NULL")
     firsts = save(spark, known.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "sets")
     sets = known.join(firsts.select("doc_id", "set_id"), ["doc_id", "set_id"]).select("doc_id", "n_shingles", "bands")
@@ -151,7 +167,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     members = clusters.join(sets.select(F.col("doc_id").alias("node"), "n_shingles"), "node").distinct()
     blocks = save(spark, _blocks(spark, members.withColumnRenamed("node", "doc_id")), "blocks")
     texts = blocks.join(docs, "doc_id").groupBy("place", "low", "high")
-    components = connected_components(spark, texts.applyInArrow(_compare, "a long, b long"))
+    components = connected_components(spark, texts.applyInArrow(_compare(percent), "a long, b long"))
     # Sets of one document that are linked with nothing need no entry.
     found = firsts.join(components, F.col("doc_id") == F.col("node"), "left").where("copies > 1 OR component IS NOT NULL")
     found = save(spark, found.select("set_id", F.coalesce("component", "doc_id").alias("component_id")), "components")
@@ -165,7 +181,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     )
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The documents without those that have a near-duplicate of smaller doc_id; columns as before."""
-    dropped = near_duplicates(spark, docs).where("NOT kept").select(F.col("doc_id").alias("_dropped")).distinct()
+    dropped = near_duplicates(spark, docs, percent).where("NOT kept").select(F.col("doc_id").alias("_dropped")).distinct()
     return docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")

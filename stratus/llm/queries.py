@@ -27,6 +27,8 @@ from stratus.llm.linear_models import remainder
 
 #: Documents scored at or above this are taken for good.
 QUALITY_THRESHOLD = 0.3
+#: Documents that share so many percent of their shingles are grouped.
+GROUP_PERCENT = 85
 #: The id that ends each document in token files.
 END_ID = 2
 
@@ -102,7 +104,7 @@ def find_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates of every document."""
-    return near_duplicates.near_duplicates(spark, _table(spark, folder, "documents"))
+    return near_duplicates.near_duplicates(spark, _table(spark, folder, "documents"), GROUP_PERCENT)
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import corpus_pipeline
 from stratus.llm.components import connected_components
 from stratus.llm.decontamination import contaminated, drop_contaminated
-from stratus.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from stratus.llm.near_duplicates import band_permutations, drop_near_duplicates, near_duplicates
 
 
 def shingles(text: str | None) -> frozenset:
@@ -43,6 +44,18 @@ def test_groups_match_brute_force(spark):
     assert {r["doc_id"]: r["n_shingles"] for r in got} == {i: len(s) for i, s in sets.items()}
 
 
+def test_threshold_decides_which_copies_go(spark):
+    # Two changed words touch ten of 100 shingles: 90 of 110 are shared.
+    base = [f"w{k}" for k in range(104)]
+    near = [*base[:20], "x", *base[21:50], "y", *base[51:]]
+    docs = spark.createDataFrame([(1, " ".join(base)), (2, " ".join(near))], "doc_id long, text string")
+    assert drop_near_duplicates(spark, docs, 85).count() == 2
+    assert [r["doc_id"] for r in drop_near_duplicates(spark, docs, 80).collect()] == [1]
+    assert [band_permutations(p) for p in (85, 80)] == [4, 3]
+    kept = corpus_pipeline.keep_distinct(spark, docs, "")
+    assert [r["doc_id"] for r in kept.collect()] == [1]
+
+
 def test_odd_documents(spark, odd_docs, no_docs):
     got = [(r["doc_id"], r["component_id"], r["kept"]) for r in near_duplicates(spark, odd_docs).collect()]
     assert len(got) == 14

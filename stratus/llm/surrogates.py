@@ -30,11 +30,16 @@ _INITIALS = "".join(sorted({name[0] for name in _NAMES.split("|")}))
 #: other places have, or behind a border, so that a text is searched in one quick pass.
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
-    "secret": r"\b(?:password|passwd|pwd|secret|token|api_key|apikey)\s{0,3}[=:]\s{0,3}[\"']?[^\s\"']{6,}",
+    # The name may end a longer one and stand in quotes; a value in quotes may hold spaces.
+    "secret": r"(?=[PpSsTtAa])(?i:password|passwd|pwd|secret(?:[_-]?access)?(?:[_-]?key)?|token|api[_ -]?key)\\?[\"']?\s{0,3}[=:]\s{0,3}"
+    r"(?:\"[^\"\n]{6,}+(?=\"|$)|'[^'\n]{6,}+(?='|$)|\\?[\"']?[^\s\"']{6,})",
     "access_key": r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)",
-    "phone": r"(?:(?<!\w)\+\d{1,3}[ .-]?)?(?<!\w)\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}\b|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}\b",
-    "card": r"(?<![\w.])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}\b",
+    "card": r"(?<![\w.])\d{4}(?:(?:[ -]?\d{4}){2}[ -]?\d{1,7}|[ -]\d{6}[ -]\d{4,5})\b",
+    # With a country code or brackets; in groups of 3, 3 and 4 digits; or at least 9 digits that begin with 0 and are no date.
+    "phone": r"(?:(?<!\w)\+\d{1,3}[ .-]?)?(?<!\w)\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}\b|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}\b"
+    r"|(?<![\w.,+-])(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?!\w|[.-]\d)"
+    r"|(?<![\w.,:/+-])(?=0[1-9](?:[ ./-]?\d){7})(?!\d\d[./-]\d\d[./-](?:19|20)\d\d(?!\d))0[1-9]\d{0,3}(?:[ ./-]?\d{2,8}){1,4}\b",
     "person": rf"(?<!\p{{L}})(?=[{_INITIALS}])(?:{_NAMES})\s\p{{Lu}}\p{{Ll}}++",
 }
 ANY = "|".join(PATTERNS.values())
@@ -42,7 +47,7 @@ ANY = "|".join(PATTERNS.values())
 _SIGNS = "[0-9@=:]"
 #: The beginning of an entity that stays as it is.
 _FIXED = {
-    "secret": r"^\w+\s*[=:]\s*[\"']?",
+    "secret": r"^[^=:]+[=:]\s*\\?[\"']?",
     "access_key": r"^[A-Z]{4}",
     "phone": r"^\+\d{1,3}(?=\D)|^",
     "card": r"^\d",
@@ -134,7 +139,9 @@ def _redrawn(spark: SparkSession, docs: DataFrame, key: str) -> tuple[DataFrame,
     # Behind a generator the entities are a column, which no other expression or filter computes again.
     found = docs.select("doc_id", F.explode(F.array(find_entities(F.col("text")))).alias("all"))
     found = found.select("doc_id", F.explode("all").alias("e"))
-    mentions = save(spark, found.select("doc_id", "e.kind", F.lower("e.core").alias("core")).distinct(), "entities")
+    mentions = found.select("doc_id", "e.kind", F.lower("e.core").alias("core")).distinct()
+    # A value of signs alone, such as a masked password, is its own surrogate.
+    mentions = save(spark, mentions.where(F.col("core").rlike(r"[0-9\p{L}]")), "entities")
     entities = mentions.select("kind", "core").distinct().withColumn("attempt", F.lit(0))
     moved = None
     while True:

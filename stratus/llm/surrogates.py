@@ -1,7 +1,8 @@
 """Replaces personal data and secrets by surrogates that look alike.
 
 Detected are e-mail addresses, phone and card numbers, IPv4 addresses, access keys, passwords and tokens
-behind their names, and names of persons. A surrogate depends on the key and the entity alone, so all
+behind their names, and names of persons: in full, behind a title, and any part of a full name wherever
+the same text repeats it. A surrogate depends on the key and the entity alone, so all
 mentions of an entity, in any document, get the same one. It keeps the entity's format: its length,
 punctuation, letter case, script and, for given names, gender. A table of all distinct entities is
 checked for two entities with one surrogate, and for surrogates that are somebody else's real data; these
@@ -17,15 +18,29 @@ from stratus.llm.common import let, save
 
 #: Given names by gender and script. A name is replaced by another one of its row.
 GIVEN_NAMES = (
-    "Anna Maria Laura Julia Sarah Emma Elena Sofia Claire Ingrid Carmen Alice Emily Hannah Jane Susan",
-    "John Peter Thomas Michael David Robert James Daniel Carlos Pierre Hans Martin Paul Luis William Henry",
-    "Анна Мария Елена Ольга Ирина Наталья Татьяна Светлана",
-    "Иван Пётр Сергей Дмитрий Алексей Николай Михаил Андрей",
+    "Anna Maria Laura Julia Sarah Emma Elena Sofia Claire Ingrid Carmen Alice Emily Hannah Jane Susan "
+    "Mary Patricia Jennifer Linda Elizabeth Barbara Jessica Karen Lisa Nancy Sandra Ashley Kimberly Donna Michelle Carol Amanda "
+    "Melissa Deborah Stephanie Rebecca Sharon Cynthia Kathleen Amy Angela Pamela Nicole Catherine Christine Rachel Heather Diane "
+    "Olivia Charlotte Amelia Isabella Victoria Lucy Helen Margaret Ruth Sabine Petra Monika Ursula Katrin Heike Greta Lena Lea "
+    "Marie Sophie Camille Isabelle Nathalie Ana Isabel Pilar Teresa Rosa Lucia Paula Marta Cristina Beatriz Fatima Aisha Priya Yuki",
+    "John Peter Thomas Michael David Robert James Daniel Carlos Pierre Hans Martin Paul Luis William Henry "
+    "Kevin Richard Joseph Charles Christopher Matthew Anthony Donald Steven Andrew Kenneth Joshua George Brian Timothy Ronald Jason "
+    "Edward Jeffrey Ryan Jacob Nicholas Gary Eric Jonathan Stephen Larry Justin Scott Brandon Benjamin Samuel Gregory Alexander "
+    "Patrick Jack Dennis Oliver Harry Simon Adam Philip Stefan Andreas Klaus Jürgen Wolfgang Uwe Dieter Felix Lukas Jonas Sebastian "
+    "Jean Jacques François Michel Antoine Louis Nicolas Juan José Antonio Manuel Javier Miguel Pedro Pablo Diego Mohammed Ahmed Ali Omar Raj",
+    "Анна Мария Елена Ольга Ирина Наталья Татьяна Светлана Екатерина Анастасия Юлия Людмила Галина Дарья Ксения Марина",
+    "Иван Пётр Сергей Дмитрий Алексей Николай Михаил Андрей Александр Владимир Павел Максим Юрий Виктор Олег Игорь",
 )
 _LETTERS = ("abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрстуфхцчшщъыьэюя")
 
-_NAMES = "|".join(" ".join(GIVEN_NAMES).split())
-_INITIALS = "".join(sorted({name[0] for name in _NAMES.split("|")}))
+_ALL_NAMES = sorted(" ".join(GIVEN_NAMES).split())
+_INITIALS = "".join(sorted({name[0] for name in _ALL_NAMES}))
+#: Any given name; names are sorted by their first letter, so that few are tried at a place.
+_NAMES = "|".join(f"{c}(?:{'|'.join(name[1:] for name in _ALL_NAMES if name[0] == c)})(?!\\p{{L}})" for c in _INITIALS)
+_TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Professor|Herr|Herrn|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra|господин|госпожа"
+#: Capitalised words that are no surnames though they may follow a given name.
+_NO_SURNAME = "The|And|Or|Of|In|On|At|To|For|From|With|Is|Was|Has|Had|He|She|It|We|They|Und|Der|Die|Das|Ist|Hat|El|Et|Est"
+_SURNAME = rf"(?!(?:{_NO_SURNAME}|{_TITLES})(?!\p{{L}}))(?:\p{{Lu}}['’])?\p{{Lu}}\p{{L}}++(?:-\p{{Lu}}\p{{L}}++)*+"
 #: What is searched, by kind, in order of precedence. Every pattern starts with a character that few
 #: other places have, or behind a border, so that a text is searched in one quick pass.
 PATTERNS = {
@@ -40,7 +55,9 @@ PATTERNS = {
     "phone": r"(?:(?<!\w)\+\d{1,3}[ .-]?)?(?<!\w)\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}\b|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}\b"
     r"|(?<![\w.,+-])(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?!\w|[.-]\d)"
     r"|(?<![\w.,:/+-])(?=0[1-9](?:[ ./-]?\d){7})(?!\d\d[./-]\d\d[./-](?:19|20)\d\d(?!\d))0[1-9]\d{0,3}(?:[ ./-]?\d{2,8}){1,4}\b",
-    "person": rf"(?<!\p{{L}})(?=[{_INITIALS}])(?:{_NAMES})\s\p{{Lu}}\p{{Ll}}++",
+    # A given name, perhaps more of them or initials, and a surname; or a title and a surname.
+    "person": rf"(?<!\p{{L}})(?=[{_INITIALS}MDPHFSг])(?:(?:(?:{_TITLES})\.?\s)*(?:{_NAMES})(?:\s(?:{_NAMES}|\p{{Lu}}\.))*"
+    rf"\s(?:(?:van|von|de|der|den|la|da|di)\s){{0,3}}{_SURNAME}|(?:(?:{_TITLES})\.?\s)+{_SURNAME})",
 }
 ANY = "|".join(PATTERNS.values())
 #: Every entity but a person has one of these characters; most texts have none and need no closer look.
@@ -51,7 +68,7 @@ _FIXED = {
     "access_key": r"^[A-Z]{4}",
     "phone": r"^\+\d{1,3}(?=\D)|^",
     "card": r"^\d",
-    "person": r"^\S+\s",
+    "person": rf"^(?:\S+\s)*(?:(?:{_NAMES})$)?",
 }
 
 
@@ -69,10 +86,22 @@ def _fixed(entity: Column, kind: Column) -> Column:
     return out
 
 
-def find_entities(text: Column) -> Column:
+def search_pattern(text: Column) -> Column:
+    """What to search a text for: ANY and, alone, every name of a person that the text mentions in full.
+
+    Null where it mentions nobody; then ANY is enough.
+    """
+    words = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(PATTERNS["person"]), F.lit(0)), lambda full: F.split(full, r"\s")))
+    names = F.array_distinct(F.filter(words, lambda w: w.rlike(f"^{_SURNAME}$")))
+    # In descending order a name comes before its own beginning.
+    either = let(names, lambda n: F.array_join(F.sort_array(F.array_union(n, F.transform(n, F.upper)), asc=False), "|"))
+    return F.when(text.rlike(PATTERNS["person"]), F.concat(F.lit(ANY + r"|(?<![\p{L}\d_])(?:"), either, F.lit(r")(?![\p{L}\d_])")))
+
+
+def find_entities(text: Column, pattern: Column) -> Column:
     """All entities of a text in order: an array of (kind, fixed, core), core being what is replaced.
 
-    Null where there are none.
+    pattern is the text's search_pattern. Null where there are none.
     """
 
     def entity(found: Column) -> Column:
@@ -81,8 +110,17 @@ def find_entities(text: Column) -> Column:
     def parted(found: Column, kind: Column, fixed: Column) -> Column:
         return F.struct(kind.alias("kind"), fixed.alias("fixed"), F.substr(found, F.char_length(fixed) + 1).alias("core"))
 
-    parts = F.transform(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), entity)
-    return F.when(text.rlike(_SIGNS) | text.rlike(PATTERNS["person"]), parts)
+    parts = F.transform(F.regexp_extract_all(text, F.coalesce(pattern, F.lit(ANY)), F.lit(0)), entity)
+    return F.when(pattern.isNotNull() | text.rlike(_SIGNS), parts)
+
+
+def _with_entities(docs: DataFrame) -> DataFrame:
+    """The documents with their search pattern and entities.
+
+    Behind a generator these are columns, which no other expression or filter computes again.
+    """
+    docs = docs.select("*", F.explode(F.array(search_pattern(F.col("text")))).alias("pattern"))
+    return docs.select("*", F.explode(F.array(find_entities(F.col("text"), F.col("pattern")))).alias("entities"))
 
 
 def surrogate(kind: Column, core: Column, attempt: Column, key: str) -> Column:
@@ -122,23 +160,26 @@ def surrogate(kind: Column, core: Column, attempt: Column, key: str) -> Column:
     return let(digest, lambda seed: F.when(kind == "ip", octets(seed)).otherwise(characters(seed)))
 
 
+def _given_names(fixed: Column, key: str) -> Column:
+    """Every given name in what precedes a surname is replaced; titles and initials stay."""
+    return F.array_join(F.transform(F.split(fixed, r"(?<=\s)", -1), lambda word: _given_name(word, key)), "")
+
+
 def _given_name(fixed: Column, key: str) -> Column:
     """Another given name of the same gender and script; the key turns each row of names by a fixed step."""
     out = fixed
     for row in GIVEN_NAMES:
         names = row.split()
         turn = F.pmod(F.xxhash64(F.lit(key), F.lit(row)), F.lit(len(names) - 1)).cast("int") + 1
-        place = F.array_position(F.array(*map(F.lit, names)), F.trim(fixed)).cast("int")
+        place = F.array_position(F.array(*map(F.lit, names)), F.regexp_replace(fixed, r"\s", "")).cast("int")
         other = F.get(F.array(*map(F.lit, names)), (place - 1 + turn) % len(names))
-        out = F.when(place > 0, F.concat(other, F.substr(fixed, F.lit(-1)))).otherwise(out)
+        out = F.when(place > 0, F.concat(other, F.regexp_extract(fixed, r"\s?$", 0))).otherwise(out)
     return out
 
 
 def _redrawn(spark: SparkSession, docs: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The entities of every document, and the attempts of those whose first surrogate was not free."""
-    # Behind a generator the entities are a column, which no other expression or filter computes again.
-    found = docs.select("doc_id", F.explode(F.array(find_entities(F.col("text")))).alias("all"))
-    found = found.select("doc_id", F.explode("all").alias("e"))
+    found = _with_entities(docs).select("doc_id", F.explode("entities").alias("e"))
     mentions = found.select("doc_id", "e.kind", F.lower("e.core").alias("core")).distinct()
     # A value of signs alone, such as a masked password, is its own surrogate.
     mentions = save(spark, mentions.where(F.col("core").rlike(r"[0-9\p{L}]")), "entities")
@@ -175,14 +216,13 @@ def replace_entities(spark: SparkSession, docs: DataFrame, key: str) -> DataFram
 
     def replaced(e: Column) -> Column:
         attempt = F.coalesce(F.element_at(attempts, F.concat_ws("\x1f", e["kind"], F.lower(e["core"]))), F.lit(0))
-        fixed = F.when(e["kind"] == "person", _given_name(e["fixed"], key)).otherwise(e["fixed"])
+        fixed = F.when(e["kind"] == "person", _given_names(e["fixed"], key)).otherwise(e["fixed"])
         return F.concat(fixed, surrogate(e["kind"], e["core"], attempt, key))
 
     # What lies between the entities, and the entities themselves, in turn.
-    between = F.split("text", ANY, -1)
+    between = F.split("text", F.coalesce("pattern", F.lit(ANY)), -1)
     parts = F.zip_with(between, F.transform("entities", replaced), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
-    found = docs.select("*", F.explode(F.array(find_entities(F.col("text")))).alias("entities"))
-    return found.select(
+    return _with_entities(docs).select(
         "doc_id",
         F.when(F.size("entities") > 0, F.array_join(parts, "")).otherwise(F.col("text")).alias("text"),
         F.greatest(F.coalesce(F.size("entities"), F.lit(0)), F.lit(0)).alias("n_entities"),

@@ -10,22 +10,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-#: Texts over so many characters are not learned from, which bounds what the driver receives.
+#: Of texts over so many characters, LONG_PIECES pieces of PIECE_LENGTH characters are learned from, which
+#: bounds what the driver receives.
 LONGEST_TEXT = 50_000
+LONG_PIECES = 20
+PIECE_LENGTH = 1_000
+
+
+def shortened(text: Column) -> Column:
+    """A text; of a long one, pieces at even distances from its beginning to its end."""
+    last = F.char_length(text).cast("long") - PIECE_LENGTH
+    places = F.array(*(F.floor(last * k / (LONG_PIECES - 1)).cast("int") + 1 for k in range(LONG_PIECES)))
+    pieces = F.transform(places, lambda place: F.substr(text, place, F.lit(PIECE_LENGTH)))
+    return F.when(F.char_length(text) > LONGEST_TEXT, F.array_join(pieces, " ")).otherwise(text)
 
 
 def sample_texts(docs: DataFrame, labels: DataFrame, values: list, rows: int) -> pa.Table:
     """Texts to learn from: at most ``rows`` for each label value, the same in every run.
 
     docs has doc_id and text, labels doc_id and label. The documents are chosen by their ids alone; only
-    chosen texts move. Returns doc_id, label and text in order of doc_id.
+    chosen texts move, long ones shortened. Returns doc_id, label and text in order of doc_id.
     """
     labels = labels.select("doc_id", "label")
     chosen = [labels.where(F.col("label") == v).orderBy(F.xxhash64("doc_id", F.lit(17)), "doc_id").limit(rows) for v in values]
-    texts = docs.select("doc_id", "text").where(F.col("text").isNotNull() & (F.char_length("text") <= LONGEST_TEXT))
+    texts = docs.select("doc_id", "text").where(F.col("text").isNotNull())
     # At most rows * len(values) ids, so they fit every executor.
     found = texts.join(F.broadcast(reduce(DataFrame.union, chosen)), "doc_id")
-    return found.select("doc_id", "label", "text").toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
+    return found.select("doc_id", "label", shortened(F.col("text")).alias("text")).toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
 
 
 def remainder(column: str, parts: int) -> Column:

@@ -16,6 +16,7 @@ from stratus.session import run_folder
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 #: Text bytes that one step of a vectorised function handles, to keep its arrays small.
 SLICE_BYTES = 2 << 20
+ROW = "_row"
 
 
 def save(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -28,6 +29,14 @@ def save(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def number_rows(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """The table, saved, with a key of every row in the column ROW.
+
+    Saved keys stay the same however often the table is read, and tell rows apart that share an id or have none.
+    """
+    return save(spark, df.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """body(value), with value computed once however often body uses it."""
     return F.element_at(F.transform(F.array(value), body), 1)

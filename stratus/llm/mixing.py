@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratus.llm.common import WORD_BREAK, save
+from stratus.llm.common import ROW, WORD_BREAK, number_rows, save
 
 #: No source, and no document, is taken more often than this.
 MOST_COPIES = 3
@@ -26,7 +26,7 @@ WEIGHTS = (1, 2, 3)
 #: Documents in a block, and open documents that one node of the tree combines.
 BLOCK_ROWS = 4_000
 
-_SETTLED = "doc_id long, source string, size long, source_size long, target double, block long, copies long, part double"
+_SETTLED = f"{ROW} long, doc_id long, source string, size long, source_size long, target double, block long, copies long, part double"
 
 
 def count_words(text: Column) -> Column:
@@ -91,7 +91,7 @@ def settle(parts: np.ndarray, sizes: np.ndarray, rng: random.Random) -> tuple[np
 def _settle_block(level: int, seed: int):
     def run(table: pa.Table) -> pa.Table:
         # Large documents first: the document left open at the end is then likely a small one.
-        table = table.sort_by([("size", "descending"), ("doc_id", "ascending")])
+        table = table.sort_by([("size", "descending"), ("doc_id", "ascending"), (ROW, "ascending")])
         sizes = table["size"].to_numpy()
         key = (seed, level, table["source"][0].as_py(), table["block"][0].as_py())
         parts, _ = settle(table["part"].to_numpy(), sizes, random.Random(repr(key)))
@@ -105,9 +105,15 @@ def mix(spark: SparkSession, docs: DataFrame, seed: int = 1) -> DataFrame:
 
     Returns doc_id, source, size (words), source_size, target (words, of the source), copies and taken
     (copies * size). A null source is a source of its own, the last in order. A document without words
-    takes its whole copies only. Reruns with the same seed give the same copies.
+    takes its whole copies only. Rows that share a doc_id, or have none, are documents of their own. Reruns
+    with the same seed give the same copies.
     """
-    sizes = save(spark, docs.select("doc_id", "source", count_words(F.col("text")).alias("size")), "sizes")
+    return _copies(spark, docs.withColumn(ROW, F.monotonically_increasing_id()), seed).drop(ROW)
+
+
+def _copies(spark: SparkSession, docs: DataFrame, seed: int) -> DataFrame:
+    """The result of mix with the key of each row."""
+    sizes = save(spark, docs.select(ROW, "doc_id", "source", count_words(F.col("text")).alias("size")), "sizes")
     targets = save(spark, source_targets(sizes), "targets")
     most = targets.agg(F.max("n_docs")).first()[0] or 0
     share = F.coalesce(F.least(F.col("target") / F.col("source_size"), F.lit(float(MOST_COPIES))), F.lit(0.0))
@@ -115,8 +121,8 @@ def mix(spark: SparkSession, docs: DataFrame, seed: int = 1) -> DataFrame:
     rows = sizes.join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
     blocks = F.ceil(F.col("n_docs") / BLOCK_ROWS)
     rows = rows.select(
-        "doc_id", "source", "size", "source_size", "target",
-        F.pmod(F.xxhash64("doc_id"), blocks).alias("block"),
+        ROW, "doc_id", "source", "size", "source_size", "target",
+        F.pmod(F.xxhash64(F.coalesce("doc_id", ROW)), blocks).alias("block"),
         F.floor(share).alias("copies"),
         F.when(F.col("size") > 0, share - F.floor(share)).otherwise(0.0).alias("part"),
     )
@@ -133,11 +139,12 @@ def mix(spark: SparkSession, docs: DataFrame, seed: int = 1) -> DataFrame:
     for more in settled:
         rows = rows.union(more)
     copies = F.col("copies") + F.round("part").cast("long")
-    return rows.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"))
+    return rows.select(ROW, "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"))
 
 
 def take_mix(spark: SparkSession, docs: DataFrame, seed: int = 1) -> DataFrame:
-    """The documents of the mix, with all their columns, each as often as it is taken."""
-    copies = mix(spark, docs, seed).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("n"))
-    chosen = copies.select(F.col("doc_id").alias("_mix_id"), F.expr("explode(sequence(1, n))").alias("_copy"))
-    return docs.join(chosen, F.col("doc_id") == F.col("_mix_id")).select(*(docs[c] for c in docs.columns))
+    """The documents of the mix, with all their columns, each row as often as mix takes it."""
+    rows = number_rows(spark, docs)
+    copies = _copies(spark, rows, seed).where("copies > 0")
+    chosen = copies.select(ROW, F.expr("explode(sequence(1, copies))").alias("_copy"))
+    return rows.join(chosen, ROW).select(*docs.columns)

@@ -23,6 +23,8 @@ from stratus.llm.linear_models import fit_logistic, logistic, sample_texts
 #: Labelled documents used for fitting: half for the dictionaries, half for the calibration.
 LABELLED_ROWS = 6000
 PIECE_BYTES = 2048
+#: Pieces of each text that the dictionaries learn from.
+DICTIONARY_PIECES = 8
 DICTIONARY_BYTES = 112_640
 LEVEL = 3
 
@@ -31,6 +33,12 @@ def _pieces(text: bytes) -> Iterable[bytes]:
     return (text[i : i + PIECE_BYTES] for i in range(0, len(text), PIECE_BYTES))
 
 
+def spread(pieces: Iterable[bytes], most: int) -> list[bytes]:
+    """At most so many of the pieces, at even distances from the first to the last."""
+    pieces = list(pieces)
+    return [pieces[k] for k in np.unique(np.linspace(0, len(pieces) - 1, min(most, len(pieces))).round().astype(int))]
+
+
 @dataclass
 class QualityModel:
     """Dictionaries of good and bad texts, and the weights that make a score of their results."""
@@ -70,10 +78,11 @@ class QualityModel:
         return logistic(x @ self.weights[:-1] + self.weights[-1])
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> QualityModel:
+def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS, pieces_per_text: int = DICTIONARY_PIECES) -> QualityModel:
     """Learns from at most ``rows`` documents (doc_id, text) with labels (doc_id, label: 1 good, 0 bad).
 
-    Each label has half of these rows where there are enough. Both labels are needed.
+    Each label has half of these rows where there are enough. Both labels are needed. The dictionaries
+    learn from ``pieces_per_text`` pieces of PIECE_BYTES of each text, spread over the whole of it.
     """
     table = sample_texts(docs, labels, [1, 0], rows // 2)
     found = [table.filter(pc.field("label") == k)["text"].to_pylist() for k in (1, 0)]
@@ -81,7 +90,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -
         raise ValueError("at least 20 labelled texts of either kind are needed")
     books = []
     for texts in found:
-        pieces = [p for text in texts[::2] for p in list(_pieces(text.encode()))[:8]]
+        pieces = [p for text in texts[::2] for p in spread(_pieces(text.encode()), pieces_per_text)]
         try:
             books.append(zstandard.train_dictionary(DICTIONARY_BYTES, pieces).as_bytes())
         except zstandard.ZstdError:  # too little text to choose from: all of it is the dictionary

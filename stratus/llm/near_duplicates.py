@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm.common import save, slices, utf8
+from stratus.llm.common import ROW, number_rows, save, slices, utf8
 from stratus.llm.components import connected_components
 from stratus.llm.hashing import mix, odd_numbers, shingle_sets
 
@@ -182,6 +182,14 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = PERCENT
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """The documents without those that have a near-duplicate of smaller doc_id; columns as before."""
-    dropped = near_duplicates(spark, docs, percent).where("NOT kept").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    """One row of each group of near-duplicates, and all rows without words; columns as before.
+
+    The row with the smallest doc_id stays, one without doc_id only if the whole group has none. Rows that
+    share a doc_id count as documents of their own.
+    """
+    rows = number_rows(spark, docs)
+    groups = near_duplicates(spark, rows.select(F.col(ROW).alias("doc_id"), "text"), percent)
+    members = groups.select(F.col("doc_id").alias(ROW), "component_id").join(rows.select(ROW, "doc_id"), ROW)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select(F.col(f"first.{ROW}").alias(ROW))
+    return rows.join(kept, ROW, "left_semi").select(*docs.columns)

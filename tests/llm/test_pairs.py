@@ -61,7 +61,8 @@ def test_odd_documents(spark, odd_docs, no_docs):
     assert len(got) == 14
     assert {(1, 1, True), (2, 1, False), (3, 1, False), (5, 5, True), (6, 5, False), (7, 7, True), (8, 8, True), (9, 9, True), (None, None, True)} <= set(got)
     kept = drop_near_duplicates(spark, odd_docs)
-    assert kept.columns == odd_docs.columns and kept.count() == 11
+    assert kept.columns == odd_docs.columns and kept.count() == 9
+    assert sorted(r["doc_id"] for r in kept.collect()) == [-5, 1, 4, 5, 7, 8, 9, 10, 11]
     assert near_duplicates(spark, no_docs).count() == 0
 
 

@@ -17,6 +17,10 @@ WORD_BREAK = r"[\x20\x09-\x0D]+"
 #: Text bytes that one step of a vectorised function handles, to keep its arrays small.
 SLICE_BYTES = 2 << 20
 ROW = "_row"
+#: A key is frequent if it has more rows than FREQUENT_ROWS and than the FREQUENT_KEYS-th part of all rows, so
+#: that fewer than FREQUENT_KEYS keys are.
+FREQUENT_ROWS = 200
+FREQUENT_KEYS = 50_000
 
 
 def save(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -37,6 +41,20 @@ def number_rows(spark: SparkSession, df: DataFrame) -> DataFrame:
     return save(spark, df.withColumn(ROW, F.monotonically_increasing_id()), "rows")
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows with the columns of a table that has one row per key; null where the table lacks the key.
+
+    The table's column n says how many of the rows have the key. Frequent keys are looked up by broadcast and
+    only the others meet in a shuffle, so no task gets all rows of a frequent one. Both tables should be saved
+    ones, as they are read twice.
+    """
+    total = table.agg(F.sum("n")).first()[0] or 0
+    frequent = F.col("n") > max(FREQUENT_ROWS, total // FREQUENT_KEYS)
+    often, seldom = F.broadcast(table.where(frequent).drop("n")), table.where(~frequent).drop("n")
+    rest = rows.join(often.select(key), key, "left_anti").join(seldom, key, "left")
+    return rows.join(often, key).unionByName(rest)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """body(value), with value computed once however often body uses it."""
     return F.element_at(F.transform(F.array(value), body), 1)

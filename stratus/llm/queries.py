@@ -1,27 +1,31 @@
 """The text operators applied to the tables of a data folder, with production parameters.
 
-Every function takes a session and a folder with ``documents``, ``labels``, ``pages`` and ``benchmark``
-as Parquet. Tokenizer files are found by the environment variable TOKENIZER_DIR.
+Every function takes a session and a folder with ``documents``, ``labels``, ``pages``, ``benchmark`` and
+``embeddings`` as Parquet. Tokenizer files are found by the environment variable TOKENIZER_DIR.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm import (
+    clustering,
     compression_quality,
     decontamination,
     language,
     mixing,
     near_duplicates,
     quality_rules,
+    simhash,
     surrogates,
     token_files,
     toxicity,
     warc,
+    whitening,
 )
 from stratus.llm.linear_models import remainder
 
@@ -110,3 +114,26 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How often the mix takes each document so that sources reach their target shares."""
     return mixing.mix(spark, _table(spark, folder, "documents"))
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, with how tight the clusters are and a checksum of each one's centroid."""
+    clusters = clustering.cluster_vectors(spark, _table(spark, folder, "embeddings"))
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in clusters.centroids.tolist()]
+    return clustering.cluster_inertia(clusters).select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia",
+        F.get(F.array(*map(F.lit, digests)).cast("array<string>"), F.col("cluster")).alias("centroid_sha256"),
+    )
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first whitened components of every embedding."""
+    whitened = whitening.whiten_vectors(spark, _table(spark, folder, "embeddings"))
+    # Null where the exact figure exceeds a long.
+    return whitened.withColumnRenamed("id", "vec_id").withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def group_by_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of documents with near fingerprints that every document belongs to."""
+    groups = simhash.simhash_groups(spark, _table(spark, folder, "documents"))
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")

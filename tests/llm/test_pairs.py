@@ -5,7 +5,12 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import xxhash
+
 import corpus_pipeline
+from stratus.llm import simhash
+from stratus.llm.bit_tries import first_linked
 from stratus.llm.components import connected_components
 from stratus.llm.decontamination import contaminated, drop_contaminated
 from stratus.llm.near_duplicates import band_permutations, drop_near_duplicates, near_duplicates
@@ -86,3 +91,59 @@ def test_benchmark_items_are_found_in_long_documents(spark, odd_docs, no_docs):
     assert drop_contaminated(spark, odd_docs, benchmark).count() == 13
     assert contaminated(spark, no_docs, benchmark).count() == 0
     assert contaminated(spark, odd_docs, benchmark.limit(0)).count() == 0
+
+
+def reached(prints: np.ndarray, most: int) -> list[int]:
+    """The first place that each fingerprint reaches, comparing all with all."""
+    near, root = np.bitwise_count(prints[:, None] ^ prints) <= most, np.arange(len(prints))
+    while (root != (new := np.where(near, root, len(prints)).min(1))).any():
+        root = new
+    return root.tolist()
+
+
+def test_tries_link_what_brute_force_links():
+    rng = np.random.default_rng(2)
+    for trial in range(12):
+        # Dense groups that differ in few places of the bit string, and single fingerprints.
+        bits = np.uint64(1) << rng.integers(0, 12 if trial % 2 else 64, (6, 90)).astype(np.uint64)
+        prints = np.unique(np.r_[rng.integers(0, 1 << 63, 5, np.uint64)[rng.integers(0, 5, 90)] ^ np.bitwise_xor.reduce(bits), rng.integers(0, 1 << 63, 40, np.uint64)])
+        for most in (0, 1, 4):
+            known, roots = first_linked(np.zeros(len(prints), int), prints, most)
+            assert (known == prints).all() and roots.tolist() == reached(prints, most)
+
+
+def fingerprint(text: str | None) -> int:
+    found = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    runs = [" ".join(found[k : k + 4]) for k in range(max(1, len(found) - 3))] if found else []
+    hashes = [xxhash.xxh64_intdigest(run.encode(), 42) for run in runs]
+    return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
+def check_groups(spark, docs):
+    rows = [(r["doc_id"], fingerprint(r["text"])) for r in docs.collect()]
+    prints = np.array(sorted({p for _, p in rows}), np.uint64)
+    group = dict(zip(prints.tolist(), reached(prints, 4)))
+    first = {g: min((i for i, p in rows if i is not None and group[p] == g), default=None) for g in group.values()}
+    got = [(r["doc_id"], r["print"] % 2**64, r["component_id"]) for r in simhash.simhash_groups(spark, docs).collect()]
+    assert sorted(got, key=str) == sorted(((i, p, first[group[p]]) for i, p in rows), key=str)
+
+
+def test_fingerprint_groups_match_brute_force(spark, odd_docs, no_docs):
+    check_groups(spark, odd_docs)
+    assert simhash.simhash_groups(spark, no_docs).count() == 0
+    rng = random.Random(8)
+    base = [f"w{rng.randrange(900)}" for _ in range(300)]
+    near = [" ".join([*base[: (at := rng.randrange(300))], f"x{k}", *base[at + 1 :]]) for k in range(150)]
+    check_groups(spark, spark.createDataFrame([*enumerate(near + [f"w{k} only" for k in range(60)] + ["", None] * 150)], "doc_id long, text string"))
+
+
+def test_large_buckets_are_divided_without_loss(spark, monkeypatch):
+    # All fingerprints agree in the first part of their bits, so that its bucket is full.
+    rng, part = np.random.default_rng(4), np.uint64(simhash.divided(0)[0])
+    apart = rng.integers(0, 1 << 63, 400, np.uint64) & ~part
+    prints = np.unique(np.r_[apart, apart[:60] ^ np.uint64(0b110110)])
+    monkeypatch.setattr(simhash, "BUCKET_ROWS", 100)
+    found = simhash.fingerprint_components(spark, spark.createDataFrame([(p,) for p in prints.view(np.int64).tolist()], "print long"))
+    signed, roots = np.sort(prints.view(np.int64)), reached(np.sort(prints.view(np.int64)).view(np.uint64), 4)
+    groups = {int(p): int(signed[r]) for p, r in zip(signed, roots) if roots.count(r) > 1}
+    assert {r["print"]: r["component"] for r in found.collect()} == groups and len(groups) >= 120

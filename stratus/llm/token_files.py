@@ -10,6 +10,7 @@ returns says in which order the files follow and where each begins.
 from __future__ import annotations
 
 import json
+import struct
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -55,10 +56,13 @@ class Encoder:
         self._words: dict[bytes, bytes] = {}
         one, two, both = self._encode([b"a1.", b"B", b" a1.\n\tB "])
         self._by_words = both == one + two
-        # Many tokenizers pass a word of plain letters to their model as it is, in lower case, and split
-        # a full stop or comma off; such words then skip the general, slower way.
+        # Many tokenizers put letters in lower case, pass a word of plain letters to their model as it is, and
+        # split a full stop or comma off. Then fewer words are different, and most skip the general, slower way.
+        self._stops = dict(zip((b".", b","), self._encode([b".", b","])))
         trials = (b"plain", b"Letters", b"UPPER", b"ends.", b"Ends,")
         self._direct = [self._plain(t) for t in trials] == self._encode(list(trials))
+        # Special tokens are found in the text as it is, so a text that would gain one keeps its letter case.
+        self._special = [t.content.lower().encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
 
     def _encode(self, texts: list[bytes]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
@@ -66,24 +70,32 @@ class Encoder:
 
     def _plain(self, word: bytes) -> bytes | None:
         """The ids of ASCII letters, with or without a full stop or comma behind; None for other words."""
-        core, stop = (word[:-1], word[-1:]) if word[-1:] in (b".", b",") else (word, b"")
+        core, stop = (word[:-1], word[-1:]) if word[-1:] in self._stops else (word, b"")
         if not core.isalpha():
             return None
-        parts = (core.lower(), stop) if stop else (core.lower(),)
-        tokenize = self._tokenizer.model.tokenize
-        return np.array([t.id for part in parts for t in tokenize(part.decode())], self.dtype).tobytes()
+        core = core.lower()
+        ids = self._words.get(core)
+        if ids is None:
+            found = [t.id for t in self._tokenizer.model.tokenize(core.decode())]
+            ids = self._words[core] = struct.pack(f"<{len(found)}{'H' if self.dtype.itemsize == 2 else 'I'}", *found)
+        return ids + self._stops[stop] if stop else ids
 
     def _learn(self, words: list[bytes]) -> None:
         if self._direct:
-            self._words.update((w, ids) for w in words if (ids := self._plain(w)) is not None)
+            self._words.update([(w, ids) for w in words if (ids := self._plain(w)) is not None])
             words = [w for w in words if w not in self._words]
         self._words.update(zip(words, self._encode(words)))
 
+    def _lower(self, text: bytes) -> bytes:
+        """The text with A to Z in lower case, where that leaves its ids as they are."""
+        lower = text.lower()
+        return text if any(special in lower for special in self._special) else lower
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text, with the end id behind them, as bytes of the file's integers."""
         if not self._by_words:
             return [ids + self._end for ids in self._encode(texts)]
-        words = [text.split() for text in texts]  # bytes split at ASCII white space only
+        words = [text.split() for text in (map(self._lower, texts) if self._direct else texts)]  # bytes split at ASCII white space only
         new = list(set().union(*words) - self._words.keys())
         if len(self._words) + len(new) > REMEMBERED_WORDS:
             self._words.clear()

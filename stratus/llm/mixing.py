@@ -2,8 +2,8 @@
 
 Every source gets a target number of words; its documents then need a fractional number of copies,
 target / size. Whole copies are taken as they are. The fractions are settled in pairs: word mass moves
-at random from one document to the other until one of the two is an integer, which keeps each
-document's expected copies and, but for the last document, the words of the source exactly. Blocks of
+at random from one document to the other, or to all smaller ones, until one side is an integer, which keeps
+each document's expected copies and, but for the last document, the words of the source exactly. Blocks of
 documents are settled side by side, and the one open document of each block goes on to the next level
 of a reduction tree.
 """
@@ -26,7 +26,7 @@ WEIGHTS = (1, 2, 3)
 #: Documents in a block, and open documents that one node of the tree combines.
 BLOCK_ROWS = 4_000
 
-_SETTLED = f"{ROW} long, doc_id long, source string, size long, source_size long, target double, block long, copies long, part double"
+_SETTLED = f"{ROW} long, digest long, doc_id long, source string, size long, source_size long, target double, block long, copies double"
 
 
 def count_words(text: Column) -> Column:
@@ -56,46 +56,54 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     return levels.select("source", "source_size", "n_docs", target.alias("target"))
 
 
-def settle(parts: np.ndarray, sizes: np.ndarray, rng: random.Random) -> tuple[np.ndarray, int | None]:
-    """Rounds fractions to 0 or 1 in pairs; also says which one is left open, if any.
+def settle(copies: np.ndarray, sizes: np.ndarray, rng: random.Random) -> np.ndarray:
+    """Rounds copy numbers to integers, one after the other; at most one stays open.
 
-    Moving word mass between two documents keeps parts * sizes in sum. The chance of either
-    direction is such that no document's expected part changes.
+    sizes are in descending order. The largest open document trades word mass with all smaller ones as if they
+    were one, until it is whole, so that the last one open is among the smallest. The smaller ones keep between
+    the integers next to them where that is enough, and between 0 and MOST_COPIES where it isn't. If they are too
+    small even then, the document trades with the next largest until one of the two is whole. Either way
+    copies * sizes stays the same in sum, and the chances of the two directions are such that no document's
+    expected copies change.
     """
-    parts, left = parts.tolist(), None
-    sizes = sizes.tolist()
-    for k, part in enumerate(parts):
-        if part <= 0 or part >= 1:
-            continue
-        if left is None:
-            left = k
-            continue
-        mine, ratio = parts[left], sizes[k] / sizes[left]
-        up, down = min(1 - mine, part * ratio), min(mine, (1 - part) * ratio)
-        if rng.random() * (up + down) < down:
-            if 1 - mine <= part * ratio:
-                parts[left], parts[k] = 1.0, part - up / ratio
-            else:
-                parts[left], parts[k] = mine + up, 0.0
-        elif mine <= (1 - part) * ratio:
-            parts[left], parts[k] = 0.0, part + down / ratio
+    copies, sizes = copies.astype(np.float64), sizes.astype(np.float64)
+    places = np.flatnonzero(copies != np.floor(copies))
+    while len(places) > 1:
+        first, others = places[0], places[1:]
+        least, rest = np.floor(copies[first]), copies[others]
+        part = copies[first] - least
+        for low, high in ((np.floor(rest), np.ceil(rest)), (0, MOST_COPIES)):
+            # How much of itself each of the others can trade, whichever direction is drawn.
+            room = np.minimum((rest - low) / (1 - part), (high - rest) / part)
+            enough = room @ sizes[others] / sizes[first]
+            if enough >= 1:
+                break
+        if enough >= 1:
+            more = rng.random() < part
+            copies[first] = least + more
+            copies[others] = rest - ((1 - part) if more else -part) * room / enough
         else:
-            parts[left], parts[k] = mine - down, 1.0
-        open_ = [i for i in (left, k) if 1e-12 < parts[i] < 1 - 1e-12]
-        for i in {left, k} - set(open_):
-            parts[i] = float(round(parts[i]))
-        left = open_[0] if open_ else None
-    return np.array(parts), left
+            second, ratio = others[0], sizes[others[0]] / sizes[first]
+            other = copies[second] - np.floor(copies[second])
+            up, down = min(1 - part, other * ratio), min(part, (1 - other) * ratio)
+            change = up if rng.random() * (up + down) < down else -down
+            copies[first] += change
+            copies[second] -= change / ratio
+        whole = np.round(copies[places])
+        done = np.abs(copies[places] - whole) < 1e-9
+        copies[places[done]] = whole[done]
+        places = places[~done]
+    return copies
 
 
 def _settle_block(level: int, seed: int):
     def run(table: pa.Table) -> pa.Table:
-        # Large documents first: the document left open at the end is then likely a small one.
-        table = table.sort_by([("size", "descending"), ("doc_id", "ascending"), (ROW, "ascending")])
+        # Rows with one id and the same text may change places; all others have a fixed one, so that reruns agree.
+        table = table.sort_by([("size", "descending"), ("doc_id", "ascending"), ("digest", "ascending")])
         sizes = table["size"].to_numpy()
         key = (seed, level, table["source"][0].as_py(), table["block"][0].as_py())
-        parts, _ = settle(table["part"].to_numpy(), sizes, random.Random(repr(key)))
-        return table.set_column(table.schema.get_field_index("part"), "part", pa.array(parts, pa.float64()))
+        copies = settle(table["copies"].to_numpy(), sizes, random.Random(repr(key)))
+        return table.set_column(table.schema.get_field_index("copies"), "copies", pa.array(copies, pa.float64()))
 
     return run
 
@@ -113,7 +121,7 @@ def mix(spark: SparkSession, docs: DataFrame, seed: int = 1) -> DataFrame:
 
 def _copies(spark: SparkSession, docs: DataFrame, seed: int) -> DataFrame:
     """The result of mix with the key of each row."""
-    sizes = save(spark, docs.select(ROW, "doc_id", "source", count_words(F.col("text")).alias("size")), "sizes")
+    sizes = save(spark, docs.select(ROW, F.xxhash64("text").alias("digest"), "doc_id", "source", count_words(F.col("text")).alias("size")), "sizes")
     targets = save(spark, source_targets(sizes), "targets")
     most = targets.agg(F.max("n_docs")).first()[0] or 0
     share = F.coalesce(F.least(F.col("target") / F.col("source_size"), F.lit(float(MOST_COPIES))), F.lit(0.0))
@@ -121,10 +129,9 @@ def _copies(spark: SparkSession, docs: DataFrame, seed: int) -> DataFrame:
     rows = sizes.join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name")))
     blocks = F.ceil(F.col("n_docs") / BLOCK_ROWS)
     rows = rows.select(
-        ROW, "doc_id", "source", "size", "source_size", "target",
-        F.pmod(F.xxhash64(F.coalesce("doc_id", ROW)), blocks).alias("block"),
-        F.floor(share).alias("copies"),
-        F.when(F.col("size") > 0, share - F.floor(share)).otherwise(0.0).alias("part"),
+        ROW, "digest", "doc_id", "source", "size", "source_size", "target",
+        F.pmod(F.xxhash64("doc_id", "digest"), blocks).alias("block"),
+        F.when(F.col("size") > 0, share).otherwise(F.floor(share)).cast("double").alias("copies"),
     )
     width, level, settled = -(-most // BLOCK_ROWS), 0, []
     while True:
@@ -132,13 +139,13 @@ def _copies(spark: SparkSession, docs: DataFrame, seed: int) -> DataFrame:
         rows = save(spark, rows.groupBy("source", "block").applyInArrow(run, _SETTLED), "mix")
         if width <= 1:
             break
-        is_open = (F.col("part") > 0) & (F.col("part") < 1)
+        is_open = F.col("copies") != F.floor("copies")
         settled.append(rows.where(~is_open))
         rows = rows.where(is_open).withColumn("block", F.floor(F.col("block") / BLOCK_ROWS))
         width, level = -(-width // BLOCK_ROWS), level + 1
     for more in settled:
         rows = rows.union(more)
-    copies = F.col("copies") + F.round("part").cast("long")
+    copies = F.round("copies").cast("long")
     return rows.select(ROW, "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"))
 
 

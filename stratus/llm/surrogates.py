@@ -60,8 +60,11 @@ PATTERNS = {
     rf"\s(?:(?:van|von|de|der|den|la|da|di)\s){{0,3}}{_SURNAME}|(?:(?:{_TITLES})\.?\s)+{_SURNAME})",
 }
 ANY = "|".join(PATTERNS.values())
-#: Every entity but a person has one of these characters; most texts have none and need no closer look.
-_SIGNS = "[0-9@=:]"
+#: Every entity but a person has one of these signs; most texts have none and need no closer look.
+_SIGNS = "[0-9@=:]|AKIA|ASIA"
+#: Draws for an entity before its surrogate grows by a character. Short names and numbers have few surrogates, of
+#: which some are taken; each longer one has many times as many, so the draws soon end.
+DRAWS_PER_LENGTH = 3
 #: The beginning of an entity that stays as it is.
 _FIXED = {
     "secret": r"^[^=:]+[=:]\s*\\?[\"']?",
@@ -126,7 +129,8 @@ def _with_entities(docs: DataFrame) -> DataFrame:
 def surrogate(kind: Column, core: Column, attempt: Column, key: str) -> Column:
     """The surrogate of a core: every letter and digit is drawn anew, in its case and script.
 
-    The draws depend on the key, the kind, the attempt and the core in lower case.
+    The draws depend on the key, the kind, the attempt and the core in lower case. After every DRAWS_PER_LENGTH
+    attempts the surrogate is a character longer than the core, but for an IP address.
     """
     latin, cyrillic = _LETTERS
     digest = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, attempt.cast("string"), F.lower(core)).cast("binary"), 256)
@@ -147,6 +151,8 @@ def surrogate(kind: Column, core: Column, attempt: Column, key: str) -> Column:
     def characters(seed: Column) -> Column:
         # Hexadecimal digits stay such; the last label of a mail address stays as it is.
         body = F.when(kind == "email", F.regexp_extract(core, r"^(.*)\.[^.]*$", 1)).otherwise(core)
+        more = F.repeat(F.regexp_extract(body, r"([0-9\p{L}])[^0-9\p{L}]*$", 1), F.floor(attempt / DRAWS_PER_LENGTH).cast("int"))
+        body = F.when(attempt >= DRAWS_PER_LENGTH, F.concat(body, more)).otherwise(body)
         drawn = let(
             core.rlike("^[0-9a-f]{16,}$"),
             lambda small: F.transform(F.split(body, "", -1), lambda c, i: let(F.xxhash64(seed, i), lambda d: letter(c, d, small))),
@@ -178,9 +184,9 @@ def _given_name(fixed: Column, key: str) -> Column:
 
 
 def _redrawn(spark: SparkSession, docs: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """The entities of every document, and the attempts of those whose first surrogate was not free."""
-    found = _with_entities(docs).select("doc_id", F.explode("entities").alias("e"))
-    mentions = found.select("doc_id", "e.kind", F.lower("e.core").alias("core")).distinct()
+    """The entities of every text (known by its hash), and the attempts of those whose first surrogate was not free."""
+    found = _with_entities(docs).select(F.xxhash64("text").alias("of"), F.explode("entities").alias("e"))
+    mentions = found.select("of", "e.kind", F.lower("e.core").alias("core")).distinct()
     # A value of signs alone, such as a masked password, is its own surrogate.
     mentions = save(spark, mentions.where(F.col("core").rlike(r"[0-9\p{L}]")), "entities")
     entities = mentions.select("kind", "core").distinct().withColumn("attempt", F.lit(0))
@@ -210,8 +216,8 @@ def replace_entities(spark: SparkSession, docs: DataFrame, key: str) -> DataFram
     attempts = F.lit(None).cast("map<string,int>")
     if not redrawn.isEmpty():
         entry = F.struct(F.concat_ws("\x1f", "kind", "core"), "attempt")
-        own = mentions.join(redrawn, ["kind", "core"]).groupBy(F.col("doc_id").alias("of")).agg(F.map_from_entries(F.collect_set(entry)).alias("attempts"))
-        docs = docs.join(own, F.col("doc_id").eqNullSafe(F.col("of")), "left")
+        own = mentions.join(redrawn, ["kind", "core"]).groupBy("of").agg(F.map_from_entries(F.collect_set(entry)).alias("attempts"))
+        docs = docs.join(own, F.xxhash64("text") == F.col("of"), "left")
         attempts = F.col("attempts")
 
     def replaced(e: Column) -> Column:

@@ -8,17 +8,18 @@ the compression ratio itself, since endless repetition shrinks to nothing with a
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratus.llm.linear_models import fit_logistic, logistic, sample_texts
+from stratus.llm.linear_models import fit_logistic, logistic, sample_labelled
 
 #: Labelled documents used for fitting: half for the dictionaries, half for the calibration.
 LABELLED_ROWS = 6000
@@ -26,6 +27,8 @@ PIECE_BYTES = 2048
 #: Pieces of each text that the dictionaries learn from.
 DICTIONARY_PIECES = 8
 DICTIONARY_BYTES = 112_640
+#: Labelled texts of either kind that each step of the fitting needs.
+LEAST_TEXTS = 5
 LEVEL = 3
 
 
@@ -74,6 +77,8 @@ class QualityModel:
         return np.array(out).reshape(-1, 5)
 
     def score(self, texts: Iterable[str | None]) -> np.ndarray:
+        if not self.weights.any():
+            return np.full(len(texts), 0.5)
         x = self.features(texts)
         return logistic(x @ self.weights[:-1] + self.weights[-1])
 
@@ -81,24 +86,42 @@ class QualityModel:
 def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS, pieces_per_text: int = DICTIONARY_PIECES) -> QualityModel:
     """Learns from at most ``rows`` documents (doc_id, text) with labels (doc_id, label: 1 good, 0 bad).
 
-    Each label has half of these rows where there are enough. Both labels are needed. The dictionaries
-    learn from ``pieces_per_text`` pieces of PIECE_BYTES of each text, spread over the whole of it.
+    Each label has half of these rows where there are enough. One half of them builds the dictionaries, from
+    ``pieces_per_text`` pieces of PIECE_BYTES of each text, spread over the whole of it; the other half, compressed
+    whole on the executors, calibrates the score. With fewer than LEAST_TEXTS texts of either label in a half, the
+    model gives every text the score 0.5.
     """
-    table = sample_texts(docs, labels, [1, 0], rows // 2)
-    found = [table.filter(pc.field("label") == k)["text"].to_pylist() for k in (1, 0)]
-    if min(map(len, found)) < 20:
-        raise ValueError("at least 20 labelled texts of either kind are needed")
+    sample = sample_labelled(docs, labels.where("label IN (0, 1)"), rows // 2).withColumn("label", F.col("label").cast("int"))
+    first_half = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(2)) == 0
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pieces = [spread(_pieces(text), pieces_per_text) for text in batch.column("text").cast(pa.large_binary()).to_pylist()]
+            yield batch.drop_columns(["text"]).append_column("pieces", pa.array(pieces, pa.list_(pa.binary())))
+
+    learned = sample.where(first_half).mapInArrow(cut, "doc_id long, label int, pieces array<binary>").toArrow().sort_by("doc_id")
+    found = [learned.filter(pc.field("label") == k)["pieces"].to_pylist() for k in (1, 0)]
+    if min(map(len, found)) < LEAST_TEXTS:
+        return QualityModel(b"", b"", np.zeros(6))
     books = []
     for texts in found:
-        pieces = [p for text in texts[::2] for p in spread(_pieces(text.encode()), pieces_per_text)]
+        pieces = [p for text in texts for p in text]
         try:
             books.append(zstandard.train_dictionary(DICTIONARY_BYTES, pieces).as_bytes())
         except zstandard.ZstdError:  # too little text to choose from: all of it is the dictionary
             books.append(b"".join(pieces)[-DICTIONARY_BYTES:])
     model = QualityModel(books[0], books[1], np.zeros(6))
-    x = model.features([t for texts in found for t in texts[1::2]])
-    y = np.repeat([1.0, 0.0], [len(found[0][1::2]), len(found[1][1::2])])
-    model.weights = fit_logistic(x, y)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features = model.features(batch.column("text").to_pylist()).tolist()
+            yield batch.drop_columns(["text"]).append_column("features", pa.array(features, pa.list_(pa.float64())))
+
+    measured = sample.where(~first_half).mapInArrow(measure, "doc_id long, label int, features array<double>").toArrow().sort_by("doc_id")
+    labels_found = measured["label"].to_numpy()
+    if min((labels_found == k).sum() for k in (0, 1)) < LEAST_TEXTS:
+        return model
+    model.weights = fit_logistic(np.array(measured["features"].to_pylist()), labels_found.astype(float))
     return model
 
 

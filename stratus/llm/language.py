@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratus.llm.common import slices, utf8
-from stratus.llm.linear_models import fit_svm, logistic, sample_texts
+from stratus.llm.common import slices
+from stratus.llm.linear_models import fit_svm, logistic, sample_labelled
 
 #: Families of languages by ISO 639-1 code. Any other language is a family of its own.
 FAMILIES = {
@@ -73,6 +73,8 @@ class LanguageModel:
     def predict(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Language and score (0 to 1) of each lower-case text."""
         n = len(offsets) - 1
+        if not self.families:
+            return np.full(n, UNKNOWN, object), np.zeros(n)
         slots = trigrams(data) if len(data) > 2 else np.zeros(0, np.uint32)
         ends = np.maximum(offsets[1:] - 2, offsets[:-1])
         ends, starts = np.minimum(ends, len(slots)), np.minimum(offsets[:-1], len(slots))
@@ -96,21 +98,34 @@ class LanguageModel:
 _SCALE = 20.0
 
 
+def _shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The trigrams of every text of three bytes or more, with their scaled shares."""
+    for batch in batches:
+        lower = batch.set_column(batch.schema.get_field_index("text"), "text", pc.utf8_lower(batch.column("text")))
+        for rows, data, offsets in slices([lower]):
+            long = np.flatnonzero(np.diff(offsets) > 2)
+            found = [np.unique(trigrams(data[offsets[k] : offsets[k + 1]]), return_counts=True) for k in long]
+            slots = pa.array([slot.astype(np.int32) for slot, _ in found], pa.list_(pa.int32()))
+            shares = pa.array([(_SCALE * n / n.sum()).astype(np.float32) for _, n in found], pa.list_(pa.float32()))
+            kept = rows.take(pa.array(long))
+            yield pa.RecordBatch.from_arrays([kept.column("doc_id"), kept.column("label"), slots, shares], ["doc_id", "label", "slots", "shares"])
+
+
 def fit_language(labelled: DataFrame, rows: int = ROWS_PER_LANGUAGE) -> LanguageModel:
     """Learns from columns doc_id, text and lang; reads at most ``rows`` texts of each language.
 
-    Rows without lang, and texts without a letter, teach nothing.
+    Rows without lang, and texts under three bytes, teach nothing. Whole texts are counted on the executors, which
+    send the trigrams that occur. A model that has learned no language takes every text for UNKNOWN.
     """
-    labels = labelled.where("lang IS NOT NULL").select("doc_id", F.col("lang").alias("label"))
-    languages = sorted(r["label"] for r in labels.select("label").distinct().collect())
-    if not languages:
-        raise ValueError("there are no texts with a language")
-    features, table = {}, sample_texts(labelled, labels, languages, rows)
-    for language in languages:
-        texts = table.filter(pc.field("label") == language)["text"]
-        data, offsets = utf8(pc.utf8_lower(texts))
-        found = [np.bincount(trigrams(data[a:b]), minlength=1 << _BITS) for a, b in zip(offsets[:-1], offsets[1:]) if b - a > 2]
-        features[language] = np.array([_SCALE * f / f.sum() for f in found], np.float32).reshape(-1, 1 << _BITS)
+    labels = labelled.select("doc_id", F.col("lang").alias("label"))
+    table = sample_labelled(labelled, labels, rows).mapInArrow(_shares, "doc_id long, label string, slots array<int>, shares array<float>").toArrow()
+    features = {}
+    for language in sorted(pc.unique(table["label"]).to_pylist()):
+        own = table.filter(pc.field("label") == language).sort_by("doc_id")
+        features[language] = np.zeros((len(own), 1 << _BITS), np.float32)
+        texts = np.repeat(np.arange(len(own)), pc.list_value_length(own["slots"]).to_numpy())
+        features[language][texts, pc.list_flatten(own["slots"]).to_numpy()] = pc.list_flatten(own["shares"]).to_numpy()
+    languages = list(features)
     families: dict[str, list[str]] = {}
     for language in languages:
         families.setdefault(_family(language), []).append(language)

@@ -2,41 +2,25 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-#: Of texts over so many characters, LONG_PIECES pieces of PIECE_LENGTH characters are learned from, which
-#: bounds what the driver receives.
-LONGEST_TEXT = 50_000
-LONG_PIECES = 20
-PIECE_LENGTH = 1_000
-
-
-def shortened(text: Column) -> Column:
-    """A text; of a long one, pieces at even distances from its beginning to its end."""
-    last = F.char_length(text).cast("long") - PIECE_LENGTH
-    places = F.array(*(F.floor(last * k / (LONG_PIECES - 1)).cast("int") + 1 for k in range(LONG_PIECES)))
-    pieces = F.transform(places, lambda place: F.substr(text, place, F.lit(PIECE_LENGTH)))
-    return F.when(F.char_length(text) > LONGEST_TEXT, F.array_join(pieces, " ")).otherwise(text)
-
-
-def sample_texts(docs: DataFrame, labels: DataFrame, values: list, rows: int) -> pa.Table:
-    """Texts to learn from: at most ``rows`` for each label value, the same in every run.
+def sample_labelled(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
+    """Whole texts to learn from: at most ``rows`` for each label, the same in every run.
 
-    docs has doc_id and text, labels doc_id and label. The documents are chosen by their ids alone; only
-    chosen texts move, long ones shortened. Returns doc_id, label and text in order of doc_id.
+    docs has doc_id and text, labels doc_id and label. The documents are drawn by a hash of their ids: first about
+    half as many again as are needed, of which those with the smallest hashes stay. Returns doc_id, label and
+    text; null labels and null texts are left out.
     """
-    labels = labels.select("doc_id", "label")
-    chosen = [labels.where(F.col("label") == v).orderBy(F.xxhash64("doc_id", F.lit(17)), "doc_id").limit(rows) for v in values]
-    texts = docs.select("doc_id", "text").where(F.col("text").isNotNull())
-    # At most rows * len(values) ids, so they fit every executor.
-    found = texts.join(F.broadcast(reduce(DataFrame.union, chosen)), "doc_id")
-    return found.select("doc_id", "label", shortened(F.col("text")).alias("text")).toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
+    labels = labels.where("label IS NOT NULL").select("doc_id", "label", F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(17)), 1).alias("draw"))
+    shares = labels.groupBy("label").agg(((1.5 * rows + 100) / F.count("*") * 2.0**63).alias("below"))
+    drawn = labels.join(F.broadcast(shares), "label").where("draw < below")
+    place = F.row_number().over(Window.partitionBy("label").orderBy("draw", "doc_id"))
+    # At most ``rows`` ids for each label, so they fit every executor.
+    chosen = drawn.withColumn("place", place).where(F.col("place") <= rows).select("doc_id", "label")
+    return docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "label", "text")
 
 
 def remainder(column: str, parts: int) -> Column:

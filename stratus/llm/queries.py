@@ -68,7 +68,7 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def grade_toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Expected severity of toxic language in every document."""
-    model = toxicity.fit_toxicity(_table(spark, folder, "documents"), _labels(spark, folder, "toxic"))
+    model = toxicity.fit_toxicity(spark, _table(spark, folder, "documents"), _labels(spark, folder, "toxic"))
     return toxicity.grade_toxicity(model, _table(spark, folder, "documents"))
 
 
@@ -96,9 +96,11 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
 def replace_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with surrogates in place of personal data and secrets.
 
-    The key comes from the environment variable SURROGATE_KEY; without it, a fixed key for trials is used.
+    The key comes from the environment variable SURROGATE_KEY, which has to be set.
     """
-    return surrogates.replace_entities(spark, _table(spark, folder, "documents"), os.environ.get("SURROGATE_KEY", "trial"))
+    if not (key := os.environ.get("SURROGATE_KEY")):
+        raise ValueError("set SURROGATE_KEY to the secret key of the surrogates")
+    return surrogates.replace_entities(spark, _table(spark, folder, "documents"), key)
 
 
 def find_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:

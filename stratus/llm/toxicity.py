@@ -13,11 +13,12 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stratus.llm.common import slices, utf8
+from stratus.llm.common import save, slices
 from stratus.llm.hashing import NOT_LETTERS, hash_words
-from stratus.llm.linear_models import logistic, sample_texts
+from stratus.llm.linear_models import logistic, sample_labelled
 
 #: Labelled documents that the model learns from: half toxic, half not, where there are enough.
 LABELLED_ROWS = 12_000
@@ -96,40 +97,56 @@ def fit_thresholds(pairs: np.ndarray, grades: np.ndarray, n_features: int, penal
     return values[:n_features], values[n_features] + np.r_[0, np.cumsum(gaps)]
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, graded: bool = False, rows: int = LABELLED_ROWS) -> ToxicityModel:
-    """Learns from at most ``rows`` documents (doc_id, text) with labels (doc_id, label).
+def _text_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different features of every text."""
+    for rows, data, offsets in slices(batches):
+        hashes, owners = _tokens(data, offsets)
+        pairs = np.unique(np.stack([np.repeat(owners, hashes.shape[1]).astype(np.uint64), hashes.ravel()], 1), axis=0)
+        bounds = np.searchsorted(pairs[:, 0], np.arange(rows.num_rows + 1, dtype=np.uint64)).astype(np.int32)
+        features = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.ascontiguousarray(pairs[:, 1]).view(np.int64)))
+        yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("label"), features], ["doc_id", "label", "features"])
+
+
+def _marked(texts: DataFrame) -> np.ndarray:
+    """Sorted hashes of the features that are far more frequent in toxic texts than in others."""
+    counts = texts.agg(F.count_if(F.col("label") > 0), F.count_if(F.col("label") == 0)).first()
+    if not all(counts):
+        return np.zeros(0, np.uint64)
+    found = texts.select((F.col("label") > 0).alias("bad"), F.explode("features").alias("feature"))
+    found = found.groupBy("feature").agg(F.count_if(F.col("bad")).alias("toxic"), F.count_if(~F.col("bad")).alias("clean"))
+    lifted = F.col("toxic") / counts[0] >= LEAST_LIFT * (F.col("clean") + 0.5) / counts[1]
+    chosen = found.where(lifted & (F.col("toxic") >= LEAST_TEXTS)).select("feature").toArrow()["feature"]
+    return np.sort(chosen.to_numpy().view(np.uint64))
+
+
+def fit_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame, graded: bool = False, rows: int = LABELLED_ROWS) -> ToxicityModel:
+    """Learns from at most ``rows`` documents (doc_id, text) with labels (doc_id, label), over their whole texts.
 
     With graded, labels are grades from 0 to GRADES. Otherwise they are 0 or 1, and toxic texts are graded
     by how many marked words they hold: those are words far more frequent in toxic texts, and their
-    terciles are the grades 1 to 3.
+    terciles are the grades 1 to 3. Features are found and counted on the executors; the driver gets the marked
+    ones that each text has. Without texts of both kinds the model takes every text for harmless.
     """
-    values = range(GRADES + 1) if graded else (0, 1)
-    table = sample_texts(docs, labels, [*values], rows // len(values))
-    found = [table.filter(test) for test in (pc.field("label") > 0, pc.field("label") == 0)]
-    if not min(map(len, found)):
-        raise ValueError("texts of both kinds are needed")
-    sides = []
-    for table in found:
-        hashes, owners = _tokens(*utf8(table["text"]))
-        own = np.unique(np.stack([np.repeat(owners, hashes.shape[1]).astype(np.uint64), hashes.ravel()], 1), axis=0)
-        sides.append(np.unique(own[:, 1], return_counts=True))
-    (features, toxic), (others, clean) = sides
-    place = np.minimum(np.searchsorted(others, features), len(others) - 1)
-    usual = np.where(others[place] == features, clean[place], 0)
-    marked = (toxic >= LEAST_TEXTS) & (toxic / len(found[0]) >= LEAST_LIFT * (usual + 0.5) / len(found[1]))
-    chosen = features[marked]
-    model = ToxicityModel(chosen, np.zeros(len(chosen)), np.zeros(1))
-    pairs = [model.found(*utf8(table["text"])) for table in found]
-    if graded:
-        grades = np.concatenate([table["label"].to_numpy() for table in found]).astype(int)
-    else:
-        marks = np.bincount(pairs[0][:, 0], minlength=len(found[0]))
-        cuts = np.quantile(marks, np.arange(1, GRADES) / GRADES)
-        grades = np.r_[1 + np.searchsorted(cuts, marks, "left"), np.zeros(len(found[1]), int)]
-        grades = np.unique(grades, return_inverse=True)[1]  # equal terciles leave no empty grade
-    both = np.concatenate([pairs[0], pairs[1] + [len(found[0]), 0]]).astype(np.int64)
-    weights, thresholds = fit_thresholds(both, grades, len(chosen))
-    return ToxicityModel(chosen, weights, thresholds)
+    sample = sample_labelled(docs, labels, rows // (GRADES + 1 if graded else 2)).withColumn("label", F.col("label").cast("int"))
+    texts = save(spark, sample.mapInArrow(_text_features, "doc_id long, label int, features array<long>"), "toxic-features")
+    marked = _marked(texts)
+    if not len(marked):
+        return ToxicityModel(marked, np.zeros(0), np.full(1, np.inf))
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = [np.flatnonzero(np.isin(marked, np.asarray(f.values).view(np.uint64))) for f in batch.column("features")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"), pa.array(own, pa.list_(pa.int64()))], ["doc_id", "label", "found"])
+
+    table = texts.mapInArrow(places, "doc_id long, label int, found array<long>").toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
+    grades, marks = table["label"].to_numpy().astype(int), pc.list_value_length(table["found"]).to_numpy()
+    pairs = np.stack([np.repeat(np.arange(len(marks)), marks), pc.list_flatten(table["found"]).to_numpy()], 1)
+    if not graded:
+        cuts = np.quantile(marks[grades > 0], np.arange(1, GRADES) / GRADES)
+        grades = np.where(grades > 0, 1 + np.searchsorted(cuts, marks, "left"), 0)
+    grades = np.unique(grades, return_inverse=True)[1]  # no empty grade, from equal terciles or missing labels
+    weights, thresholds = fit_thresholds(pairs, grades, len(marked))
+    return ToxicityModel(marked, weights, thresholds)
 
 
 def grade_toxicity(model: ToxicityModel, docs: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stratus.functions import jsontext as J
 from stratus.functions import stats as S
 from stratus.functions.timestamps import day_bucket, hour_bucket
+from stratus.operators.courses import exact_quantiles
 from stratus.operators.responses import ok_responses, parse_bodies
 
 _HOUR_SECONDS = 3600
@@ -70,15 +71,8 @@ def local_hour_temperature_profile(raw: DataFrame, responses: DataFrame) -> Data
 
 
 def _quartiles(raw: DataFrame) -> DataFrame:
-    """Exact quartiles of the temperature of each city: _city, q1, q3.
-
-    Equal temperatures are counted first, so a busy city costs as many entries as it has different ones.
-    """
-    counts = raw.filter(F.col("temperature").isNotNull()).groupBy("city", "temperature").agg(F.count(F.lit(1)).alias("_n"))
-    quartiles = counts.groupBy(F.col("city").alias("_city")).agg(
-        F.percentile("temperature", [0.25, 0.75], F.col("_n")).alias("_q")
-    )
-    return quartiles.select("_city", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
+    """Exact lower and upper quartile of each city's temperatures."""
+    return exact_quantiles(raw, "temperature", {"q1": 0.25, "q3": 0.75}).select(F.col("city").alias("_city"), "q1", "q3")
 
 
 def _with_outlier_mark(raw: DataFrame, reach: int) -> DataFrame:

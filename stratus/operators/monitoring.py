@@ -269,3 +269,16 @@ def delivery_audit(polled: DataFrame, published: DataFrame, stored: DataFrame) -
         *[F.sum(s).cast("long").alias(s) for s in stages],
         *[F.count(F.when((F.col(a) == 1) & (F.col(b) == 0), F.lit(1))).alias(n) for n, (a, b) in lost.items()],
     )
+
+
+def lost_readings(polled: DataFrame, published: DataFrame, stored: DataFrame) -> DataFrame:
+    """Distinct readings that were polled or published but not stored; ``found_in`` says which stage still has them.
+
+    Readings without a temperature don't count. All stages are grouped by reading together, which needs no join
+    and takes NULLs as equal. A published reading is found in the topic, any other in the responses.
+    """
+    stages = {"responses": polled, "topic": published, "warehouse": stored}
+    marked = [rows.filter(F.col("temperature").isNotNull()).select(*READING_FIELDS, F.lit(k).alias("_stage")) for k, rows in enumerate(stages.values())]
+    furthest = marked[0].unionByName(marked[1]).unionByName(marked[2]).groupBy(*READING_FIELDS).agg(F.max("_stage").alias("_stage"))
+    names = F.array(*map(F.lit, stages))
+    return furthest.filter(F.col("_stage") < 2).select(*READING_FIELDS, names[F.col("_stage")].alias("found_in"))

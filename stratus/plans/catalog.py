@@ -1,46 +1,69 @@
-"""Named access: the warehouse table in the session catalog and the five views over it."""
+"""Named access: the warehouse table under one name, and the five views over it.
+
+The name of the warehouse table is a catalog view with nine described columns over the folder of its loads. Every
+query by name lists the folder anew, so appended loads show at once; a repair writes a new folder and moves the name
+there in one step. Jobs that load into the table ask ``open_table`` where it is.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.operators import views as V
-from stratus.schemas import LOAD_COLUMN, RAW_COLUMNS
+from stratus.plans.view_sql import VIEWS
+from stratus.schemas import RAW_COMMENTS, RAW_SCHEMA, RAW_TABLE_COMMENT
+from stratus.sources.warehouse import StoredTable, raw_table
 
+_LOCATION = "stratus.location"
 
-def register_views(spark: SparkSession, raw: DataFrame) -> list:
-    """Registers the five analytics views by name over ``raw`` and returns their names.
 
-    The views are plans, not copies: when ``raw`` reads a catalog table, rows appended to the
-    table show up in the views once the table is refreshed (see ``refresh_table``).
-    """
-    for name in V.VIEW_NAMES:
-        V.view(name, raw.select(*RAW_COLUMNS)).createOrReplaceTempView(name)
-    return list(V.VIEW_NAMES)
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def register_table_views(spark: SparkSession, table_name: str) -> list:
-    """Registers the views over the catalog table ``table_name``."""
-    return register_views(spark, spark.table(table_name))
+def show_table(spark: SparkSession, name: str, location: str, **properties: str) -> None:
+    """Makes ``name`` stand for the stored readings at ``location``, in one step for all readers."""
+    columns = ", ".join(f"`{f.name}` COMMENT {_quoted(RAW_COMMENTS[f.name])}" for f in RAW_SCHEMA.fields)
+    values = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in RAW_SCHEMA.fields)
+    noted = ", ".join(f"{_quoted(k)} = {_quoted(str(v))}" for k, v in {_LOCATION: location, **properties}.items())
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {name} ({columns}) COMMENT {_quoted(RAW_TABLE_COMMENT)} TBLPROPERTIES ({noted}) "
+        f"AS SELECT {values} FROM parquet.`{location}`"
+    )
 
 
-def refresh_table(spark: SparkSession, table_name: str) -> None:
-    """Makes loads written since the last look visible to queries and views over the table."""
-    spark.sql(f"ALTER TABLE {table_name} RECOVER PARTITIONS")
-    spark.catalog.refreshTable(table_name)
+def table_property(spark: SparkSession, name: str, key: str) -> str | None:
+    """A note kept with the declared table."""
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}.get(key)
 
 
-def show_table(spark: SparkSession, name: str, location: str) -> None:
-    """Makes ``name`` stand for the stored readings at ``location``, in one step for all readers."""
-    columns = ", ".join(f"`{c}`" for c in RAW_COLUMNS)
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{location}`")
+def create_raw_table(spark: SparkSession, name: str, location: str) -> StoredTable:
+    """Declares the warehouse table with described columns and returns where to load; an existing one stays as it is."""
+    if not spark.catalog.tableExists(name):
+        raw_table(location).ensure(spark)
+        show_table(spark, name, location)
+    return open_table(spark, name)
+
+
+def open_table(spark: SparkSession, name: str) -> StoredTable:
+    """The stored table that ``name`` stands for at present."""
+    return raw_table(table_property(spark, name, _LOCATION))
+
+
+def register_views(spark: SparkSession, table_name: str) -> list:
+    """Registers the five analytics views by name over the named table and returns their names.
+
+    They are SQL text, so each query reads the rows that the table has then.
+    """
+    for name, text in VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {text.format(table=table_name)}")
+    return list(VIEWS)
 
 
 def data_dictionary(spark: SparkSession, table_name: str) -> DataFrame:
     """One row per column of a declared table: its place, type and description, and the rows that fill it."""
     table = spark.table(table_name)
-    fields = [f for f in table.schema.fields if f.name != LOAD_COLUMN]
+    fields = table.schema.fields
     filled = table.agg(*[F.count(f.name).alias(f.name) for f in fields])
     entries = [
         F.struct(

@@ -18,8 +18,10 @@ from pyspark.sql import types as T
 from stratus.operators import messages as M
 from stratus.operators import responses as R
 from stratus.operators import views as V
+from stratus.operators.cities import city_spellings, respell_cities
+from stratus.operators.monitoring import lost_readings
 from stratus.operators.partitioning import spread_small_input
-from stratus.plans.catalog import show_table
+from stratus.plans.catalog import open_table, show_table
 from stratus.schemas import (
     AUDIT_COLUMNS,
     FAILURE_COLUMNS,
@@ -35,7 +37,7 @@ from stratus.schemas import (
 from stratus.sources.export import VIEW_TIMESTAMP_FORMAT, export_raw_csv, write_csv
 from stratus.sources.keyed_store import KeyedStore
 from stratus.sources.topic import Topic, publish_messages, subscribe_messages
-from stratus.sources.warehouse import ROWS_PER_FILE, StoredTable, new_load_id
+from stratus.sources.warehouse import ROWS_PER_FILE, StoredTable, new_load_id, raw_table
 
 
 def failure_table(location: str) -> StoredTable:
@@ -149,20 +151,56 @@ def verdict_table(location: str) -> StoredTable:
     return StoredTable(location, T.StructType(record + fields + list(READING_SCHEMA.fields)))
 
 
-def repair_table(spark: SparkSession, name: str, table: StoredTable, location: str) -> int:
-    """Replaces the readings that ``name`` stands for by those of ``table`` without exact copies.
+def _replace_table(spark: SparkSession, name: str, rows: DataFrame, location: str, **notes: str) -> None:
+    """Makes ``rows`` the declared table: they are written whole to the new folder ``location`` before the name
+    moves there, so a failed run leaves the old table in use. Its files stay. No load may run meanwhile."""
+    raw_table(location).write_load(rows, "repaired")
+    show_table(spark, name, location, **notes)
 
-    The repaired table is written whole to the new folder ``location`` before the name moves there, so a
-    failed run leaves the old table in use; its files stay. No load may run meanwhile. Returns how many
-    copies were left out.
+
+def repair_table(spark: SparkSession, name: str, location: str) -> int:
+    """Rewrites the declared table without exact copies of readings and returns how many were left out.
+
+    The number is also kept with the table, as its property ``copies_removed``.
     """
-    repaired = StoredTable(location, RAW_SCHEMA)
-    repaired.write_load(table.scan(spark).distinct(), "repaired")
-    removed = table.scan(spark).count() - repaired.scan(spark).count()
-    show_table(spark, name, location)
+    before = open_table(spark, name).scan(spark)
+    counted = before.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        removed = counted.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0))).first()[0]
+        _replace_table(spark, name, counted.select(*RAW_COLUMNS), location, copies_removed=str(removed))
+    finally:
+        counted.unpersist()
     return removed
 
 
+def unify_city_names(spark: SparkSession, name: str, location: str) -> DataFrame:
+    """Rewrites the declared table with one spelling for each city; returns the spellings replaced and their rows.
+
+    The report is also stored, beside the new table, under ``location``-spellings.
+    """
+    rows = open_table(spark, name).scan(spark)
+    changed = f"{location}-spellings"
+    city_spellings(rows).write.parquet(changed)
+    spellings = spark.read.parquet(changed)
+    _replace_table(spark, name, respell_cities(rows, spellings), location)
+    return spellings
+
+
+def backfill_lost_readings(responses: DataFrame, messages: DataFrame, warehouse: StoredTable, report: str) -> DataFrame:
+    """Loads every reading that was polled or published but never stored, and returns those readings.
+
+    They are listed in the new folder ``report`` first and loaded from there in one load, which shows whole or not
+    at all. A second run finds them in the warehouse and appends nothing.
+    """
+    spark = responses.sparkSession
+    published = M.accepted_readings(M.classify_messages(messages), keys=False)
+    lost_readings(R.flatten_responses(responses), published, warehouse.scan(spark)).write.parquet(report)
+    lost = spark.read.parquet(report)
+    if not lost.isEmpty():
+        warehouse.append(M.stamp_processing(lost.select(*READING_FIELDS)), "backfill")
+    return lost
+
+
 def publish_readings(responses: DataFrame, topic: Topic, failures: StoredTable, load_id: str) -> None:
     """Producer step: readings of good responses go to the topic, failed polls to ``failures``.
 

@@ -13,22 +13,20 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.operators import climate
+from stratus.operators import climate, courses
 from stratus.operators import messages as M
 from stratus.operators import monitoring as Q
 from stratus.operators.partitioning import spread_small_input
 from stratus.operators import responses as R
 from stratus.operators import views as V
-from stratus.plans import jobs
-from stratus.plans.catalog import data_dictionary, refresh_table, register_views, view_row_counts
+from stratus.plans import catalog, jobs
 from stratus.schemas import RAW_SCHEMA, READING_FIELDS
 from stratus.session import run_folder
 from stratus.sources import export as E
 from stratus.sources.responses import read_responses
 from stratus.sources.topic import Topic, read_topic_table, subscribe_messages
 from stratus.sources.topic import publish_messages as publish_to_topic
-from stratus.sources.warehouse import append_raw, raw_table, read_raw, scan_raw
-from stratus.sources.warehouse import create_raw_table as declare_raw_table
+from stratus.sources.warehouse import StoredTable, append_raw, raw_table, read_raw, scan_raw
 
 # Split point of the incremental hourly refresh: rows processed before it are stored first.
 REFRESH_CUT = dt.datetime(2026, 10, 15, tzinfo=dt.timezone.utc)
@@ -227,15 +225,39 @@ def reprocess_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return verdicts.scan(spark).drop("value")
 
 
+def _declared(spark: SparkSession, root: str, purpose: str) -> tuple[str, StoredTable]:
+    """Declares a new warehouse table and stores the readings in it: its name, and where it is."""
+    folder = run_folder(spark, purpose)
+    name = "raw_weather_" + folder.rsplit("-", 1)[1]
+    table = catalog.create_raw_table(spark, name, folder)
+    append_raw(table, _raw(spark, root))
+    return name, table
+
+
 def repair_warehouse_table(spark: SparkSession, root: str) -> DataFrame:
     """Replaces the warehouse table by one without the exact copies of retried loads, and returns it."""
-    folder = run_folder(spark, "repair")
-    name, table = "repaired_" + folder.rsplit("-", 1)[1], raw_table(f"{folder}/old", (table_path(root, "raw_weather"),))
-    table.ensure(spark)
-    jobs.repair_table(spark, name, table, f"{folder}/new")
+    name, table = _declared(spark, root, "repair")
+    jobs.repair_table(spark, name, f"{table.location}-repaired")
+    return spark.table(name)
+
+
+def unify_city_names(spark: SparkSession, root: str) -> DataFrame:
+    """Replaces the warehouse table by one in which each city has one spelling, and returns it."""
+    name, table = _declared(spark, root, "cities")
+    jobs.unify_city_names(spark, name, f"{table.location}-unified")
     return spark.table(name)
 
 
+def backfill_lost_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Loads readings that got lost between poll, topic and warehouse, and returns them with where they were found."""
+    responses = spread_small_input(read_responses(spark, table_path(root, "linked_responses")))
+    messages = spread_small_input(read_topic_table(spark, table_path(root, "linked_messages")))
+    folder = run_folder(spark, "backfill")
+    warehouse = raw_table(f"{folder}/raw_weather", (table_path(root, "linked_weather"),))
+    warehouse.ensure(spark)
+    return jobs.backfill_lost_readings(responses, messages, warehouse, f"{folder}/lost")
+
+
 # ------------------------------------------------------------------ warehouse table and views
 
 
@@ -280,18 +302,14 @@ def latest_reading_per_city(spark: SparkSession, root: str) -> DataFrame:
 
 
 def register_analytics_views(spark: SparkSession, root: str) -> DataFrame:
-    """Registers the five views by name and counts what querying each by name returns."""
-    return view_row_counts(spark, register_views(spark, _raw(spark, root)))
+    """Registers the five views by name over the warehouse table and counts what querying each by name returns."""
+    catalog.show_table(spark, "raw_weather", table_path(root, "raw_weather"))
+    return catalog.view_row_counts(spark, catalog.register_views(spark, "raw_weather"))
 
 
 def create_raw_table(spark: SparkSession, root: str) -> DataFrame:
     """Declares the warehouse table, stores the readings in it and returns its data dictionary."""
-    folder = run_folder(spark, "warehouse")
-    name, table = "raw_weather_" + folder.rsplit("-", 1)[1], raw_table(folder)
-    declare_raw_table(spark, name, table)
-    append_raw(table, _raw(spark, root))
-    refresh_table(spark, name)
-    return data_dictionary(spark, name)
+    return catalog.data_dictionary(spark, _declared(spark, root, "warehouse")[0])
 
 
 def incremental_hourly_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -324,6 +342,31 @@ def temperature_outliers(spark: SparkSession, root: str) -> DataFrame:
     return climate.temperature_outliers(_raw(spark, root))
 
 
+def exact_city_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact temperature quantiles of each city."""
+    return courses.exact_quantiles(_raw(spark, root), "temperature", {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95})
+
+
+def climate_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    """Readings and temperatures by city, month and condition, with subtotals at every level."""
+    return courses.climate_subtotals(_raw(spark, root))
+
+
+def time_weighted_hourly_means(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly mean temperature of each city, weighted by time instead of by poll."""
+    return courses.time_weighted_hourly_means(_raw(spark, root))
+
+
+def weather_regime_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which a city's temperature keeps its level."""
+    return courses.weather_regime_changes(_raw(spark, root))
+
+
+def frequent_condition_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Successions of weather conditions that recur on many days."""
+    return courses.frequent_condition_sequences(_raw(spark, root))
+
+
 def temperature_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Hourly temperature of each city for a week, with what was measured in it."""
     return climate.temperature_forecast(_raw(spark, root), FORECAST_START, FORECAST_HOURS)

@@ -20,9 +20,7 @@ from pyspark.sql import types as T
 from stratus.schemas import (
     LOAD_COLUMN,
     RAW_COLUMNS,
-    RAW_COMMENTS,
     RAW_SCHEMA,
-    RAW_TABLE_COMMENT,
     with_load_column,
 )
 
@@ -108,26 +106,3 @@ def scan_raw(table: StoredTable, spark: SparkSession) -> DataFrame:
 def append_raw(table: StoredTable, rows: DataFrame, prefix: str = "load") -> str:
     """Appends readings to the warehouse table as one all-or-nothing load; earlier rows are untouched."""
     return table.append(rows.select(*RAW_COLUMNS), prefix)
-
-
-def _sql_string(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def create_raw_table(spark: SparkSession, name: str, table: StoredTable) -> None:
-    """Declares the warehouse table in the session catalog, with column and table descriptions.
-
-    The catalog table points at the table's folder, so appended loads show up in queries by
-    name once the table is refreshed (``register_views`` does that).
-    """
-    table.ensure(spark)
-    cols = ",\n  ".join(
-        f"`{f.name}` {f.dataType.simpleString().upper()} COMMENT {_sql_string(RAW_COMMENTS[f.name])}"
-        for f in RAW_SCHEMA.fields
-    )
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} (\n  {cols},\n  `{LOAD_COLUMN}` STRING\n) USING parquet "
-        f"PARTITIONED BY (`{LOAD_COLUMN}`) LOCATION {_sql_string(table.location)} "
-        f"COMMENT {_sql_string(RAW_TABLE_COMMENT)}"
-    )
-    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")

@@ -13,7 +13,7 @@ from stratus.operators.monitoring import delivery_audit
 from stratus.plans import duckdb_sql as SQL
 from stratus.plans import jobs, queries
 from stratus.schemas import RAW_SCHEMA, READING_SCHEMA, TOPIC_SCHEMA
-from stratus.sources.warehouse import raw_table
+from stratus.plans.catalog import create_raw_table
 from stratus.streaming.live import refuse_foreign_store
 from tests.compare import assert_same_rows, duck
 
@@ -65,15 +65,14 @@ def test_reprocessing_twice_loads_once(spark, scratch):
 
 
 def test_repair_drops_exact_copies_only(spark, scratch):
-    table = raw_table(f"{scratch}/old")
+    table = create_raw_table(spark, "repaired_readings", f"{scratch}/old")
     row, other = ("A", 1.0, None, at(1, 1)), ("a", 1.0, None, at(1, 1))
     table.append(raw(spark, [row, row, other]))
     table.append(raw(spark, [row, (None, None, None, None), (None, None, None, None)]))
-    assert jobs.repair_table(spark, "repaired_readings", table, f"{scratch}/new") == 3
+    assert jobs.repair_table(spark, "repaired_readings", f"{scratch}/new") == 3
     assert sorted(str(r.city) for r in spark.table("repaired_readings").collect()) == ["A", "None", "a"]
     assert table.scan(spark).count() == 6
-    again = raw_table(f"{scratch}/new")
-    assert jobs.repair_table(spark, "repaired_readings", again, f"{scratch}/newer") == 0
+    assert jobs.repair_table(spark, "repaired_readings", f"{scratch}/newer") == 0
 
 
 def test_wind_episodes(spark):

@@ -12,9 +12,10 @@ from stratus.operators import monitoring
 from stratus.operators import views as V
 from stratus.plans import duckdb_sql as SQL
 from stratus.plans import queries as Q
-from stratus.plans.catalog import refresh_table, register_table_views, register_views, view_row_counts
+from stratus.plans import jobs
+from stratus.plans.catalog import create_raw_table, open_table, register_views, table_property, view_row_counts
 from stratus.schemas import RAW_SCHEMA
-from stratus.sources.warehouse import append_raw, create_raw_table, raw_table
+from stratus.sources.warehouse import append_raw
 
 
 def _t(h, m=0, s=0):
@@ -101,31 +102,33 @@ def test_latest(seven, spark):
     assert set(per_city) == {("A",), ("B",), ("C",), ("D",), (None,)}
 
 
-def test_registered_views_follow_appends(spark, scratch):
-    table = raw_table(f"{scratch}/raw")
-    create_raw_table(spark, "raw_weather_test", table)
-    names = register_table_views(spark, "raw_weather_test")
-    before = {r["view_name"]: r["row_count"] for r in view_row_counts(spark, names).collect()}
-    assert set(before.values()) == {0}
-    append_raw(table, spark.createDataFrame([r + (_t(15), _t(15, 1)) for r in SEVEN], RAW_SCHEMA))
-    refresh_table(spark, "raw_weather_test")
-    after = {r["view_name"]: r["row_count"] for r in view_row_counts(spark, names).collect()}
-    assert after == {
-        "hourly_temp_trend": 6,
-        "weather_condition_summary": 6,
-        "city_temperature_ranking": 5,
-        "wind_analysis": 5,
-        "humidity_temp_correlation": 6,
-    }
-    comments = {r["col_name"]: r["comment"] for r in spark.sql("DESCRIBE TABLE raw_weather_test").collect()}
-    assert comments["temperature"] == "Temperature of the air, °C; never missing"
-    spark.sql("DROP TABLE raw_weather_test")
+def _ordered(df):
+    return sorted(df.collect(), key=str)
+
 
+def test_one_name_for_declaring_loading_reading_and_repairing(spark, scratch):
+    name, rows = "raw_weather_test", spark.createDataFrame([r + (_t(15), _t(15, 1)) for r in SEVEN], RAW_SCHEMA)
+    table = create_raw_table(spark, name, f"{scratch}/raw")
+    views = register_views(spark, name)
+    assert spark.table(name).columns == RAW_SCHEMA.fieldNames()
 
-def test_register_views_by_name(seven, spark):
-    names = register_views(spark, seven)
-    assert spark.table("city_temperature_ranking").count() == 5
-    assert len(names) == 5
+    def counts():
+        return {r["view_name"]: r["row_count"] for r in view_row_counts(spark, views).collect()}
+
+    assert set(counts().values()) == {0}
+    append_raw(table, rows)
+    full = {"hourly_temp_trend": 6, "weather_condition_summary": 6, "city_temperature_ranking": 5, "wind_analysis": 5, "humidity_temp_correlation": 6}
+    assert counts() == full
+    for view in views:
+        assert _ordered(spark.table(view)) == _ordered(V.view(view, rows)) and spark.table(view).dtypes == V.view(view, rows).dtypes
+    assert create_raw_table(spark, name, f"{scratch}/other").location == table.location and spark.table(name).count() == 7
+    assert jobs.repair_table(spark, name, f"{scratch}/repaired") == 1 and table_property(spark, name, "copies_removed") == "1"
+    assert spark.table(name).count() == 6 and table.scan(spark).count() == 7 and counts() == full
+    append_raw(open_table(spark, name), rows.limit(1).withColumn("city", F.lit("New")))
+    assert spark.table(name).count() == 7 and counts()["wind_analysis"] == 6
+    comments = {r["col_name"]: r["comment"] for r in spark.sql(f"DESCRIBE TABLE {name}").collect()}
+    assert comments["temperature"] == "Temperature of the air, °C; never missing"
+    spark.sql(f"DROP VIEW {name}")
 
 
 CHECKED = {

@@ -32,7 +32,7 @@ MAGIC = b"TOKENS01"
 #: A file is closed once it has so many ids.
 FILE_TOKENS = 1 << 26
 #: Words whose ids a worker remembers; beyond that it starts afresh.
-REMEMBERED_WORDS = 1_800_000
+REMEMBERED_WORDS = 800_000
 #: Ids read at a time.
 READ_TOKENS = 1 << 22
 

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.operators import climate, courses
+from stratus.operators import climate, courses, stations
 from stratus.operators import messages as M
 from stratus.operators import monitoring as Q
 from stratus.operators.partitioning import spread_small_input
@@ -367,6 +367,15 @@ def frequent_condition_sequences(spark: SparkSession, root: str) -> DataFrame:
     return courses.frequent_condition_sequences(_raw(spark, root))
 
 
+def estimate_missing_temperature(spark: SparkSession, root: str) -> DataFrame:
+    """Readings without a temperature, with that of the nearest other station in the same hour."""
+    folder = run_folder(spark, "station-readings")
+    # Parsed once; the search for stations reads the result several times.
+    readings = stations.station_readings(_responses(spark, root))
+    readings.write.parquet(folder)
+    return stations.estimate_missing_temperature(spark.read.schema(readings.schema).parquet(folder))
+
+
 def temperature_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Hourly temperature of each city for a week, with what was measured in it."""
     return climate.temperature_forecast(_raw(spark, root), FORECAST_START, FORECAST_HOURS)

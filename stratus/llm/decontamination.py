@@ -7,6 +7,9 @@ lies wholly in one window, of which it is a large part. Windows and items that a
 PERMUTATIONS smallest hashes are candidates, and for these the share of the item's distinct shingles
 that the whole document has is counted exactly.
 
+An item with fewer words than a shingle is one whole word sequence, which is looked up among the document's
+runs of as many words.
+
 Items go to the executors in blocks of bounded size; more items mean more passes over the documents.
 """
 
@@ -34,15 +37,21 @@ _FILTER_BITS = 18
 
 
 class Items:
-    """A block of benchmark items with their signatures, by size class: class k has up to 2**k shingles."""
+    """A block of benchmark items with their signatures, by size class: class k has up to 2**k shingles.
+
+    short has the items of fewer words than a shingle, by their number of words: (hash, item id).
+    """
 
-    def __init__(self, ids: list[int], sets: list[np.ndarray]) -> None:
-        self.ids, self.sets = ids, sets
+    def __init__(self) -> None:
+        self.ids: list[int] = []
+        self.sets: list[np.ndarray] = []
+        self.short: dict[int, list[tuple[int, int]]] = {}
+        self.size = 0
         self.tables: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {}
 
     def prepare(self) -> Items:
         """Builds the signature tables; done once by each Python worker, as they are larger than the items."""
-        if self.tables:
+        if self.tables or not self.sets:
             return self
         classes = np.array([(len(s) - 1).bit_length() for s in self.sets])
         for k in np.unique(classes).tolist():
@@ -94,20 +103,46 @@ class Items:
 
 
 def item_blocks(benchmark: DataFrame) -> Iterator[Items]:
-    """Reads the items row by row and packs them into blocks; items shorter than a shingle are left out."""
-    ids, sets, size = [], [], 0
+    """Reads the items row by row and packs them into blocks; items without words are left out."""
+    block = Items()
     for item_id, text in benchmark.select("item_id", "text").where("text IS NOT NULL").toLocalIterator():
         words, _ = hash_words(*utf8(pa.array([text])))
-        if len(words) < SHINGLE_WORDS:
+        if not len(words):
             continue
-        ids.append(item_id)
-        sets.append(np.unique(shingles(words)))
-        size += len(sets[-1])
-        if size >= BLOCK_SHINGLES:
-            yield Items(ids, sets)
-            ids, sets, size = [], [], 0
-    if ids:
-        yield Items(ids, sets)
+        found = np.unique(shingles(words))
+        if len(words) < SHINGLE_WORDS:
+            block.short.setdefault(len(words), []).append((int(found[0]), item_id))
+        else:
+            block.ids.append(item_id)
+            block.sets.append(found)
+        block.size += len(found)
+        if block.size >= BLOCK_SHINGLES:
+            yield block
+            block = Items()
+    if block.size:
+        yield block
+
+
+def _runs(words: np.ndarray, owners: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of width words that lie within one text, and the text of each."""
+    if len(words) < width:
+        return words[:0], owners[:0]
+    runs = shingles(words, width)
+    whole = owners[: len(runs)] == owners[width - 1 :]
+    return runs[whole], owners[: len(runs)][whole]
+
+
+def _short_hits(items: Items, words: np.ndarray, owners: np.ndarray) -> Iterator[tuple[int, int, float]]:
+    """Texts that hold an item of fewer words than a shingle: text, item id and 1.0."""
+    for width, known in items.short.items():
+        hashes, ids = np.array([h for h, _ in known], np.uint64), [i for _, i in known]
+        order = np.argsort(hashes)
+        runs, texts = _runs(words, owners, width)
+        held = np.isin(runs, hashes)
+        pairs = np.unique(np.rec.fromarrays([texts[held], runs[held]]))
+        low, high = (np.searchsorted(hashes[order], pairs["f1"], side) for side in ("left", "right"))
+        for text, first, last in zip(pairs["f0"].tolist(), low, high):
+            yield from ((text, ids[k], 1.0) for k in order[first:last])
 
 
 def _search(block, containment: float):
@@ -115,14 +150,11 @@ def _search(block, containment: float):
         items: Items = block.value.prepare()
         for rows, data, offsets in slices(batches):
             words, owners = hash_words(data, offsets)
-            runs = shingles(words) if len(words) >= SHINGLE_WORDS else words[:0]
-            whole = owners[: len(runs)] == owners[len(owners) - len(runs) :]
-            runs, owners = runs[whole], owners[: len(runs)][whole]
-            if not len(runs):
-                continue
+            hits = list(_short_hits(items, words, owners))
+            runs, owners = _runs(words, owners, SHINGLE_WORDS)
             bounds = np.searchsorted(owners, np.arange(rows.num_rows + 1))
-            hits, own, last = [], None, -1
-            for text, item in items.candidates(runs, owners).tolist():
+            own, last = None, -1
+            for text, item in items.candidates(runs, owners).tolist() if len(runs) and items.sets else ():
                 if text != last:
                     own, last = runs[bounds[text] : bounds[text + 1]], text
                 share = np.isin(items.sets[item], own).mean()
@@ -142,7 +174,8 @@ def contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, con
     """Documents that hold a benchmark item: one row per pair, with doc_id, item_id and containment.
 
     containment is the share of the item's distinct shingles of five words that the document has; letter
-    case (A-Z) and white space do not matter. Items under five words, and null texts, match nothing. Equal
+    case (A-Z) and white space do not matter. An item under five words must occur as a whole. Items without
+    words, and null texts, match nothing. Equal
     items, and repeated documents, each give their rows. Without items or documents there are no rows.
     """
     schema = "doc_id long, item_id long, containment double"

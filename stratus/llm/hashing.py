@@ -104,12 +104,12 @@ def hash_words(
     return np.concatenate(hashes), np.concatenate(owners)
 
 
-def shingles(words: np.ndarray) -> np.ndarray:
-    """Hashes of all runs of SHINGLE_WORDS words; of a shorter text, its whole word sequence as one."""
+def shingles(words: np.ndarray, width: int = SHINGLE_WORDS) -> np.ndarray:
+    """Hashes of all runs of width words, SHINGLE_WORDS at most; of a shorter text, its whole word sequence as one."""
     n = len(words)
     if not n:
         return words
-    width = min(n, SHINGLE_WORDS)
+    width = min(n, width)
     total = np.full(n - width + 1, width, np.uint64)
     for k in range(width):
         total += words[k : n - width + 1 + k] * _WORD_FACTORS[k]

@@ -87,12 +87,37 @@ def test_benchmark_items_are_found_in_long_documents(spark, odd_docs, no_docs):
     ]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     got = {(r["doc_id"], r["item_id"]) for r in contaminated(spark, odd_docs, benchmark).collect()}
-    assert got == {(10, 1), (10, 2), (10, 3), (10, 4)}
-    assert drop_contaminated(spark, odd_docs, benchmark).count() == 13
+    assert got == {(10, 1), (10, 2), (10, 3), (10, 4), (5, 6), (6, 6)}
+    assert drop_contaminated(spark, odd_docs, benchmark).count() == 11
     assert contaminated(spark, no_docs, benchmark).count() == 0
     assert contaminated(spark, odd_docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_search_matches_brute_force(spark):
+    rng = random.Random(8)
+    texts = [[f"w{rng.randrange(400)}" for _ in range(rng.choice([0, 3, 40, 900]))] for _ in range(60)]
+    items = []
+    for _ in range(300):
+        text, n = rng.choice(texts), rng.choice([1, 2, 3, 4, 5, 6, 12, 40, 130])
+        start = rng.randrange(len(text) + 1)
+        item = text[start : start + n]
+        for _ in range(rng.choice([0, 0, 1, 2])):
+            item.insert(rng.randrange(len(item) + 1), "new")
+        items.append(item)
+
+    def share(text, item):
+        width = min(5, len(item))
+        runs, wanted = ({tuple(t[k : k + width]) for k in range(len(t) - width + 1)} for t in (text, item))
+        return len(runs & wanted) / len(wanted)
+
+    expected = {(i, k): s for i, t in enumerate(texts) for k, item in enumerate(items) if item and (s := share(t, item)) >= 0.8}
+    docs, benchmark = ([(k, " ".join(t)) for k, t in enumerate(rows)] for rows in (texts, items))
+    found = contaminated(spark, spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(benchmark, "item_id long, text string"))
+    rows = [tuple(r) for r in found.collect()]
+    assert len(rows) == len(expected) and {(i, k): s for i, k, s in rows} == expected
+    assert {1, 4, 5} <= {len(items[k]) for _, k in expected} and min(expected.values()) < 1
+
+
 def reached(prints: np.ndarray, most: int) -> list[int]:
     """The first place that each fingerprint reaches, comparing all with all."""
     near, root = np.bitwise_count(prints[:, None] ^ prints) <= most, np.arange(len(prints))

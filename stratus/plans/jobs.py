@@ -37,7 +37,7 @@ from stratus.schemas import (
 from stratus.sources.export import VIEW_TIMESTAMP_FORMAT, export_raw_csv, write_csv
 from stratus.sources.keyed_store import KeyedStore
 from stratus.sources.topic import Topic, publish_messages, subscribe_messages
-from stratus.sources.warehouse import ROWS_PER_FILE, StoredTable, new_load_id, raw_table
+from stratus.sources.warehouse import StoredTable, in_whole_files, new_load_id, raw_table
 
 
 def failure_table(location: str) -> StoredTable:
@@ -224,7 +224,7 @@ def publish_readings(responses: DataFrame, topic: Topic, failures: StoredTable,
         good = kept.filter(F.col("reason").isNull()).select(*READING_FIELDS)
         messages = M.encode_messages(good)
         if not topic.is_kafka:  # a broker has no files to keep few, and every task may send to it
-            messages = messages.coalesce(max(1, -(-sizes["readings"] // ROWS_PER_FILE)))
+            messages = in_whole_files(messages, sizes["readings"])
         publish_messages(messages, topic, load_id)
         failed = kept.filter(F.col("reason").isNotNull())
         failures.write_load(failed.select(*FAILURE_COLUMNS), load_id, sizes["failures"])

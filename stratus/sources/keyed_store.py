@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratus.sources.warehouse import ROWS_PER_FILE
+from stratus.sources.warehouse import in_whole_files
 
 SEQ_COLUMN = "seq"
 
@@ -45,14 +45,14 @@ class KeyedStore:
     def _write(self, rows: DataFrame, folder: str, seq: int, row_count: int | None) -> None:
         out = rows.select(*self.schema.fieldNames())
         if row_count is not None:
-            out = out.coalesce(max(1, -(-row_count // ROWS_PER_FILE)))
+            out = in_whole_files(out, row_count)
         out.write.mode("overwrite").parquet(f"{folder}/{SEQ_COLUMN}={int(seq)}")
 
     def write(self, rows: DataFrame, seq: int, row_count: int | None = None) -> None:
         """Stores ``rows`` (new values of the groups they cover) as sequence ``seq``.
 
-        With a known ``row_count`` the write is narrowed to whole files of about
-        ``ROWS_PER_FILE`` rows, so frequent small updates do not leave many tiny files.
+        With a known ``row_count`` they go to whole files, so frequent small updates do not leave many
+        tiny ones.
         """
         self._write(rows, self._deltas, seq, row_count)
 

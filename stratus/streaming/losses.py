@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stratus.operators import messages as M
+from stratus.operators.partitioning import spread_small_input
 from stratus.operators.responses import flatten_responses, require_temperature
 from stratus.schemas import READING_FIELDS, READING_SCHEMA, RESPONSE_SCHEMA, TOPIC_SCHEMA
 from stratus.sources.keyed_store import KeyedStore
@@ -66,7 +67,7 @@ class LossWatch:
         """Takes in rows of ``polls_and_messages``. The clock is written last and makes the batch count."""
         spark = batch.sparkSession
         refuse_foreign_store(spark, self.clock, batch_id)
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        batch = spread_small_input(batch).persist(StorageLevel.MEMORY_AND_DISK)
         polled = require_temperature(flatten_responses(batch.where("fetched_at IS NOT NULL").select(*RESPONSE_SCHEMA.fieldNames())))
         records = M.classify_messages(batch.where("msg_time IS NOT NULL").select(*TOPIC_SCHEMA.fieldNames()))
         accepted = records.where(F.col("_outcome") == M.ACCEPTED)

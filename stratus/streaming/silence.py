@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stratus.operators import messages as M
+from stratus.operators.partitioning import spread_small_input
 from stratus.sources.keyed_store import KeyedStore
 from stratus.streaming.live import DRAIN_TRIGGER, refuse_foreign_store
 
@@ -48,7 +49,7 @@ class SilenceWatch:
         """Takes in topic records. A batch that is repeated replaces what it wrote; the alerts are written last."""
         spark = batch.sparkSession
         refuse_foreign_store(spark, self.clock, batch_id)
-        records = M.classify_messages(batch)
+        records = M.classify_messages(spread_small_input(batch))
         reports = records.filter(F.col("_outcome") == M.ACCEPTED).select(M.typed_field("city").alias("city"), "msg_time").distinct()
         reports = reports.persist(StorageLevel.MEMORY_AND_DISK)
         try:

@@ -121,8 +121,18 @@ def aggregate_fine(raw: DataFrame) -> DataFrame:
     )
 
 
+def merge_fine(parts: DataFrame) -> DataFrame:
+    """One row per key of the fine-grained state from the states of several sets of readings."""
+    extremes = {"t_min": F.min, "t_max": F.max, "w_max": F.max}
+    values = [c for c in parts.columns if c not in FINE_KEYS]
+    return parts.groupBy(*FINE_KEYS).agg(*[extremes.get(c, F.sum)(c).alias(c) for c in values])
+
+
 def regroup(view: str, fine: DataFrame) -> DataFrame:
-    """``view``'s state from the fine-grained state (the same values ``aggregate_view`` gives)."""
+    """``view``'s state from the fine-grained state (the same values ``aggregate_view`` gives).
+
+    A key may have several rows, each the state of other readings.
+    """
     keys = VIEW_KEYS[view]
     temperature = [
         F.sum("t_sum").alias("t_sum"),

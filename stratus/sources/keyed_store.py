@@ -13,6 +13,7 @@ and merges only the deltas after it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -125,3 +126,35 @@ class KeyedStore:
         """The rows of one stored delta."""
         deltas = self._read(spark, self._deltas)
         return deltas.filter(F.col(SEQ_COLUMN) == seq).select(*self.schema.fieldNames())
+
+
+@dataclass
+class MergedStore(KeyedStore):
+    """A store whose deltas add up: each holds what its own rows contribute to a key.
+
+    A writer needs no earlier state, and a reader merges the contributions. ``merge`` turns stored rows into
+    one per key.
+    """
+
+    merge: Callable[[DataFrame], DataFrame]
+
+    @property
+    def _deltas(self) -> str:
+        # Apart from whole states, which must not be added up.
+        return f"{self.location}/parts"
+
+    def is_new(self, spark: SparkSession) -> bool:
+        """Nothing was ever written here, not even a delta without rows."""
+        return self._read(spark, self._deltas) is None
+
+    def parts(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The contributions as stored, several for a key, for readers that group them anyway."""
+        return self._current(spark, before).select(*self.schema.fieldNames())
+
+    def latest(self, spark: SparkSession, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The merged row of every key (only sequences below ``before``, when given)."""
+        merged = self.merge(self.parts(spark, before)).select(*self.schema.fieldNames())
+        if only is None:
+            return merged
+        same = [merged[k].eqNullSafe(only[k]) for k in self.keys]
+        return merged.join(only, same, "left_semi")

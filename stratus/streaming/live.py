@@ -1,13 +1,11 @@
 """Analytics views kept current as readings land.
 
-One streaming aggregation keeps mergeable state (sums, counts, extremes) per city, hour and
-condition pair, in Spark's checkpointed state store; all five views regroup from it. In update
-mode every micro-batch emits the groups it changed, with their full current state; these are
-written as one load of a keyed store under the batch id. A reader takes the newest row per
-group, regroups to the view's keys and applies the view's finishing step (rounding,
-categories, shares of a city, the global rank). There is no watermark: a late row for an old
-hour changes that hour's group, as in the batch view, and nothing is dropped for lateness. The
-state grows by one row per new group.
+Every micro-batch aggregates its own readings to mergeable state (sums, counts, extremes) per
+city, hour and condition pair, and adds that to a store under the batch id; all five views regroup
+from it. A reader groups the stored states to the view's keys and applies the view's finishing step
+(rounding, categories, shares of a city, the global rank). A batch needs no earlier state, so its
+cost follows its own rows and not what has been stored. There is no watermark: a late row for an
+old hour changes that hour's group, as in the batch view, and nothing is dropped for lateness.
 
 The ten latest readings are kept the same way: each batch merges its own top ten with the
 previous batch's stored top ten.
@@ -15,6 +13,8 @@ previous batch's stored top ten.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stratus.operators import views as V
 from stratus.schemas import RAW_COLUMNS, RAW_SCHEMA
-from stratus.sources.keyed_store import KeyedStore
+from stratus.sources.keyed_store import KeyedStore, MergedStore
 
 DRAIN_TRIGGER = {"availableNow": True}
 
@@ -30,10 +30,10 @@ DRAIN_TRIGGER = {"availableNow": True}
 COMPACT_EVERY = 100
 
 
-def fine_store(spark: SparkSession, location: str) -> KeyedStore:
-    """The keyed store of the fine-grained view state at ``location``."""
+def fine_store(spark: SparkSession, location: str) -> MergedStore:
+    """The store of the fine-grained view state at ``location``."""
     schema = V.aggregate_fine(spark.createDataFrame([], RAW_SCHEMA)).schema
-    return KeyedStore(location, list(V.FINE_KEYS), schema)
+    return MergedStore(location, list(V.FINE_KEYS), schema, V.merge_fine)
 
 
 def refuse_foreign_store(spark: SparkSession, store: KeyedStore, batch_id: int) -> None:
@@ -49,54 +49,57 @@ def refuse_foreign_store(spark: SparkSession, store: KeyedStore, batch_id: int)
 def start_live_views(
     spark: SparkSession,
     raw_stream: DataFrame,
-    store: KeyedStore,
+    store: MergedStore,
     checkpoint: str,
     trigger: dict | None = None,
     compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Starts the one streaming aggregation that keeps all five views current."""
-    return keep_state(spark, V.aggregate_fine(raw_stream), store, checkpoint, trigger, compact_every)
+    """Starts the one stream that keeps all five views current."""
+    readings = raw_stream.drop("ingestion_timestamp", "processing_timestamp")
+    return keep_state(spark, readings, V.aggregate_fine, store, checkpoint, trigger, compact_every)
 
 
 def keep_state(
     spark: SparkSession,
-    state: DataFrame,
-    store: KeyedStore,
+    rows: DataFrame,
+    aggregate: Callable[[DataFrame], DataFrame],
+    store: MergedStore,
     checkpoint: str,
     trigger: dict | None = None,
     compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Keeps a streaming aggregation in ``store``: each batch adds the groups that it changed.
+    """Keeps an aggregation of a stream in ``store``: each batch adds what its rows contribute.
 
-    Every ``compact_every`` batches the store also writes a snapshot, so readers merge at most
-    that many deltas.
+    A repeated batch replaces its contribution. Every ``compact_every`` batches the store also writes a
+    merged snapshot, so readers merge at most that many deltas.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         refuse_foreign_store(spark, store, batch_id)
-        changed = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        if batch_id > 0 and store.is_new(spark):
+            raise ValueError(f"{store.location} lacks the earlier batches of {checkpoint}; start with a new checkpoint")
+        added = aggregate(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            store.write(changed, batch_id, changed.count())
+            store.write(added, batch_id, added.count())
         finally:
-            changed.unpersist()
+            added.unpersist()
         if batch_id > 0 and batch_id % compact_every == 0:
             store.compact(spark, batch_id)
 
     return (
-        state.writeStream.outputMode("update")
-        .foreachBatch(write)
+        rows.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or DRAIN_TRIGGER))
         .start()
     )
 
 
-def read_live_view(spark: SparkSession, view: str, store: KeyedStore) -> DataFrame:
-    """The view as currently stored: the newest state per group, regrouped and finished."""
-    return V.finish_view(view, V.regroup(view, store.latest(spark)))
+def read_live_view(spark: SparkSession, view: str, store: MergedStore) -> DataFrame:
+    """The view as currently stored: the states of all batches, regrouped and finished."""
+    return V.finish_view(view, V.regroup(view, store.parts(spark)))
 
 
-def live_view_counts(spark: SparkSession, store: KeyedStore) -> DataFrame:
+def live_view_counts(spark: SparkSession, store: MergedStore) -> DataFrame:
     """One row per maintained view with the number of rows it currently holds."""
     parts = [
         read_live_view(spark, view, store).agg(F.count(F.lit(1)).alias("rows")).select(

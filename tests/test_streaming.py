@@ -13,7 +13,7 @@ from stratus.schemas import RAW_SCHEMA, RESPONSE_SCHEMA, TOPIC_SCHEMA
 from stratus.sources.responses import read_responses
 from stratus.sources.topic import Topic, subscribe_messages
 from stratus.sources.warehouse import read_raw_stream, scan_raw
-from stratus.streaming import ingest, live, producer
+from stratus.streaming import alerts, ingest, live, producer
 
 UTC = dt.timezone.utc
 DRAIN = {"availableNow": True}
@@ -155,6 +155,27 @@ def test_live_views_equal_batch_views_and_late_rows_update(spark, scratch):
     assert counts == {view: V.view(view, everything).count() for view in V.VIEW_NAMES}
 
 
+def test_a_batch_stores_only_what_its_own_readings_add(spark, scratch):
+    for k, temp in enumerate([1.0, 4.0]):
+        _raw_rows(spark, [_raw_row("A", temp, 1, k)]).coalesce(1).write.parquet(f"{scratch}/landed/slice={k:04d}")
+    store = live.fine_store(spark, f"{scratch}/store")
+    stream = read_raw_stream(spark, f"{scratch}/landed", max_files_per_trigger=1)
+    live.start_live_views(spark, stream, store, f"{scratch}/cp").awaitTermination()
+    assert [(r["n"], float(r["t_sum"]), r["t_min"]) for r in store.load(spark, 1).collect()] == [(1, 4.0, 4.0)]
+    assert [(r["n"], float(r["t_sum"]), r["t_min"]) for r in store.latest(spark).collect()] == [(2, 5.0, 1.0)]
+
+
+def test_wind_observations_of_several_batches_merge(spark, scratch):
+    rows = [_raw_row("A", 1.0, 1, k)[:5] + (wind,) + _raw_row("A", 1.0, 1, k)[6:] for k, wind in enumerate([20.0, 15.0])]
+    for k, row in enumerate(rows):
+        _raw_rows(spark, [row]).coalesce(1).write.parquet(f"{scratch}/landed/slice={k:04d}")
+    store = alerts.wind_store(f"{scratch}/store")
+    stream = read_raw_stream(spark, f"{scratch}/landed", max_files_per_trigger=1)
+    alerts.start_wind_alerts(spark, stream, store, f"{scratch}/cp").awaitTermination()
+    assert [r["wind_speed"] for r in store.load(spark, 1).collect()] == [15.0]
+    assert [(r["observations"], r["peak_wind"]) for r in alerts.read_wind_alerts(spark, store).collect()] == [(1, 20.0)]
+
+
 def test_live_latest_readings(spark, scratch):
     rows = [_raw_row("A", float(i), i % 24, 0) for i in range(15)]
     _raw_rows(spark, rows[:8]).write.parquet(f"{scratch}/landed/slice=0000")

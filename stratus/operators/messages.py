@@ -71,13 +71,17 @@ def _value(field: str) -> Column:
         return J.get_typed(v, "$." + field, "double")
     if field in INTEGER_FIELDS:
         return J.get_typed(v, "$." + field, "bigint")
-    return parse_iso_timestamp(field_text(field))
+    return parse_iso_timestamp(F.col("_time_" + field))
 
 
 def _field_list(conditions: dict[str, Column]) -> Column:
-    """The names whose condition holds, in reading order (``array_except`` drops the NULLs)."""
+    """The names whose condition holds, in reading order (``array_except`` drops the NULLs).
+
+    Most records have none, and then no list is built.
+    """
     items = [F.when(conditions[f], F.lit(f)) for f in READING_FIELDS]
-    return F.array_except(F.array(*items), F.array(F.lit(None).cast("string")))
+    names = F.array_except(F.array(*items), F.array(F.lit(None).cast("string")))
+    return F.when(_any(conditions), names).otherwise(F.array().cast("array<string>"))
 
 
 def _any(conditions: dict[str, Column]) -> Column:
@@ -101,11 +105,14 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     out = out.withColumn("_is_object", J.is_object_text(F.col("_text"), F.col("_v")))
     kinds = [F.when(F.col("_is_object"), J.kind(F.col("_v"), "$." + f)).alias("_k_" + f) for f in READING_FIELDS]
     out = out.select("*", *kinds)
+    # Reading a time tests its text several times; as a column it is taken from the record once.
+    times = ["_time_" + f for f in TIME_FIELDS]
+    out = out.select("*", *[F.when(J.is_string_kind(_k(f)), field_text(f)).alias(t) for f, t in zip(TIME_FIELDS, times)])
     values = []
     for f in READING_FIELDS:
         shape_ok = F.coalesce(_kind_fits(f, _k(f)), F.lit(False))
         values.append(F.when(shape_ok, _value(f)).alias("_val_" + f))
-    out = out.select("*", *values)
+    out = out.select("*", *values).drop(*times)
     fits = []
     for f in READING_FIELDS:
         shape_ok = F.coalesce(_kind_fits(f, _k(f)), F.lit(False))

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stratus.functions import jsontext as J
 from stratus.functions.timestamps import format_iso_utc, parse_iso_timestamp
-from stratus.schemas import AUDIT_COLUMNS, READING_FIELDS, REJECT_COLUMNS
+from stratus.schemas import AUDIT_COLUMNS, READING_FIELDS, READING_TYPES, REJECT_COLUMNS
 
 # Reject reasons, first match wins.
 MALFORMED = "malformed"
@@ -32,6 +33,23 @@ NUMBER_FIELDS = ["temperature", "wind_speed"]
 INTEGER_FIELDS = ["humidity"]
 TIME_FIELDS = ["api_timestamp", "ingestion_timestamp"]
 
+# What every key holds in a plain record, as the pattern of its JSON type name and as one such name.
+_INTEGRAL = "(TINYINT|SMALLINT|INT|BIGINT)"
+_NUMERIC = "(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\\([0-9]+,[0-9]+\\))"
+_PLAIN_KINDS = {
+    **{f: ("STRING", "STRING") for f in STRING_FIELDS + TIME_FIELDS},
+    **{f: (_NUMERIC, "DOUBLE") for f in NUMBER_FIELDS},
+    **{f: (_INTEGRAL, "BIGINT") for f in INTEGER_FIELDS},
+}
+
+# The type name of a plain record: exactly the eight keys, each with a value of its column's kind.
+_PLAIN_SHAPE = "^OBJECT<" + ", ".join(f"{f}: {_PLAIN_KINDS[f][0]}" for f in sorted(READING_FIELDS)) + ">$"
+
+# Fields of a plain record as they stand in its text; times are read from their text later.
+_PLAIN_SCHEMA = T.StructType(
+    [T.StructField(f, T.StringType() if f in TIME_FIELDS else READING_TYPES[f]) for f in READING_FIELDS]
+)
+
 # A JSON number with white space around it.
 _NUMBER_TEXT = r"^\s*-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
 
@@ -63,15 +81,23 @@ def _kind_fits(field: str, k: Column) -> Column:
     return J.is_string_kind(k)
 
 
-def _value(field: str) -> Column:
-    v = F.col("_v")
-    if field in STRING_FIELDS:
-        return J.get_typed(v, "$." + field, "string")
-    if field in NUMBER_FIELDS:
-        return J.get_typed(v, "$." + field, "double")
-    if field in INTEGER_FIELDS:
-        return J.get_typed(v, "$." + field, "bigint")
-    return parse_iso_timestamp(F.col("_time_" + field))
+def _search_keys(value: Column) -> Column:
+    """The kind (``k_<key>``) and the value of each key of a parsed record; times stay text.
+
+    A value of the wrong kind is NULL. The search is a function over a list of one record because Spark calls
+    such a function where it would write other expressions out: written out, the parts for eight keys make
+    the code for a record too long for the JVM to compile, and every record is slow.
+    """
+
+    def search(v: Column) -> Column:
+        parts = []
+        for f in READING_FIELDS:
+            k = J.kind(v, "$." + f)
+            type_name = "string" if f in TIME_FIELDS else READING_TYPES[f].simpleString()
+            parts += [k.alias("k_" + f), F.when(_kind_fits(f, k), J.get_typed(v, "$." + f, type_name)).alias(f)]
+        return F.struct(*parts)
+
+    return F.transform(F.array(value), search)[0]
 
 
 def _field_list(conditions: dict[str, Column]) -> Column:
@@ -98,21 +124,26 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     Columns: ``_text`` (UTF-8 text or NULL), ``_v`` (strict JSON VARIANT or NULL),
     ``_is_object``, and for each key ``_k_<key>`` (JSON type name, NULL when absent),
     ``_val_<key>`` (typed value or NULL) and ``_fit_<key>`` (the value has the column's kind).
+
+    Most records are plain: they have exactly the eight keys, all of the right kind. One look at the type
+    name of the whole record tells, and its fields are then read in one pass over the text. Only the other
+    records are searched key by key. The kind of a plain record's number is given as ``DOUBLE`` or ``BIGINT``.
     """
     out = messages.withColumn("_text", J.utf8_text(F.col("value")))
     out = out.withColumn("_wrapped", J.computed_once(J.parse_wrapped(F.col("_text"))))
     out = out.withColumn("_v", J.unwrap(F.col("_wrapped"), F.col("_text"))).drop("_wrapped")
     out = out.withColumn("_is_object", J.is_object_text(F.col("_text"), F.col("_v")))
-    kinds = [F.when(F.col("_is_object"), J.kind(F.col("_v"), "$." + f)).alias("_k_" + f) for f in READING_FIELDS]
-    out = out.select("*", *kinds)
+    is_plain = F.col("_is_object") & F.regexp_like(F.schema_of_variant(F.col("_v")), F.lit(_PLAIN_SHAPE))
+    out = out.withColumn("_plain", J.computed_once(F.when(is_plain, F.from_json(F.col("_text"), _PLAIN_SCHEMA))))
+    plain = F.col("_plain").isNotNull()
+    out = out.withColumn("_searched", F.when(~plain & F.col("_is_object"), _search_keys(F.col("_v"))))
+    kinds = [F.when(plain, F.lit(_PLAIN_KINDS[f][1])).otherwise(F.col("_searched")["k_" + f]) for f in READING_FIELDS]
+    read = [F.when(plain, F.col("_plain")[f]).otherwise(F.col("_searched")[f]) for f in READING_FIELDS]
+    columns = {f: ("_time_" if f in TIME_FIELDS else "_val_") + f for f in READING_FIELDS}
+    out = out.select("*", *[k.alias("_k_" + f) for f, k in zip(READING_FIELDS, kinds)], *[v.alias(columns[f]) for f, v in zip(READING_FIELDS, read)])
     # Reading a time tests its text several times; as a column it is taken from the record once.
-    times = ["_time_" + f for f in TIME_FIELDS]
-    out = out.select("*", *[F.when(J.is_string_kind(_k(f)), field_text(f)).alias(t) for f, t in zip(TIME_FIELDS, times)])
-    values = []
-    for f in READING_FIELDS:
-        shape_ok = F.coalesce(_kind_fits(f, _k(f)), F.lit(False))
-        values.append(F.when(shape_ok, _value(f)).alias("_val_" + f))
-    out = out.select("*", *values).drop(*times)
+    out = out.withColumns({"_val_" + f: parse_iso_timestamp(F.col(columns[f])) for f in TIME_FIELDS})
+    out = out.drop("_plain", "_searched", *[columns[f] for f in TIME_FIELDS])
     fits = []
     for f in READING_FIELDS:
         shape_ok = F.coalesce(_kind_fits(f, _k(f)), F.lit(False))

@@ -169,3 +169,39 @@ def test_reconciliation_sums_to_records(spark, data_dir):
     counts = {r["outcome"]: r["records"] for r in M.ingest_reconciliation(M.classify_messages(topic)).collect()}
     assert set(counts) == set(M.OUTCOMES)
     assert sum(counts.values()) == topic.count()
+
+
+def test_unknown_key_does_not_change_a_reading(spark):
+    """A record of exactly the eight keys is read in one pass, one with more keys key by key."""
+    # Made up for the test.
+    text = (
+        '{"city":%s,"temperature":%s,"humidity":%s,"weather_main":"Rain","weather_description":"rain",'
+        '"wind_speed":%s,"api_timestamp":%s,"ingestion_timestamp":"2026-09-01T00:00:00Z"%s}'
+    )
+    cases = [
+        ('"a"', "1", "5", "2.50", '"2026-09-01T00:00:00"'),
+        ('"\\u00e9\\n"', "1e400", "9223372036854775807", "1E-3", '"2026-13-01T00:00:00Z"'),
+        ('""', "123456789012345678901234567890.5", "-0", "-7", '""'),
+        ('"a"', "0.1234567890123456789012345678901234567890123", "9223372036854775808", "3", '"2026-09-01T00:00:00Z"'),
+        ('"a"', '"5"', "5.0", "[1]", "7"),
+        ("5", "null", "5", '{"city":"b"}', "null"),
+    ]
+    rows = [(i, n, (text % (*case, extra)).encode()) for i, case in enumerate(cases) for n, extra in enumerate(["", ',"x":1'])]
+    messages = spark.createDataFrame(rows, "partition int, offset long, value binary")
+    read = M.classify_messages(messages).select(
+        "partition", "offset", "_outcome", "_bad_fields", "_missing_fields", *[M.typed_field(f).alias(f) for f in M.READING_FIELDS]
+    )
+    found = {(r["partition"], r["offset"]): tuple(r)[2:] for r in read.collect()}
+    assert len(found) == 2 * len(cases)
+    for i in range(len(cases)):
+        assert found[i, 0] == found[i, 1]
+
+
+def test_validation_is_compiled(spark):
+    """The JVM only interprets a method of more than 8,000 bytes, which makes every record slow."""
+    messages = spark.createDataFrame([(0, 0, b"{}")], "partition int, offset long, value binary")
+    classified = M.classify_messages(messages).select("_outcome", "_missing_fields", *[M.typed_field(f).alias(f) for f in M.READING_FIELDS])
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    stages = debug.codegenStringSeq(classified._jdf.queryExecution().executedPlan())
+    sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    assert sizes and max(sizes) <= 8000

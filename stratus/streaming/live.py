@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -72,17 +71,16 @@ def keep_state(
 
     A repeated batch replaces its contribution. Every ``compact_every`` batches the store also writes a
     merged snapshot, so readers merge at most that many deltas.
+
+    At most as many tasks write the aggregated rows as read the batch. So a small batch leaves few files, and
+    its rows need not be kept in memory and counted first.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         refuse_foreign_store(spark, store, batch_id)
         if batch_id > 0 and store.is_new(spark):
             raise ValueError(f"{store.location} lacks the earlier batches of {checkpoint}; start with a new checkpoint")
-        added = aggregate(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            store.write(added, batch_id, added.count())
-        finally:
-            added.unpersist()
+        store.write(aggregate(batch).coalesce(max(1, batch.rdd.getNumPartitions())), batch_id)
         if batch_id > 0 and batch_id % compact_every == 0:
             store.compact(spark, batch_id)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stratus.operators import views as V
 from stratus.plans import jobs
 from stratus.schemas import RAW_SCHEMA, RESPONSE_SCHEMA, TOPIC_SCHEMA
+from stratus.sources.keyed_store import MergedStore
 from stratus.sources.responses import read_responses
 from stratus.sources.topic import Topic, subscribe_messages
 from stratus.sources.warehouse import read_raw_stream, scan_raw
@@ -165,6 +166,28 @@ def test_a_batch_stores_only_what_its_own_readings_add(spark, scratch):
     assert [(r["n"], float(r["t_sum"]), r["t_min"]) for r in store.latest(spark).collect()] == [(2, 5.0, 1.0)]
 
 
+def test_a_batch_is_stored_without_keeping_it_in_memory(spark, scratch, monkeypatch):
+    city = F.format_string("City %d", F.col("id"))
+    other = [F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA if f.name != "city"]
+    rows = spark.range(0, 300, 1, 3).select(city.alias("city"), *other).select(*RAW_SCHEMA.fieldNames())
+    rows.write.parquet(f"{scratch}/landed")
+
+    def kept():
+        return set(spark.sparkContext._jsc.getPersistentRDDs().keySet())
+
+    before, during, write = kept(), [], MergedStore.write
+
+    def watched(*args):
+        write(*args)
+        during.append(kept() - before)
+
+    monkeypatch.setattr(MergedStore, "write", watched)
+    store = live.fine_store(spark, f"{scratch}/store")
+    live.start_live_views(spark, read_raw_stream(spark, f"{scratch}/landed"), store, f"{scratch}/cp").awaitTermination()
+    assert during == [set()]
+    assert store.parts(spark).count() == 300
+
+
 def test_wind_observations_of_several_batches_merge(spark, scratch):
     rows = [_raw_row("A", 1.0, 1, k)[:5] + (wind,) + _raw_row("A", 1.0, 1, k)[6:] for k, wind in enumerate([20.0, 15.0])]
     for k, row in enumerate(rows):
